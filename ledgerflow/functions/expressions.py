@@ -145,7 +145,5 @@ def is_rouble(currency_code: Column) -> Column:
 
 def code_points(text: Column) -> Column:
     """Unicode code points of ``text`` written ``U+XXXX`` and joined by single spaces."""
-    chars = F.split(text, "(?!^)")
-    codes = F.transform(chars, lambda ch: F.concat(
-        F.lit("U+"), F.lpad(F.upper(F.hex(F.decode(F.encode(ch, "UTF-32BE"), "ISO-8859-1").cast("binary"))), 4, "0")))
-    return F.array_join(codes, " ")
+    chars = F.filter(F.split(text, "(?!^)"), lambda ch: F.length(ch) > 0)
+    return F.array_join(F.transform(chars, lambda ch: F.concat(F.lit("U+"), F.hex(F.encode(ch, "utf-16be")))), " ")

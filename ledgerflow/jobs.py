@@ -15,24 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans import marts
+from ledgerflow.operators.temporal import versions_in_force_on
+from ledgerflow.plans import controls, marts, reports, sketches
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.runtime import new_run_dir
-from ledgerflow.sources.feeds import Feeds
+from ledgerflow.sources.feeds import FEED_TABLES, Feeds
 
 REPORT_DATE = dt.date(2018, 2, 1)
 
 
 def _turnover(f: Feeds) -> DataFrame:
-    return marts.account_turnover(f.postings(), f.accounts(), f.rates())
+    return marts.account_turnover(f.postings(), f.accounts(), f)
 
 
 def _turnover_as_coded(f: Feeds) -> DataFrame:
-    return marts.account_turnover_as_coded(f.postings(), f.accounts(), f.rates())
+    return marts.account_turnover_as_coded(f.postings(), f.accounts(), f)
 
 
 def _seed(f: Feeds) -> DataFrame:
-    return marts.seed_opening_balance(f.balances(), f.rates())
+    return marts.seed_opening_balance(f.balances(), f)
 
 
 def _balances(f: Feeds, turnover: DataFrame | None = None) -> DataFrame:
@@ -118,3 +119,214 @@ def form_101_every_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "form-101-months"))
     wh.replace_slices(schemas.FORM_101, report, days=[marts.report_period(d)[0] for d in dates])
     return wh.table(schemas.FORM_101)
+
+
+# --- reports --------------------------------------------------------------------------------
+
+def _balances_with_version(f: Feeds) -> DataFrame:
+    return marts.account_balance_range(_seed(f), _turnover(f), f.accounts(),
+                                       keep=["account_number", "currency_rk", "currency_code"])
+
+
+def top_accounts_by_turnover(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Twenty accounts with the largest rouble turnover per month."""
+    return reports.top_accounts_by_turnover(_turnover(Feeds(spark, feeds_dir)))
+
+
+def busiest_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The hundred accounts taking part in the most posting rows."""
+    return reports.busiest_accounts(Feeds(spark, feeds_dir).postings())
+
+
+def counterparty_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly postings and amounts per debit-credit account pair."""
+    return reports.counterparty_pairs(Feeds(spark, feeds_dir).postings())
+
+
+def dormant_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accounts in force all month without a posting, per month."""
+    f = Feeds(spark, feeds_dir)
+    return reports.dormant_accounts(f.postings(), f.accounts())
+
+
+def negative_balance_days(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runs of consecutive negative closing balances per account."""
+    return reports.negative_balance_days(_balances(Feeds(spark, feeds_dir)))
+
+
+def account_activity_span(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """First/last posting day, active days and legs per side for every account in postings."""
+    return reports.account_activity_span(Feeds(spark, feeds_dir).postings())
+
+
+def posting_amount_percentiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Exact monthly distribution of posting credit amounts."""
+    return reports.posting_amount_percentiles(Feeds(spark, feeds_dir).postings())
+
+
+def turnover_by_currency_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly turnover per account currency, native and in roubles."""
+    f = Feeds(spark, feeds_dir)
+    return reports.turnover_by_currency_month(_turnover(f), f.accounts())
+
+
+def daily_ledger_balances(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily rouble balance per ledger account and account type."""
+    return reports.daily_ledger_balances(_balances_with_version(Feeds(spark, feeds_dir)))
+
+
+def account_monthly_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Opening, turnover and closing per account and month."""
+    f = Feeds(spark, feeds_dir)
+    t = _turnover(f)
+    return reports.account_monthly_summary(_seed(f), _balances(f, t), t)
+
+
+def balance_rollforward_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Account-months whose closing balance does not roll forward from the opening."""
+    f = Feeds(spark, feeds_dir)
+    t = _turnover(f)
+    summary = reports.account_monthly_summary(_seed(f), _balances(f, t), t)
+    return reports.balance_rollforward_check(summary, f.accounts())
+
+
+def ledger_monthly_turnover(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly rouble turnover per ledger account; unknown accounts under NULL."""
+    f = Feeds(spark, feeds_dir)
+    return reports.ledger_monthly_turnover(_turnover(f), f.accounts())
+
+
+def fx_revaluation_difference(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Month-end carried against revalued rouble balances of foreign-currency accounts."""
+    f = Feeds(spark, feeds_dir)
+    return reports.fx_revaluation_difference(_balances_with_version(f), f)
+
+
+def currency_position_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily balance totals and account counts per currency."""
+    return reports.currency_position_daily(_balances_with_version(Feeds(spark, feeds_dir)))
+
+
+def accounts_in_force_on(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each account's version in force on 2018-06-30."""
+    v = versions_in_force_on(Feeds(spark, feeds_dir).accounts(), dt.date(2018, 6, 30))
+    return v.select("account_rk", "data_actual_date", "data_actual_end_date", "account_number", "char_type",
+                    "currency_rk", "currency_code")
+
+
+def accounts_in_force_during(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per month, the latest overlapping version of each account and its days in force."""
+    return reports.accounts_in_force_during(Feeds(spark, feeds_dir).accounts())
+
+
+def posting_legs_in_roubles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every posting leg valued in roubles at the rate of the day."""
+    f = Feeds(spark, feeds_dir)
+    return reports.posting_legs_in_roubles(f.postings(), f.accounts(), f)
+
+
+def rate_on_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The rate in force per currency and day of the span."""
+    f = Feeds(spark, feeds_dir)
+    return reports.rate_on_day(f.currencies(), f)
+
+
+def rate_coverage_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Runs of days without a rate for currencies used by accounts."""
+    f = Feeds(spark, feeds_dir)
+    return reports.rate_coverage_gaps(f.accounts(), f)
+
+
+# --- controls -------------------------------------------------------------------------------
+
+def posting_leg_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly control totals of the postings."""
+    return controls.posting_leg_totals(Feeds(spark, feeds_dir).postings())
+
+
+def unbalanced_postings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Postings whose legs differ or miss an amount."""
+    return controls.unbalanced_postings(Feeds(spark, feeds_dir).postings())
+
+
+def orphan_postings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Postings on accounts the account table has never heard of, per account."""
+    f = Feeds(spark, feeds_dir)
+    return controls.orphan_postings(f.postings(), f.accounts())
+
+
+def postings_outside_validity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Legs on known accounts dated outside every version, per account and side."""
+    f = Feeds(spark, feeds_dir)
+    return controls.postings_outside_validity(f.postings(), f.accounts())
+
+
+def duplicate_postings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Repeated raw posting rows with their occurrence counts."""
+    return controls.duplicate_postings(Feeds(spark, feeds_dir).raw("ft_posting_f"))
+
+
+def overlapping_account_versions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs of overlapping versions of one account."""
+    return controls.overlapping_account_versions(Feeds(spark, feeds_dir).accounts())
+
+
+def account_validity_gaps(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Gaps between consecutive versions of an account."""
+    return controls.account_validity_gaps(Feeds(spark, feeds_dir).accounts())
+
+
+def unknown_char_type_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Versions with an account type other than the two Cyrillic letters."""
+    return controls.unknown_char_type_accounts(Feeds(spark, feeds_dir).accounts())
+
+
+def opening_balance_exceptions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Opening-balance rows that cannot seed cleanly, with reasons."""
+    f = Feeds(spark, feeds_dir)
+    return controls.opening_balance_exceptions(f.balances(), f.accounts())
+
+
+def accounts_without_opening_balance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accounts in force on 2018-01-01 with no seed-day balance."""
+    f = Feeds(spark, feeds_dir)
+    return controls.accounts_without_opening_balance(f.balances(), f.accounts())
+
+
+def detect_date_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Which text columns of the feeds hold only dotted day.month.year dates."""
+    f = Feeds(spark, feeds_dir)
+    return controls.detect_date_columns({name: f.raw(name) for name in FEED_TABLES})
+
+
+def feed_key_repeats(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Key repeats per keyed feed before first-row deduplication."""
+    f = Feeds(spark, feeds_dir)
+    return controls.feed_key_repeats({name: f.raw(name, with_order=True) for name in controls.FEED_KEYS})
+
+
+# --- sketches -------------------------------------------------------------------------------
+
+def approx_distinct_counterparties(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct counterparties per account."""
+    return sketches.approx_distinct_counterparties(Feeds(spark, feeds_dir).postings())
+
+
+def approx_daily_active_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct active accounts per day."""
+    return sketches.approx_daily_active_accounts(Feeds(spark, feeds_dir).postings())
+
+
+def approx_amount_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Approximate monthly credit-amount percentiles."""
+    return sketches.approx_amount_quantiles(Feeds(spark, feeds_dir).postings())
+
+
+def approx_heavy_hitter_accounts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Accounts in at least one percent of posting rows."""
+    return sketches.approx_heavy_hitter_accounts(Feeds(spark, feeds_dir).postings())
+
+
+def sample_postings_for_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """About one posting row in a thousand, reproducibly."""
+    return sketches.sample_postings_for_audit(Feeds(spark, feeds_dir).postings())

@@ -57,16 +57,21 @@ def rate_calendar(rates: DataFrame, strict: bool = True) -> tuple[DataFrame, Dat
     return days, caps
 
 
-def attach_rate(facts: DataFrame, rates: DataFrame, currency_col: str, day_col: str,
+def attach_rate(facts: DataFrame, rates, currency_col: str, day_col: str,
                 strict: bool = True, rate_col: str = "rate", start_col: str | None = None) -> DataFrame:
     """Left-join the rate in force for ``facts[currency_col]`` on ``facts[day_col]``.
 
     ``rate_col`` is NULL where no rate is in force (gaps are not filled). With
     ``strict=False`` every rate row in force matches, multiplying rows.
+    ``rates`` is the rate table, or an object with a ``rate_calendar(strict)``
+    method returning a prepared ``(calendar, caps)`` pair.
     """
-    calendar, caps = rate_calendar(rates, strict)
-    calendar = broadcast_if_small(calendar)
-    caps = broadcast_if_small(caps)
+    if hasattr(rates, "rate_calendar"):
+        calendar, caps = rates.rate_calendar(strict)
+    else:
+        calendar, caps = rate_calendar(rates, strict)
+        calendar = broadcast_if_small(calendar)
+        caps = broadcast_if_small(caps)
     c = caps.select(F.col("currency_rk").alias("_cap_cur"), "cap")
     f = facts.join(c, facts[currency_col] == c["_cap_cur"], "left")
     f = f.withColumn("_rate_day", F.least(F.col(day_col), F.col("cap"))).drop("_cap_cur", "cap")
@@ -138,7 +143,8 @@ def account_day_spine(versions: DataFrame, start: dt.date, end: dt.date, columns
         F.greatest("data_actual_date", lo), F.least("data_actual_end_date", hi))).alias("on_date"))
 
 
-def running_balance(days: DataFrame, first_day: dt.date, pairs: list[tuple[str, str, str]]) -> DataFrame:
+def running_balance(days: DataFrame, first_day: dt.date, pairs: list[tuple[str, str, str]],
+                    carry: list[str] | None = None) -> DataFrame:
     """Closing balances by the daily recurrence, set-based.
 
     ``days`` has one row per ``account_rk, on_date`` (the account's days in force)
@@ -155,24 +161,32 @@ def running_balance(days: DataFrame, first_day: dt.date, pairs: list[tuple[str,
     computes it; two rows of one account and day fail the job.
     """
     w = Window.partitionBy("account_rk").orderBy("on_date")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     prev_day = F.lag("on_date").over(w)
     prev_sign = F.lag("sign").over(w)
-    starts = (prev_day.isNull() | (prev_day != F.date_sub(F.col("on_date"), 1)) | prev_sign.isNull())
-    df = days.withColumn("_dup", prev_day == F.col("on_date")).withColumn("_start", starts)
-    df = df.withColumn("_seg", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    seg_w = Window.partitionBy("account_rk", "_seg").orderBy("on_date").rowsBetween(Window.unboundedPreceding, 0)
-    seg_first = F.first("on_date").over(Window.partitionBy("account_rk", "_seg").orderBy("on_date")
-                                        .rowsBetween(Window.unboundedPreceding, 0))
-    out_cols = []
+    df = days.select(
+        "*",
+        (prev_day == F.col("on_date")).alias("_dup"),
+        (prev_day.isNull() | (prev_day != F.date_sub(F.col("on_date"), 1)) | prev_sign.isNull()).alias("_start"))
+    # Within a segment: balance(d) = S(d) - offset, where S is the account's running sum
+    # of movements and offset = S(start) - delta(start) - base, fixed at the segment start.
+    first = F.col("on_date") == lit_date(first_day)
+    running, offsets = [], []
     for delta_col, seed_col, out_col in pairs:
-        base = F.when(seg_first == lit_date(first_day), F.coalesce(F.first(seed_col).over(seg_w), F.lit(0))) \
-            .otherwise(F.lit(0))
-        bal = base + F.sum(F.coalesce(F.col(delta_col), F.lit(0))).over(seg_w)
-        out_cols.append(F.when(F.col("sign").isNull(), F.lit(None)).otherwise(bal).alias(out_col))
+        delta = F.coalesce(F.col(delta_col), F.lit(0))
+        base = F.when(first, F.coalesce(F.col(seed_col), F.lit(0))).otherwise(F.lit(0))
+        s_col = F.sum(delta).over(upto)
+        running.append(s_col.alias(f"_s_{out_col}"))
+        offsets.append((F.col(f"_s_{out_col}") - delta - base, out_col))
+    df = df.select("*", *running)
+    df = df.select("*", *[F.last(F.when(F.col("_start"), off), ignorenulls=True).over(upto).alias(f"_o_{out}")
+                          for off, out in offsets])
+    out_cols = [F.when(F.col("sign").isNull(), F.lit(None))
+                .otherwise(F.col(f"_s_{out}") - F.col(f"_o_{out}")).alias(out) for _, _, out in pairs]
     dup_guard = F.when(F.col("_dup"), F.raise_error(F.concat(
         F.lit("two account versions in force for account "), F.col("account_rk").cast("string"),
         F.lit(" on "), F.col("on_date").cast("string")))).otherwise(F.col("account_rk"))
-    return df.select(dup_guard.alias("account_rk"), "on_date", *out_cols)
+    return df.select(dup_guard.alias("account_rk"), "on_date", *out_cols, *(carry or []))
 
 
 def day_runs(df: DataFrame, keys: list[str], day_col: str) -> DataFrame:

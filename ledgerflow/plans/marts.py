@@ -73,7 +73,7 @@ def daily_leg_sums(postings: DataFrame, start: dt.date | None = None, end: dt.da
         money(F.coalesce(F.sum("debet"), F.lit(0))).alias("debet_amount"))
 
 
-def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+def account_turnover(postings: DataFrame, accounts: DataFrame, rates,
                      start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Documented daily turnover per account, native and in roubles.
 
@@ -89,7 +89,7 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
         "debet_amount", money(F.col("debet_amount") * default_rate(F.col("rate"))).alias("debet_amount_rub"))
 
 
-def account_turnover_as_coded(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+def account_turnover_as_coded(postings: DataFrame, accounts: DataFrame, rates,
                               start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Turnover as the original routine computes it.
 
@@ -120,7 +120,7 @@ def account_turnover_as_coded(postings: DataFrame, accounts: DataFrame, rates: D
 
 # --- balances -----------------------------------------------------------------------------
 
-def seed_opening_balance(balances: DataFrame, rates: DataFrame, on_date: dt.date = SEED_DATE) -> DataFrame:
+def seed_opening_balance(balances: DataFrame, rates, on_date: dt.date = SEED_DATE) -> DataFrame:
     """The balance mart's seed day: the snapshot's balances, valued at their own currency's rate."""
     snap = balances.where(F.col("on_date") == lit_date(on_date)).select("on_date", "account_rk", "currency_rk", "balance_out")
     with_rate = attach_rate(snap, rates, "currency_rk", "on_date")
@@ -130,15 +130,19 @@ def seed_opening_balance(balances: DataFrame, rates: DataFrame, on_date: dt.date
 
 
 def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFrame,
-                          start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
+                          start: dt.date = SPAN_START, end: dt.date = SPAN_END,
+                          keep: list[str] | None = None) -> DataFrame:
     """Daily closing balance of every account in force on each day of ``[start, end]``.
 
     ``seed`` holds the balances of ``start - 1`` (the seed day, or a stored day);
     ``turnover`` the daily turnover (documented or as-coded, with the mart's
     columns). Balances are never revalued: the rouble balance runs the same
-    recurrence on the rouble turnover.
+    recurrence on the rouble turnover. ``keep`` names version columns (of the
+    version in force that day) to carry into the result.
     """
-    spine = account_day_spine(accounts, start, end, ["char_type"]).withColumn("sign", account_sign(F.col("char_type")))
+    keep = [c for c in (keep or []) if c != "char_type"]
+    keep_all = keep + (["char_type"] if keep is not None else [])
+    spine = account_day_spine(accounts, start, end, ["char_type", *keep]).withColumn("sign", account_sign(F.col("char_type")))
     t = turnover.where(_in_range("on_date", start, end)).select(
         F.col("on_date").alias("_t_day"), F.col("account_rk").alias("_t_acc"),
         "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
@@ -149,12 +153,13 @@ def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFr
     days = days.join(s, (days["account_rk"] == s["_s_acc"]) & (days["on_date"] == s["_s_day"]), "left")
     sign = F.col("sign")
     days = days.select(
-        "account_rk", "on_date", "sign", "seed_native", "seed_rub",
+        "account_rk", "on_date", "sign", "seed_native", "seed_rub", *keep_all,
         (sign * (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0)))).alias("d_native"),
         (sign * (F.coalesce("debet_amount_rub", F.lit(0)) - F.coalesce("credit_amount_rub", F.lit(0)))).alias("d_rub"))
-    out = running_balance(days, start, [("d_native", "seed_native", "balance_out"), ("d_rub", "seed_rub", "balance_out_rub")])
+    out = running_balance(days, start, [("d_native", "seed_native", "balance_out"), ("d_rub", "seed_rub", "balance_out_rub")],
+                          carry=keep_all)
     return out.select("on_date", "account_rk", money(F.col("balance_out")).alias("balance_out"),
-                      money(F.col("balance_out_rub")).alias("balance_out_rub"))
+                      money(F.col("balance_out_rub")).alias("balance_out_rub"), *keep_all)
 
 
 # --- Form 101 -----------------------------------------------------------------------------

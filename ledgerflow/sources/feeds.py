@@ -150,11 +150,34 @@ def parse_form_101(raw: DataFrame) -> DataFrame:
 
 
 class Feeds:
-    """The typed, deduplicated feeds of one folder, as their loaders store them."""
+    """The typed, deduplicated feeds of one folder, as their loaders store them.
+
+    The dimension tables (everything but the postings) are deduplicated once
+    and kept cached for the life of the object, since every mart reads them
+    several times; the postings are scanned where they are used so that
+    filters and column pruning reach the Parquet scan.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._memo: dict[str, DataFrame] = {}
+
+    def _cached(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = build().cache()
+        return self._memo[name]
+
+    def rate_calendar(self, strict: bool = True):
+        """The daily rate calendar and caps of ``rates()`` (see ``operators.temporal``), cached."""
+        from ledgerflow.operators.sizing import broadcast_if_small
+        from ledgerflow.operators.temporal import rate_calendar
+        key = f"calendar-{strict}"
+        if key not in self._memo:
+            cal, caps = rate_calendar(self.rates(), strict)
+            cal, caps = cal.cache(), caps.cache()
+            self._memo[key] = (broadcast_if_small(cal), broadcast_if_small(caps))
+        return self._memo[key]
 
     def raw(self, name: str, with_order: bool = False) -> DataFrame:
         return read_feed(self.spark, self.folder, name, with_order)
@@ -163,26 +186,26 @@ class Feeds:
         return parse_postings(self.raw("ft_posting_f"))
 
     def balances(self) -> DataFrame:
-        return schemas.BALANCE.checked(
-            first_row_per_key(parse_balances(self.raw("ft_balance_f", True)), schemas.BALANCE.key))
+        return self._cached("balances", lambda: schemas.BALANCE.checked(
+            first_row_per_key(parse_balances(self.raw("ft_balance_f", True)), schemas.BALANCE.key)))
 
     def accounts(self) -> DataFrame:
-        return schemas.ACCOUNT.checked(
-            first_row_per_key(parse_accounts(self.raw("md_account_d", True)), schemas.ACCOUNT.key))
+        return self._cached("accounts", lambda: schemas.ACCOUNT.checked(
+            first_row_per_key(parse_accounts(self.raw("md_account_d", True)), schemas.ACCOUNT.key)))
 
     def currencies(self) -> DataFrame:
-        return schemas.CURRENCY.checked(
-            first_row_per_key(parse_currencies(self.raw("md_currency_d", True)), schemas.CURRENCY.key))
+        return self._cached("currencies", lambda: schemas.CURRENCY.checked(
+            first_row_per_key(parse_currencies(self.raw("md_currency_d", True)), schemas.CURRENCY.key)))
 
     def rates(self) -> DataFrame:
-        return schemas.RATE_TABLE.checked(
-            first_row_per_key(parse_rates(self.raw("md_exchange_rate_d", True)), schemas.RATE_TABLE.key))
+        return self._cached("rates", lambda: schemas.RATE_TABLE.checked(
+            first_row_per_key(parse_rates(self.raw("md_exchange_rate_d", True)), schemas.RATE_TABLE.key)))
 
     def ledger(self) -> DataFrame:
         """The ledger feed has no dedup: a repeated key fails the job."""
         from ledgerflow.operators.quality import fail_on_repeated_keys
-        return schemas.LEDGER.checked(
-            fail_on_repeated_keys(parse_ledger(self.raw("md_ledger_account_s")), schemas.LEDGER.key))
+        return self._cached("ledger", lambda: schemas.LEDGER.checked(
+            fail_on_repeated_keys(parse_ledger(self.raw("md_ledger_account_s")), schemas.LEDGER.key)))
 
     def edited_form_101(self) -> DataFrame:
         from ledgerflow.operators.quality import fail_on_repeated_keys
