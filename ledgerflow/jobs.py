@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.operators.temporal import versions_in_force_on
-from ledgerflow.plans import controls, marts, reports, sketches
+from ledgerflow.plans import controls, loaders, marts, reports, reports_diff, runs, sketches
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.runtime import new_run_dir
 from ledgerflow.sources.feeds import FEED_TABLES, Feeds
@@ -330,3 +330,172 @@ def approx_heavy_hitter_accounts(spark: SparkSession, feeds_dir: str) -> DataFra
 def sample_postings_for_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """About one posting row in a thousand, reproducibly."""
     return sketches.sample_postings_for_audit(Feeds(spark, feeds_dir).postings())
+
+
+# --- loads, imports and exports -------------------------------------------------------------
+
+def _fresh(spark: SparkSession, label: str) -> Warehouse:
+    wh = Warehouse(spark, new_run_dir(spark, label))
+    wh.create_tables()
+    return wh
+
+
+def _load_keyed(spark: SparkSession, feeds_dir: str, table: str, spec) -> DataFrame:
+    f = Feeds(spark, feeds_dir)
+    wh = _fresh(spark, f"load-{table}")
+    ok = loaders.logged_step(wh, table, lambda: loaders.load_keyed_feed(wh, f.raw(table, with_order=True), table))
+    if not ok:
+        raise RuntimeError(_last_error(wh, table))
+    return wh.table(spec)
+
+
+def _last_error(wh: Warehouse, event: str) -> str:
+    row = wh.table(schemas.AUDIT_LOG).where(F.col("event_name") == event).orderBy(
+        F.col("event_datetime").desc()).select("error_message").first()
+    return f"{event} failed: {row[0] if row else 'unknown error'}"
+
+
+def load_balance_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Opening balances loaded into an empty typed, keyed balance table."""
+    return _load_keyed(spark, feeds_dir, "ft_balance_f", schemas.BALANCE)
+
+
+def load_account_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Account versions loaded into an empty typed, keyed account table."""
+    return _load_keyed(spark, feeds_dir, "md_account_d", schemas.ACCOUNT)
+
+
+def load_currency_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Currency versions loaded into an empty typed, keyed currency table."""
+    return _load_keyed(spark, feeds_dir, "md_currency_d", schemas.CURRENCY)
+
+
+def load_rate_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Exchange rates loaded into an empty typed, keyed rate table."""
+    return _load_keyed(spark, feeds_dir, "md_exchange_rate_d", schemas.RATE_TABLE)
+
+
+def load_ledger_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The 12-column ledger feed loaded by name into the 28-column chart of accounts."""
+    f = Feeds(spark, feeds_dir)
+    wh = _fresh(spark, "load-ledger")
+    if not loaders.logged_step(wh, "md_ledger_account_s",
+                               lambda: loaders.load_ledger_feed(wh, f.raw("md_ledger_account_s"))):
+        raise RuntimeError(_last_error(wh, "md_ledger_account_s"))
+    return wh.table(schemas.LEDGER)
+
+
+def load_posting_feed(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The posting feed replacing all stored postings, every row kept."""
+    f = Feeds(spark, feeds_dir)
+    wh = _fresh(spark, "load-postings")
+    if not loaders.logged_step(wh, "ft_posting_f", lambda: loaders.load_posting_feed(wh, f.raw("ft_posting_f"))):
+        raise RuntimeError(_last_error(wh, "ft_posting_f"))
+    return wh.table(schemas.POSTING)
+
+
+def load_statistics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows read, dropped, inserted and updated for a first load and an identical reload of each keyed feed."""
+    f = Feeds(spark, feeds_dir)
+    wh = _fresh(spark, "load-statistics")
+    rows = []
+    for table in ("ft_balance_f", "md_account_d", "md_currency_d", "md_exchange_rate_d", "md_ledger_account_s"):
+        for load_number in (1, 2):
+            if table == "md_ledger_account_s":
+                stats = loaders.load_ledger_feed(wh, f.raw(table))
+            else:
+                stats = loaders.load_keyed_feed(wh, f.raw(table, with_order=True), table)
+            loaders.append_audit(wh, f"{table}#{load_number}", loaders.utc_now(), "success", None, stats)
+            rows.append((table, load_number, stats.rows_read, stats.rows_dropped, stats.rows_inserted,
+                         stats.rows_updated))
+    return spark.createDataFrame(rows, "table_name string, load_number int, rows_read bigint, rows_dropped bigint, "
+                                       "rows_inserted bigint, rows_updated bigint")
+
+
+def import_form_101(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The hand-edited Form 101 imported into the keyed report copy."""
+    f = Feeds(spark, feeds_dir)
+    wh = _fresh(spark, "import-form-101")
+    if not loaders.logged_step(wh, "dm_f101_round_f_v2", lambda: loaders.import_form_101(wh, f.raw("f101_edit_feed"))):
+        raise RuntimeError(_last_error(wh, "dm_f101_round_f_v2"))
+    return wh.table(schemas.FORM_101_COPY)
+
+
+def _every_month_warehouse(spark: SparkSession, feeds_dir: str, label: str) -> tuple[Warehouse, str]:
+    wh = _fresh(spark, label)
+    export_dir = f"{wh.root}/reports/dm_f101_round_f"
+    ok = runs.warehouse_run(wh, Feeds(spark, feeds_dir), marts.month_report_dates(), export_dir)
+    failed = [k for k, v in ok.items() if not v]
+    if failed:
+        raise RuntimeError(_last_error(wh, failed[0]))
+    return wh, export_dir
+
+
+def export_form_101(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every stored Form 101 period exported to one ';'-separated file, read back as text."""
+    wh, export_dir = _every_month_warehouse(spark, feeds_dir, "export-form-101")
+    return loaders.read_exported_form_101(spark, export_dir)
+
+
+def warehouse_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """End-to-end run over the whole span; returns the stored Form 101 table."""
+    wh, _ = _every_month_warehouse(spark, feeds_dir, "warehouse-run")
+    return wh.table(schemas.FORM_101)
+
+
+def audit_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The audit log one complete run leaves behind."""
+    wh, _ = _every_month_warehouse(spark, feeds_dir, "audit-log")
+    return wh.table(schemas.AUDIT_LOG).select("execution_datetime", "event_datetime", "event_name",
+                                             "event_status", "error_message")
+
+
+def month_close_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The monthly close for January 2018: loads, marts for January, Form 101 for 2018-02-01, export."""
+    wh = _fresh(spark, "month-close")
+    jan = (dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+    ok = runs.warehouse_run(wh, Feeds(spark, feeds_dir), [REPORT_DATE], f"{wh.root}/reports/dm_f101_round_f",
+                            turnover_range=jan, balance_range=jan)
+    failed = [k for k, v in ok.items() if not v]
+    if failed:
+        raise RuntimeError(_last_error(wh, failed[0]))
+    return wh.table(schemas.FORM_101)
+
+
+def report_edit_diff(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every report value a hand edit changed, against the computed report of the same months."""
+    f = Feeds(spark, feeds_dir)
+    edited = f.edited_form_101()
+    t = _turnover(f)
+    bal = _seed(f).unionByName(_balances(f, t))
+    computed = marts.form_101(bal, t, f.accounts(), f.ledger(), marts.month_report_dates())
+    return reports_diff.report_differences(computed, edited)
+
+
+# --- stored-mart maintenance ----------------------------------------------------------------
+
+def _marts_through(spark: SparkSession, feeds_dir: str, label: str, last_day: dt.date) -> Warehouse:
+    wh = _fresh(spark, label)
+    ok: dict[str, bool] = {}
+    runs.load_feeds(wh, Feeds(spark, feeds_dir), ok)
+    runs.write_seed(wh)
+    runs.write_turnover(wh)
+    if last_day >= marts.SPAN_START:
+        runs.write_balances(wh, marts.SPAN_START, last_day)
+    return wh
+
+
+def account_balance_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """One day's balances (2018-06-15) from the stored previous day and that day's turnover."""
+    day = dt.date(2018, 6, 15)
+    wh = _marts_through(spark, feeds_dir, "balance-day", day - dt.timedelta(days=1))
+    runs.write_balances(wh, day, day)
+    runs.write_balances(wh, day, day)
+    return wh.table(schemas.BALANCE_MART).where(F.col("on_date") == F.lit(day))
+
+
+def account_balance_day_by_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """January 2018 balances computed one stored day after another."""
+    wh = _marts_through(spark, feeds_dir, "balance-day-by-day", marts.SEED_DATE)
+    runs.balance_day_by_day(wh, dt.date(2018, 1, 1), dt.date(2018, 1, 31))
+    return wh.table(schemas.BALANCE_MART).where(F.col("on_date") > F.lit(marts.SEED_DATE))

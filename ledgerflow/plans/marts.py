@@ -140,8 +140,8 @@ def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFr
     recurrence on the rouble turnover. ``keep`` names version columns (of the
     version in force that day) to carry into the result.
     """
-    keep = [c for c in (keep or []) if c != "char_type"]
-    keep_all = keep + (["char_type"] if keep is not None else [])
+    keep_all = [] if keep is None else [c for c in keep if c != "char_type"] + ["char_type"]
+    keep = [c for c in keep_all if c != "char_type"]
     spine = account_day_spine(accounts, start, end, ["char_type", *keep]).withColumn("sign", account_sign(F.col("char_type")))
     t = turnover.where(_in_range("on_date", start, end)).select(
         F.col("on_date").alias("_t_day"), F.col("account_rk").alias("_t_acc"),

@@ -158,8 +158,13 @@ POSTING_QUARANTINE = TableSpec(
     _struct(("oper_date", StringType()), ("credit_account_rk", LongType()), ("debet_account_rk", LongType()),
             ("credit_amount", StringType()), ("debet_amount", StringType()), ("reason", StringType())))
 
+BALANCE_PROGRESS = TableSpec(
+    "dm_account_balance_progress", "dm",
+    _struct(("run_name", StringType()), ("completed_through", DateType()), ("recorded_at", TimestampNTZType())),
+    not_null=("run_name", "completed_through"))
+
 DETAIL_TABLES = (BALANCE, POSTING, ACCOUNT, CURRENCY, RATE_TABLE, LEDGER)
 MART_TABLES = (TURNOVER, BALANCE_MART, FORM_101, FORM_101_COPY)
-ALL_TABLES = (*DETAIL_TABLES, *MART_TABLES, AUDIT_LOG, POSTING_QUARANTINE)
+ALL_TABLES = (*DETAIL_TABLES, *MART_TABLES, AUDIT_LOG, POSTING_QUARANTINE, BALANCE_PROGRESS)
 
 BOOLEAN = BooleanType()
