@@ -20,6 +20,7 @@ from ledgerflow.plans import controls, loaders, marts, reports, reports_diff, ru
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.runtime import new_run_dir
 from ledgerflow.sources.feeds import FEED_TABLES, Feeds
+from ledgerflow.streaming import postings as streams
 
 REPORT_DATE = dt.date(2018, 2, 1)
 
@@ -499,3 +500,61 @@ def account_balance_day_by_day(spark: SparkSession, feeds_dir: str) -> DataFrame
     wh = _marts_through(spark, feeds_dir, "balance-day-by-day", marts.SEED_DATE)
     runs.balance_day_by_day(wh, dt.date(2018, 1, 1), dt.date(2018, 1, 31))
     return wh.table(schemas.BALANCE_MART).where(F.col("on_date") > F.lit(marts.SEED_DATE))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def stream_posting_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Postings ingested as a stream (run, then restarted), with unparseable rows quarantined."""
+    root = new_run_dir(spark, "stream-ingest")
+    for _ in range(2):
+        streams.ingest_postings(streams.posting_stream(spark, feeds_dir), f"{root}/ft_posting_f",
+                                f"{root}/ft_posting_quarantine", f"{root}/_streams")
+    return spark.read.schema(schemas.POSTING.schema).parquet(f"{root}/ft_posting_f")
+
+
+def stream_unknown_account_postings(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Streamed postings naming an unknown account, routed to a quarantine table."""
+    root = new_run_dir(spark, "stream-unknown")
+    accounts = Feeds(spark, feeds_dir).raw("md_account_d")
+    streams.quarantine_unknown_accounts(streams.posting_stream(spark, feeds_dir), accounts,
+                                        f"{root}/quarantine", f"{root}/_streams")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def stream_daily_posting_totals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Running per-day control totals of streamed postings."""
+    root = new_run_dir(spark, "stream-totals")
+    for _ in range(2):
+        streams.daily_posting_totals(streams.posting_stream(spark, feeds_dir), f"{root}/totals",
+                                     f"{root}/_streams", spark)
+    return spark.read.parquet(f"{root}/totals")
+
+
+def _stream_warehouse(spark: SparkSession, feeds_dir: str, label: str) -> Warehouse:
+    wh = _fresh(spark, label)
+    f = Feeds(spark, feeds_dir)
+    ok: dict[str, bool] = {}
+    for table in ("ft_balance_f", "md_account_d", "md_exchange_rate_d"):
+        ok[table] = loaders.logged_step(
+            wh, table, lambda t=table: loaders.load_keyed_feed(wh, f.raw(t, with_order=True), t))
+    return wh
+
+
+def stream_account_turnover(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The turnover mart kept current from the posting stream."""
+    wh = _stream_warehouse(spark, feeds_dir, "stream-turnover")
+    for _ in range(2):
+        streams.turnover_stream(streams.posting_stream(spark, feeds_dir), wh, f"{wh.root}/_streams/turnover")
+    return wh.table(schemas.TURNOVER)
+
+
+def stream_account_balance(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily balances kept current from the posting stream, later days refreshed after late postings."""
+    wh = _stream_warehouse(spark, feeds_dir, "stream-balance")
+    runs.write_seed(wh)
+    runs.write_balances(wh, marts.SPAN_START, marts.SPAN_END)
+    for _ in range(2):
+        streams.turnover_stream(streams.posting_stream(spark, feeds_dir), wh, f"{wh.root}/_streams/turnover",
+                                then=streams.refresh_balances_from)
+    return wh.table(schemas.BALANCE_MART).where(F.col("on_date") > F.lit(marts.SEED_DATE))
