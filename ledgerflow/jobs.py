@@ -91,7 +91,7 @@ def account_balance_range_as_coded(spark: SparkSession, feeds_dir: str) -> DataF
 def form_101(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Documented Form 101 for report date 2018-02-01 (January 2018)."""
     f = Feeds(spark, feeds_dir)
-    t = _turnover(f)
+    t = _turnover(f).cache()
     bal = _seed(f).unionByName(_balances(f, t))
     report = marts.form_101(bal, t, f.accounts(), f.ledger(), [REPORT_DATE])
     wh = Warehouse(spark, new_run_dir(spark, "form-101"))
@@ -102,7 +102,7 @@ def form_101(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def form_101_as_coded(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Form 101 for 2018-02-01 with the original procedure's joins and formulas."""
     f = Feeds(spark, feeds_dir)
-    t = _turnover_as_coded(f)
+    t = _turnover_as_coded(f).cache()
     bal = _seed(f).unionByName(_balances(f, t))
     report = marts.form_101_as_coded(bal, t, f.accounts(), f.ledger(), REPORT_DATE)
     wh = Warehouse(spark, new_run_dir(spark, "form-101-as-coded"))
@@ -113,7 +113,7 @@ def form_101_as_coded(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def form_101_every_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Documented Form 101 for every month January 2018 .. December 2019, in one run."""
     f = Feeds(spark, feeds_dir)
-    t = _turnover(f)
+    t = _turnover(f).cache()
     bal = _seed(f).unionByName(_balances(f, t))
     dates = marts.month_report_dates()
     report = marts.form_101(bal, t, f.accounts(), f.ledger(), dates)
@@ -179,14 +179,14 @@ def daily_ledger_balances(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def account_monthly_summary(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Opening, turnover and closing per account and month."""
     f = Feeds(spark, feeds_dir)
-    t = _turnover(f)
+    t = _turnover(f).cache()
     return reports.account_monthly_summary(_seed(f), _balances(f, t), t)
 
 
 def balance_rollforward_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Account-months whose closing balance does not roll forward from the opening."""
     f = Feeds(spark, feeds_dir)
-    t = _turnover(f)
+    t = _turnover(f).cache()
     summary = reports.account_monthly_summary(_seed(f), _balances(f, t), t)
     return reports.balance_rollforward_check(summary, f.accounts())
 

@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerflow.functions.expressions import account_sign, lit_date
 from ledgerflow.operators.sizing import broadcast_if_small
@@ -91,25 +92,33 @@ def attach_version(facts: DataFrame, versions: DataFrame, day_col: str, columns:
                    prefix: str = "v_") -> DataFrame:
     """Join the version of ``facts[key]`` in force on ``facts[day_col]``.
 
-    ``facts`` must have one row per ``(key, day_col)``. Version columns come out
-    prefixed with ``prefix``. With ``strict`` two versions in force on one day
-    fail the job.
+    Version columns come out prefixed with ``prefix``. With ``strict`` two
+    versions of one key sharing a day fail the job.
     """
+    if strict:
+        versions = guard_overlapping_versions(versions, key)
     v = versions.select(
         F.col(key).alias("_v_key"), F.col("data_actual_date").alias("_v_start"),
         F.col("data_actual_end_date").alias("_v_end"), *[F.col(c).alias(prefix + c) for c in columns])
     cond = ((facts[key] == v["_v_key"]) & (v["_v_start"] <= facts[day_col])
             & (v["_v_end"].isNull() | (v["_v_end"] >= facts[day_col])))
     out = facts.join(v, cond, how).drop("_v_key", "_v_end")
-    if strict:
-        n = F.count(F.lit(1)).over(Window.partitionBy(key, day_col))
-        first = prefix + columns[0]
-        out = out.withColumn(first, F.when(n > 1, F.raise_error(F.concat(
-            F.lit("two account versions in force for account "), F.col(key).cast("string"),
-            F.lit(" on "), F.col(day_col).cast("string")))).otherwise(F.col(first)))
     return out.withColumnRenamed("_v_start", prefix + "data_actual_date")
 
 
+def guard_overlapping_versions(versions: DataFrame, key: str = "account_rk") -> DataFrame:
+    """``versions`` unchanged, or a job failure if two versions of one key share a day.
+
+    Checked on the version table itself (one window per key over its
+    versions), which is far smaller than the facts that are joined to it.
+    """
+    w = Window.partitionBy(key).orderBy("data_actual_date").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max("data_actual_end_date").over(w)
+    return versions.withColumn("data_actual_date", F.when(reach >= F.col("data_actual_date"), F.raise_error(F.concat(
+        F.lit("two account versions in force for account "), F.col(key).cast("string"),
+        F.lit(" from "), F.col("data_actual_date").cast("string")))).otherwise(F.col("data_actual_date")))
+
+
 def versions_in_force_on(versions: DataFrame, day: dt.date, strict: bool = True) -> DataFrame:
     """Point-in-time view: the version of each account in force on ``day``."""
     d = lit_date(day)
@@ -170,19 +179,21 @@ def running_balance(days: DataFrame, first_day: dt.date, pairs: list[tuple[str,
         (prev_day.isNull() | (prev_day != F.date_sub(F.col("on_date"), 1)) | prev_sign.isNull()).alias("_start"))
     # Within a segment: balance(d) = S(d) - offset, where S is the account's running sum
     # of movements and offset = S(start) - delta(start) - base, fixed at the segment start.
+    # Intermediate sums are held at decimal(30,8) so that no step loses scale.
+    acc = DecimalType(30, 8)
     first = F.col("on_date") == lit_date(first_day)
     running, offsets = [], []
     for delta_col, seed_col, out_col in pairs:
-        delta = F.coalesce(F.col(delta_col), F.lit(0))
-        base = F.when(first, F.coalesce(F.col(seed_col), F.lit(0))).otherwise(F.lit(0))
-        s_col = F.sum(delta).over(upto)
+        delta = F.coalesce(F.col(delta_col), F.lit(0)).cast(acc)
+        base = F.when(first, F.coalesce(F.col(seed_col), F.lit(0))).otherwise(F.lit(0)).cast(acc)
+        s_col = F.sum(delta).over(upto).cast(acc)
         running.append(s_col.alias(f"_s_{out_col}"))
-        offsets.append((F.col(f"_s_{out_col}") - delta - base, out_col))
+        offsets.append(((F.col(f"_s_{out_col}") - delta - base).cast(acc), out_col))
     df = df.select("*", *running)
     df = df.select("*", *[F.last(F.when(F.col("_start"), off), ignorenulls=True).over(upto).alias(f"_o_{out}")
                           for off, out in offsets])
     out_cols = [F.when(F.col("sign").isNull(), F.lit(None))
-                .otherwise(F.col(f"_s_{out}") - F.col(f"_o_{out}")).alias(out) for _, _, out in pairs]
+                .otherwise((F.col(f"_s_{out}") - F.col(f"_o_{out}")).cast(acc)).alias(out) for _, _, out in pairs]
     dup_guard = F.when(F.col("_dup"), F.raise_error(F.concat(
         F.lit("two account versions in force for account "), F.col("account_rk").cast("string"),
         F.lit(" on "), F.col("on_date").cast("string")))).otherwise(F.col("account_rk"))

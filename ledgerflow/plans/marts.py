@@ -154,8 +154,10 @@ def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFr
     sign = F.col("sign")
     days = days.select(
         "account_rk", "on_date", "sign", "seed_native", "seed_rub", *keep_all,
-        (sign * (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0)))).alias("d_native"),
-        (sign * (F.coalesce("debet_amount_rub", F.lit(0)) - F.coalesce("credit_amount_rub", F.lit(0)))).alias("d_rub"))
+        (sign * (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0))))
+        .cast(DecimalType(30, 8)).alias("d_native"),
+        (sign * (F.coalesce("debet_amount_rub", F.lit(0)) - F.coalesce("credit_amount_rub", F.lit(0))))
+        .cast(DecimalType(30, 8)).alias("d_rub"))
     out = running_balance(days, start, [("d_native", "seed_native", "balance_out"), ("d_rub", "seed_rub", "balance_out_rub")],
                           carry=keep_all)
     return out.select("on_date", "account_rk", money(F.col("balance_out")).alias("balance_out"),

@@ -93,6 +93,11 @@ class Warehouse:
         shared_dir(self.spark)
         return df.checkpoint(eager=True)
 
+    def reads_table(self, spec: TableSpec, df: DataFrame) -> bool:
+        """Whether ``df`` reads files of the stored table (then a write must stage it first)."""
+        location = self.location(spec)
+        return any(location in f for f in df.inputFiles())
+
     def replace_all(self, spec: TableSpec, df: DataFrame, staged: bool = True) -> None:
         """Replace every row of an unpartitioned table at once (after staging the batch)."""
         if spec.partition_by:
@@ -108,17 +113,20 @@ class Warehouse:
         self._insert(spec, self._ordered(spec, df), overwrite=False)
 
     def replace_slices(self, spec: TableSpec, df: DataFrame, days: Iterable[dt.date] | None = None,
-                       staged: bool = True) -> None:
+                       staged: bool | None = None) -> None:
         """Replace the slices of the days present in ``df``, and clear ``days`` that are absent.
 
         ``days`` lists every recomputed day; a recomputed day without rows must
-        be named there so that its old slice disappears.
+        be named there so that its old slice disappears. The batch is staged
+        first when it reads the table it replaces (or when ``staged`` says so).
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned by day")
         self.create_table(spec)
         part = spec.partition_by
         batch = self._ordered(spec, df).hint("rebalance", part)
+        if staged is None:
+            staged = self.reads_table(spec, batch)
         if staged:
             batch = self.stage(batch)
         self._insert(spec, batch, overwrite=True)
