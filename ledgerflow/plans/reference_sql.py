@@ -28,6 +28,34 @@ COMPOSITION = {
     "top_accounts_by_turnover": ["account_turnover_cte", "top_accounts_by_turnover"],
     "accounts_in_force_on": ["accounts_in_force_on"],
     "account_validity_gaps": ["account_validity_gaps"],
+    "account_turnover_as_coded": ["account_turnover_as_coded_cte", "select:turnover"],
+    "account_balance_range_as_coded": ["account_turnover_as_coded_cte", "seed_opening_balance_cte",
+                                       "account_balance_range_cte", "select:balance_range"],
+    "form_101_as_coded": ["account_turnover_as_coded_cte", "seed_opening_balance_cte", "account_balance_range_cte",
+                          "form_101_as_coded_january_2018"],
+    "form_101_every_month": ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte",
+                             "form_101_every_month"],
+    "rate_on_day": ["rate_on_day"],
+    "rate_coverage_gaps": ["rate_coverage_gaps"],
+    "negative_balance_days": ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte",
+                              "negative_balance_days"],
+    "account_monthly_summary": ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte",
+                                "account_monthly_summary"],
+    "posting_legs_in_roubles": ["posting_legs_in_roubles"],
+    "busiest_accounts": ["busiest_accounts"],
+    "posting_amount_percentiles": ["posting_amount_percentiles"],
+    "unknown_char_type_accounts": ["account_checks"],
+    "accounts_without_opening_balance": ["accounts_without_opening_balance"],
+    "postings_outside_validity": ["postings_outside_validity"],
+    "overlapping_account_versions": ["overlapping_account_versions"],
+    "turnover_by_currency_month": ["account_turnover_cte", "version_reports"],
+    "ledger_monthly_turnover": ["account_turnover_cte", "ledger_monthly_turnover"],
+    "daily_ledger_balances": ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte",
+                              "balance_version_cte", "daily_ledger_balances"],
+    "currency_position_daily": ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte",
+                                "balance_version_cte", "currency_position_daily"],
+    "fx_revaluation_difference": ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte",
+                                  "balance_version_cte", "fx_revaluation_difference"],
 }
 
 
