@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -142,17 +142,25 @@ def account_balance_range(seed: DataFrame, turnover: DataFrame, accounts: DataFr
     """
     keep_all = [] if keep is None else [c for c in keep if c != "char_type"] + ["char_type"]
     keep = [c for c in keep_all if c != "char_type"]
-    spine = account_day_spine(accounts, start, end, ["char_type", *keep]).withColumn("sign", account_sign(F.col("char_type")))
+    # The day spine, the day's turnover and the seed are stacked into one frame and
+    # lined up per account and day with a same-day window instead of two joins: one
+    # shuffle by account serves both the lookup and the balance recurrence.
+    spine = account_day_spine(accounts, start, end, ["char_type", *keep]).select(
+        "account_rk", "on_date", F.lit(2).alias("_kind"), account_sign(F.col("char_type")).alias("sign"), *keep_all)
     t = turnover.where(_in_range("on_date", start, end)).select(
-        F.col("on_date").alias("_t_day"), F.col("account_rk").alias("_t_acc"),
+        "account_rk", "on_date", F.lit(1).alias("_kind"),
         "credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")
-    days = spine.join(t, (spine["account_rk"] == t["_t_acc"]) & (spine["on_date"] == t["_t_day"]), "left")
     s = seed.where(F.col("on_date") == lit_date(start - dt.timedelta(days=1))).select(
-        F.col("account_rk").alias("_s_acc"), F.lit(start).alias("_s_day"),
+        "account_rk", F.lit(start).alias("on_date"), F.lit(0).alias("_kind"),
         F.col("balance_out").alias("seed_native"), F.col("balance_out_rub").alias("seed_rub"))
-    days = days.join(s, (days["account_rk"] == s["_s_acc"]) & (days["on_date"] == s["_s_day"]), "left")
+    stacked = spine.unionByName(t, allowMissingColumns=True).unionByName(s, allowMissingColumns=True)
+    same_day = Window.partitionBy("account_rk").orderBy("on_date").rangeBetween(0, 0)
+    looked = stacked.select(
+        "account_rk", "on_date", "_kind", "sign", *keep_all,
+        *[F.max(c).over(same_day).alias(c) for c in
+          ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub", "seed_native", "seed_rub")])
     sign = F.col("sign")
-    days = days.select(
+    days = looked.where(F.col("_kind") == 2).select(
         "account_rk", "on_date", "sign", "seed_native", "seed_rub", *keep_all,
         (sign * (F.coalesce("debet_amount", F.lit(0)) - F.coalesce("credit_amount", F.lit(0))))
         .cast(DecimalType(30, 8)).alias("d_native"),

@@ -21,7 +21,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -79,12 +79,15 @@ class Warehouse:
         return spec.conform(df).select(*cols)
 
     def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool, static_partition: str | None = None) -> None:
+        """Insert by position; a partitioned table replaces only the partitions written."""
+        if static_partition is None:
+            df.write.insertInto(self.name(spec), overwrite=overwrite)
+            return
         view = f"_lf_batch_{uuid.uuid4().hex[:10]}"
         df.createOrReplaceTempView(view)
         try:
             verb = "OVERWRITE" if overwrite else "INTO"
-            target = self.name(spec) + (f" PARTITION ({static_partition})" if static_partition else "")
-            self.spark.sql(f"INSERT {verb} TABLE {target} SELECT * FROM {view}")
+            self.spark.sql(f"INSERT {verb} TABLE {self.name(spec)} PARTITION ({static_partition}) SELECT * FROM {view}")
         finally:
             self.spark.catalog.dropTempView(view)
 
@@ -129,10 +132,12 @@ class Warehouse:
             staged = self.reads_table(spec, batch)
         if staged:
             batch = self.stage(batch)
+        written = Observation(f"slices_{uuid.uuid4().hex[:10]}")
+        batch = batch.observe(written, F.collect_set(part).alias("days"))
         self._insert(spec, batch, overwrite=True)
         if days is not None:
             wanted = set(days)
-            present = {r[0] for r in batch.select(part).distinct().collect()} if wanted else set()
+            present = set(written.get["days"])
             empty = self.spark.createDataFrame([], spec.conform(batch).drop(part).schema)
             for day in sorted(wanted - present):
                 self._insert(spec, empty, overwrite=True, static_partition=f"{part} = DATE'{day.isoformat()}'")

@@ -28,12 +28,24 @@ FEED_TABLES = ("ft_posting_f", "ft_balance_f", "md_account_d", "md_currency_d",
                "md_exchange_rate_d", "md_ledger_account_s", "f101_edit_feed")
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, with_order: bool = False) -> DataFrame:
-    """One feed table as stored in ``folder``; optionally with its table-order columns."""
+def read_feed(spark: SparkSession, folder: str, name: str, with_order: bool = False,
+              spread: bool = False) -> DataFrame:
+    """One feed table as stored in ``folder``; optionally with its table-order columns.
+
+    With ``spread``, a feed whose files yield fewer scan tasks than the
+    cluster has cores (one large file written as a single row group) is
+    redistributed round-robin right after the scan, so that parsing and the
+    partial aggregations run on every core. A feed split into many files or
+    row groups is left as the scan delivers it.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if with_order:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row"))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
 
 
@@ -180,7 +192,7 @@ class Feeds:
         return self._memo[key]
 
     def raw(self, name: str, with_order: bool = False) -> DataFrame:
-        return read_feed(self.spark, self.folder, name, with_order)
+        return read_feed(self.spark, self.folder, name, with_order, spread=(name == "ft_posting_f"))
 
     def postings(self) -> DataFrame:
         return parse_postings(self.raw("ft_posting_f"))
