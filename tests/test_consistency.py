@@ -3,6 +3,7 @@ sketches against exact counts."""
 
 import datetime as dt
 import math
+from collections import Counter
 import os
 
 import pytest
@@ -45,7 +46,7 @@ def test_streamed_balances_equal_batch(spark, small_dir):
 def test_streamed_ingest_equals_load(spark, small_dir):
     streamed = jobs.stream_posting_ingest(spark, small_dir)
     loaded = jobs.load_posting_feed(spark, small_dir)
-    assert sorted(streamed.collect()) == sorted(loaded.collect())
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, loaded.collect()))
 
 
 def test_stream_totals_match_postings(spark, small_dir):
@@ -105,9 +106,12 @@ def test_heavy_hitters(spark, small_dir):
 
 
 def test_sample_is_reproducible_sub_multiset(spark, small_dir):
-    a = sorted(jobs.sample_postings_for_audit(spark, small_dir).collect())
-    b = sorted(jobs.sample_postings_for_audit(spark, small_dir).collect())
+    a = Counter(map(tuple, jobs.sample_postings_for_audit(spark, small_dir).collect()))
+    b = Counter(map(tuple, jobs.sample_postings_for_audit(spark, small_dir).collect()))
     assert a == b
+    everything = Counter(map(tuple, Feeds(spark, small_dir).postings().collect()))
+    assert all(everything[row] >= k for row, k in a.items())
+    a = list(a.elements())
     n = Feeds(spark, small_dir).postings().count()
     assert abs(len(a) - 0.001 * n) <= 4 * math.sqrt(0.001 * n) + 1
 
