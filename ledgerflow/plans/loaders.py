@@ -1,7 +1,7 @@
 """Feed loaders: parse, deduplicate, validate, then merge into the stored detail tables.
 
 Every load validates its whole batch before touching the table: the batch is
-materialised with ``checkpoint()``, which evaluates every ``raise_error``
+materialised as a staging table first, which evaluates every ``raise_error``
 check, so a bad value fails the load while the stored table is still intact.
 Each load appends one audit row with its outcome and statistics.
 """

@@ -9,9 +9,10 @@ PARTITION`` of nothing. Spark does all file replacement; nothing is deleted by
 hand.
 
 A write whose input reads the same table (an upsert, a balance recompute) is
-first materialised with ``checkpoint()`` in the shared checkpoint folder, so
-the overwrite never reads the files it replaces, and validation errors raised
-while computing the batch fail the job before the table is touched.
+first materialised as a Parquet staging table under the warehouse root (a
+shared folder), so the overwrite never reads the files it replaces, and
+validation errors raised while computing the batch fail the job before the
+table is touched.
 """
 
 from __future__ import annotations
@@ -92,9 +93,15 @@ class Warehouse:
             self.spark.catalog.dropTempView(view)
 
     def stage(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        """Materialise ``df`` as a Parquet staging table under the warehouse root.
+
+        Computing the batch evaluates every validation in it, so a bad batch
+        fails here, before any stored table is touched; the write that follows
+        reads only the staged files, never the table it replaces.
+        """
+        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def reads_table(self, spec: TableSpec, df: DataFrame) -> bool:
         """Whether ``df`` reads files of the stored table (then a write must stage it first)."""

@@ -1,6 +1,6 @@
 """Where jobs keep their intermediate and stored data.
 
-Jobs cut lineage with ``DataFrame.checkpoint()`` and keep warehouses in the
+Jobs cut lineage with written staging tables and keep warehouses in the
 folder the cluster names in ``spark.checkpoint.dir``, which must be shared by
 all executors. Only a local session without that setting gets a fresh private
 folder of its own.
