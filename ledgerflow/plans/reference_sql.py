@@ -11,6 +11,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+_BALANCES = ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte"]
+
 # query name -> SQL fragments after the prelude, in order
 COMPOSITION = {
     "account_turnover": ["account_turnover_cte", "select:turnover"],
@@ -56,12 +58,34 @@ COMPOSITION = {
                                 "balance_version_cte", "currency_position_daily"],
     "fx_revaluation_difference": ["account_turnover_cte", "seed_opening_balance_cte", "account_balance_range_cte",
                                   "balance_version_cte", "fx_revaluation_difference"],
+    "account_balance_day": _BALANCES + ["where:balance_range:on_date = DATE '2018-06-15'"],
+    "account_balance_day_by_day": _BALANCES + ["where:balance_range:on_date <= DATE '2018-01-31'"],
+    "warehouse_run": _BALANCES + ["form_101_every_month"],
+    "month_close_run": _BALANCES + ["form_101_january_2018"],
+    "stream_account_turnover": ["account_turnover_cte", "select:turnover"],
+    "stream_account_balance": _BALANCES + ["select:balance_range"],
+    "load_posting_feed": ["select:posting"],
+    "stream_posting_ingest": ["select:posting"],
+    "load_balance_feed": ["select:balance"],
+    "load_account_feed": ["select:account"],
+    "load_rate_feed": ["select:rate"],
+    "load_currency_feed": ["select:currency"],
+    "load_ledger_feed": ["ledger_table"],
+    "import_form_101": ["imported_form_101"],
+    "stream_daily_posting_totals": ["stream_daily_posting_totals"],
+    "stream_unknown_account_postings": ["stream_unknown_account_postings"],
+    "opening_balance_exceptions": ["opening_balance_exceptions"],
+    "accounts_in_force_during": ["accounts_in_force_during"],
+    "dormant_accounts": ["dormant_accounts"],
 }
 
 
 def _fragment(name: str) -> str:
     if name.startswith("select:"):
         return f"SELECT * FROM {name.split(':', 1)[1]}"
+    if name.startswith("where:"):
+        table, condition = name.split(":", 2)[1:]
+        return f"SELECT * FROM {table} WHERE {condition}"
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

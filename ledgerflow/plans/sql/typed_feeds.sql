@@ -14,7 +14,8 @@ account AS (
 rate_raw AS (
   SELECT CAST(strptime(data_actual_date, '%d.%m.%Y') AS DATE) AS data_actual_date,
          CAST(strptime(data_actual_end_date, '%d.%m.%Y') AS DATE) AS data_actual_end_date,
-         currency_rk, CAST(reduced_cource AS DECIMAL(14,8)) AS reduced_cource, row_number() OVER () AS pos
+         currency_rk, CAST(reduced_cource AS DECIMAL(14,8)) AS reduced_cource, code_iso_num,
+         row_number() OVER () AS pos
   FROM md_exchange_rate_d),
 rate AS (
   SELECT * EXCLUDE (pos) FROM rate_raw
@@ -28,4 +29,12 @@ balance AS (
   QUALIFY row_number() OVER (PARTITION BY on_date, account_rk ORDER BY pos) = 1),
 ledger AS (
   SELECT chapter, ledger_account, CAST(start_date AS DATE) AS start_date, CAST(end_date AS DATE) AS end_date
-  FROM md_ledger_account_s)
+  FROM md_ledger_account_s),
+currency_raw AS (
+  SELECT currency_rk, CAST(strptime(data_actual_date, '%d.%m.%Y') AS DATE) AS data_actual_date,
+         CAST(strptime(data_actual_end_date, '%d.%m.%Y') AS DATE) AS data_actual_end_date,
+         currency_code, code_iso_char, row_number() OVER () AS pos
+  FROM md_currency_d),
+currency AS (
+  SELECT * EXCLUDE (pos) FROM currency_raw
+  QUALIFY row_number() OVER (PARTITION BY currency_rk, data_actual_date ORDER BY pos) = 1)
