@@ -9,12 +9,12 @@ and restart neither loses nor repeats rows:
   no day is ever closed to late postings) and each micro-batch rewrites only
   the day slices whose sums changed, with absolute values, so replaying a
   batch is harmless;
-* balances are recomputed from the earliest day a micro-batch touched.
+* balances of the accounts a micro-batch touched are recomputed from the
+  earliest day it touched; other accounts' stored rows are kept.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,8 +107,9 @@ def turnover_stream(raw: DataFrame, wh: Warehouse, checkpoint_dir: str, then=Non
 
     Per-day-and-account native sums live in the state store; every micro-batch
     converts the changed sums to roubles with the version and rate in force
-    and rewrites the day slices they belong to. ``then(wh, days)`` runs after
-    each micro-batch with the changed days (used to refresh balances).
+    and rewrites the day slices they belong to. ``then(wh, changed)`` runs
+    after each micro-batch with the changed ``on_date, account_rk`` pairs
+    (used to refresh balances).
     """
     p = parse_postings(raw)
     legs = p.select(F.col("oper_date").alias("on_date"), F.inline(F.array(
@@ -136,14 +137,12 @@ def turnover_stream(raw: DataFrame, wh: Warehouse, checkpoint_dir: str, then=Non
             changed.select("on_date", "account_rk"), ["on_date", "account_rk"], "left_anti")
         wh.replace_slices(schemas.TURNOVER, kept.unionByName(fresh), days=days)
         if then is not None:
-            then(wh, days)
+            then(wh, changed.select("on_date", "account_rk"))
 
     _run(sums.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def refresh_balances_from(wh: Warehouse, days: list[dt.date]) -> None:
-    """Recompute stored balances from the earliest changed day through the end of the span."""
-    first = max(min(days), marts.SPAN_START)
-    if first <= marts.SPAN_END:
-        runs.write_balances(wh, first, marts.SPAN_END)
+def refresh_balances_from(wh: Warehouse, changed: DataFrame) -> None:
+    """Recompute the stored balances of the changed accounts from their earliest changed day on."""
+    runs.refresh_balances_for_accounts(wh, changed, marts.SPAN_END)
