@@ -203,6 +203,11 @@ def fx_revaluation_difference(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.fx_revaluation_difference(_balances_with_version(f), f)
 
 
+def daily_balance_equation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per day, active against passive rouble balances: the double-entry check of the balance mart."""
+    return reports.daily_balance_equation(_balances_with_version(Feeds(spark, feeds_dir)))
+
+
 def currency_position_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Daily balance totals and account counts per currency."""
     return reports.currency_position_daily(_balances_with_version(Feeds(spark, feeds_dir)))

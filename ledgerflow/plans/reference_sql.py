@@ -77,6 +77,7 @@ COMPOSITION = {
     "opening_balance_exceptions": ["opening_balance_exceptions"],
     "accounts_in_force_during": ["accounts_in_force_during"],
     "dormant_accounts": ["dormant_accounts"],
+    "daily_balance_equation": _BALANCES + ["balance_version_cte", "daily_balance_equation"],
 }
 
 

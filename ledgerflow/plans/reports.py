@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import (
-    MONEY, WIDE_MONEY, account_sign, default_rate, is_rouble, ledger_prefix, lit_date, money, month_start,
+    ACTIVE, MONEY, PASSIVE, WIDE_MONEY, account_sign, default_rate, is_rouble, ledger_prefix, lit_date, money, month_start,
 )
 from ledgerflow.operators.intervals import merged_coverage
 from ledgerflow.operators.temporal import attach_rate, attach_version, day_runs, month_sequence
@@ -265,3 +265,21 @@ def rate_coverage_gaps(accounts: DataFrame, rates, start=SPAN_START, end=SPAN_EN
     return runs.groupBy("currency_rk", "run_id").agg(
         F.min("on_date").alias("gap_start"), F.max("on_date").alias("gap_end"),
         F.count(F.lit(1)).cast("int").alias("days")).drop("run_id")
+
+
+def daily_balance_equation(balances_with_version: DataFrame) -> DataFrame:
+    """Per day, rouble balances of active against passive accounts and their difference.
+
+    In double-entry bookkeeping the two sides agree when every posting is
+    balanced and the opening snapshot is; a non-zero difference dates the
+    first day on which unbalanced postings or a broken seed entered the books.
+    Accounts of any other type and NULL balances are left out.
+    """
+    b = balances_with_version.where(F.col("balance_out_rub").isNotNull())
+    return b.groupBy("on_date").agg(
+        money(F.coalesce(F.sum(F.when(F.col("char_type") == ACTIVE, F.col("balance_out_rub"))), F.lit(0)))
+        .alias("active_rub"),
+        money(F.coalesce(F.sum(F.when(F.col("char_type") == PASSIVE, F.col("balance_out_rub"))), F.lit(0)))
+        .alias("passive_rub"),
+        F.count_if(F.col("char_type").isin(ACTIVE, PASSIVE)).alias("accounts"),
+    ).withColumn("difference", money(F.col("active_rub") - F.col("passive_rub")))
