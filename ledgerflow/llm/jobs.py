@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, hosts, mixing, simhash, tokens, topk, toxicity, warc
+from ledgerflow.llm import class_model, decontamination, hosts, mixing, simhash, tokens, topk, toxicity, warc
 from ledgerflow.runtime import new_run_dir
 
 END_ID = 2
@@ -81,3 +81,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{new_run_dir(spark, 'warc')}/archives"
     warc.write_archives(table(spark, folder, "pages"), target)
     return warc.page_records(warc.read_archives(spark, target))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a class model trained without the held-out tenth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scores = class_model.language_scores(spark, docs.where(fold(10) != 0), docs)
+    return scores.withColumn("held_out", fold(10) == 0)
