@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import class_model, decontamination, hosts, mixing, simhash, tokens, topk, toxicity, warc
+from ledgerflow.llm import class_model, decontamination, hosts, mixing, personal_data, simhash, tokens, topk, toxicity, warc
 from ledgerflow.runtime import new_run_dir
 
 END_ID = 2
@@ -88,3 +88,12 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scores = class_model.language_scores(spark, docs.where(fold(10) != 0), docs)
     return scores.withColumn("held_out", fold(10) == 0)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a digest of the personal data in every document."""
+    found = personal_data.personal_data(table(spark, folder, "documents"))
+    fixed = list(personal_data.PATTERNS)
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in fixed],
+                        F.sha2(personal_data.listed(fixed).cast("binary"), 256).alias("base_sha256"),
+                        personal_data.listed([*fixed, personal_data.OTHER]).alias("spans"))
