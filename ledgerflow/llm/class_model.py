@@ -56,9 +56,9 @@ def count_words(docs: DataFrame) -> DataFrame:
                                                pa.array(list(counts.values()), pa.int64())], ["word", "ending", "n"])
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(tokens(text))
-            if len(counts) > 300_000:
+            for text in batch.column(0):
+                counts.update(tokens(text.as_py()))
+            if len(counts) > 200_000:
                 yield rows(counts)
                 counts = Counter()
         yield rows(counts)
@@ -75,8 +75,8 @@ def count_pairs(spark: SparkSession, docs: DataFrame, clustered: dict[bytes, int
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, total = Numbered(shared.value), np.zeros(size * size, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                ids = symbols(known, [END, *tokens(text)])
+            for text in batch.column(0):
+                ids = symbols(known, [END, *tokens(text.as_py())])
                 np.add.at(total, ids[:-1] * size + ids[1:], 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
@@ -206,8 +206,8 @@ def language_scores(spark: SparkSession, training: DataFrame, docs: DataFrame, *
         m = shared.value
         known, clustered = Numbered(m.head), Numbered(m.clustered)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
                 n, heads, base, score, rest = zip(*(m.score(known, clustered, t) for t in part.column(2).to_pylist()), strict=True)
                 ends = pa.array(np.cumsum([0, *map(len, rest)], dtype=np.int32))
                 others = pa.StructArray.from_arrays([pa.array([w for r in rest for w in r], pa.binary()),

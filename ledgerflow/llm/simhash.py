@@ -56,7 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
+            marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))

@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(32 << 20), "orc.row.index.stride": "1000", "orc.create.index": "true",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 STORED = "doc_id long, part int, place long, tokens array<int>"
-#: A task forgets the pieces it has encoded beyond this many, to bound its memory.
-PIECES_HELD = 300_000
+#: Pieces in each of the two generations that a task remembers, to bound its memory.
+PIECES_HELD = 200_000
 
 
 class Encoder:
@@ -32,13 +32,16 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what is used again moves back to ``known``
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` and the end id, as little-endian unsigned 32-bit integers."""
         pieces = (text or "").replace("\n", " ").split(" ")
-        new = [p for p in set(pieces) if p not in self.known]
-        if len(self.known) + len(new) > PIECES_HELD:
-            self.known, new = {}, list(set(pieces))
+        if len(self.known) > PIECES_HELD:
+            self.known, self.older = {}, self.known
+        missing = set(pieces).difference(self.known)
+        new = [p for p in missing if p not in self.older]
+        self.known.update((p, self.older[p]) for p in missing.difference(new))
         for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[p] = np.array(e.ids, "<u4").tobytes()
         return b"".join(map(self.known.__getitem__, pieces)) + self.end
@@ -55,8 +58,8 @@ def encoded(spark: SparkSession, rows: DataFrame, tokenizer_path: str, end_id: i
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, placed = Encoder(settings.value, end_id), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
                 ids = [np.frombuffer(encoder.encode(t), "<u4").view("<i4") for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))

@@ -21,9 +21,10 @@ from ledgerflow.llm import gru
 
 #: Words of a window, and how far the next one starts from it.
 WINDOW, STEP = 64, 48
-WINDOWS_AT_ONCE = 2048
+WINDOWS_AT_ONCE = 1024
 #: A task forgets its words' inputs beyond this many, to bound its memory.
-WORDS_HELD = 300_000
+WORDS_HELD = 100_000
+ROWS_AT_ONCE = 500
 #: ASCII characters that are no letters or digits end a word.
 BREAKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -106,7 +107,7 @@ class Scorer:
             grids.append(padded[starts[:, None] + np.arange(WINDOW)])
             owners.append(np.full(len(starts), i))
             held += len(starts)
-            if held >= 4 * WINDOWS_AT_ONCE or i == len(texts) - 1:
+            if held >= 2 * WINDOWS_AT_ONCE or i == len(texts) - 1:
                 np.maximum.at(best, np.concatenate(owners), self.best_windows(grids))
                 grids, owners, held = [], [], 0
                 if len(self.number) > WORDS_HELD:
@@ -131,8 +132,10 @@ def toxicity_scores(spark: SparkSession, docs: DataFrame, net: gru.Network | Non
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
         for batch in batches:
-            score = scorer.score(batch.column(at).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score.astype(float))], names)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                score = scorer.score(part.column(at).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score.astype(float))], names)
 
     schema = StructType([*kept.schema.fields, StructField("score", DoubleType())])
     return kept.mapInArrow(of_batches, schema)
