@@ -164,7 +164,7 @@ class ClassModel:
         return len(words), int((ids > 0).sum()), float(base), float(score), Counter(compress(words, ids == 0))
 
 
-def train(spark: SparkSession, docs: DataFrame, folder: str, classes: int = 24, clustered_words: int = 400, head_words: int = 200_000) -> ClassModel:
+def train(spark: SparkSession, docs: DataFrame, folder: str, classes: int = 24, clustered_words: int = 400, head_words: int = 100_000) -> ClassModel:
     """A model of all texts of ``docs``; their word counts are written to ``folder``."""
     count_words(docs).write.parquet(folder)
     counts = spark.read.parquet(folder)
