@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 __all__ = [
     "ACTIVE", "PASSIVE", "ROUBLE_CODES", "MONEY", "RATE", "WIDE_MONEY",
     "DOTTED_DATE", "DASHED_DATE", "ISO_DATE",
-    "fail_if", "parse_date", "parse_decimal", "money", "to_money", "to_roubles",
+    "fail_if", "parse_date", "exact_decimal", "parse_decimal", "money", "to_money", "to_roubles",
     "default_rate", "account_sign", "signed_movement", "in_force", "overlaps",
     "month_start", "month_end", "ledger_prefix", "report_period", "is_rouble",
     "lit_date", "code_points", "default_if_null",
@@ -63,16 +63,16 @@ def parse_date(text: Column, fmt: str, what: str, strict: bool = True) -> Column
                    F.concat(F.lit(f"{what}: not a {fmt} date: "), text), parsed)
 
 
-def parse_decimal(text: Column, dtype: DecimalType, what: str, exact: bool = False) -> Column:
-    """Exact decimal of a text value; a value outside ``dtype`` fails the job.
-
-    With ``exact`` the value must also fit ``dtype``'s scale without rounding.
-    """
+def exact_decimal(text: Column, dtype: DecimalType) -> Column:
+    """The decimal of a text value, or NULL when ``dtype`` can't hold it without rounding."""
     parsed = text.try_cast(dtype)
+    return F.when(text.try_cast(DecimalType(38, 18)) == parsed, parsed)
+
+
+def parse_decimal(text: Column, dtype: DecimalType, what: str) -> Column:
+    """Exact decimal of a text value; a value that ``dtype`` can't hold without rounding fails the job."""
+    parsed = exact_decimal(text, dtype)
     bad = text.isNotNull() & parsed.isNull()
-    if exact:
-        wide = text.try_cast(DecimalType(38, 18))
-        bad = bad | (text.isNotNull() & (wide.isNull() | (wide != parsed)))
     return fail_if(bad, F.concat(F.lit(f"{what}: not a {dtype.simpleString()} value: "), text), parsed)
 
 

@@ -19,31 +19,27 @@ from ledgerflow.operators.temporal import versions_in_force_on
 from ledgerflow.plans import controls, loaders, marts, reports, reports_diff, runs, sketches
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.runtime import new_run_dir
-from ledgerflow.sources.feeds import FEED_TABLES, Feeds
+from ledgerflow.sources.feeds import FEED_TABLES, Feeds, parse_postings
 from ledgerflow.streaming import postings as streams
 
 REPORT_DATE = dt.date(2018, 2, 1)
 
 
-def _turnover(f: Feeds) -> DataFrame:
-    return marts.account_turnover(f.postings(), f.accounts(), f)
+def _turnover(f: Feeds, end: dt.date = marts.SPAN_END) -> DataFrame:
+    return marts.account_turnover(f.postings().where(F.col("oper_date") <= F.lit(end)), f.accounts(), f)
 
 
-def _turnover_as_coded(f: Feeds) -> DataFrame:
-    return marts.account_turnover_as_coded(f.postings(), f.accounts(), f)
+def _turnover_as_coded(f: Feeds, end: dt.date = marts.SPAN_END) -> DataFrame:
+    return marts.account_turnover_as_coded(f.postings().where(F.col("oper_date") <= F.lit(end)), f.accounts(), f)
 
 
 def _seed(f: Feeds) -> DataFrame:
     return marts.seed_opening_balance(f.balances(), f)
 
 
-def _balances(f: Feeds, turnover: DataFrame | None = None) -> DataFrame:
-    t = turnover if turnover is not None else _turnover(f)
-    return marts.account_balance_range(_seed(f), t, f.accounts())
-
-
-def _all_days(df: DataFrame, col: str = "on_date") -> list[dt.date]:
-    return [r[0] for r in df.select(col).distinct().collect()]
+def _balances(f: Feeds, turnover: DataFrame | None = None, end: dt.date = marts.SPAN_END) -> DataFrame:
+    t = turnover if turnover is not None else _turnover(f, end)
+    return marts.account_balance_range(_seed(f), t, f.accounts(), end=end)
 
 
 # --- marts ----------------------------------------------------------------------------------
@@ -91,8 +87,9 @@ def account_balance_range_as_coded(spark: SparkSession, feeds_dir: str) -> DataF
 def form_101(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Documented Form 101 for report date 2018-02-01 (January 2018)."""
     f = Feeds(spark, feeds_dir)
-    t = _turnover(f).cache()
-    bal = _seed(f).unionByName(_balances(f, t))
+    last = marts.report_period(REPORT_DATE)[1]
+    t = _turnover(f, last).cache()
+    bal = _seed(f).unionByName(_balances(f, t, last))
     report = marts.form_101(bal, t, f.accounts(), f.ledger(), [REPORT_DATE])
     wh = Warehouse(spark, new_run_dir(spark, "form-101"))
     wh.replace_slices(schemas.FORM_101, report, days=[marts.report_period(REPORT_DATE)[0]])
@@ -102,8 +99,9 @@ def form_101(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def form_101_as_coded(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Form 101 for 2018-02-01 with the original procedure's joins and formulas."""
     f = Feeds(spark, feeds_dir)
-    t = _turnover_as_coded(f).cache()
-    bal = _seed(f).unionByName(_balances(f, t))
+    last = marts.report_period(REPORT_DATE)[1]
+    t = _turnover_as_coded(f, last).cache()
+    bal = _seed(f).unionByName(_balances(f, t, last))
     report = marts.form_101_as_coded(bal, t, f.accounts(), f.ledger(), REPORT_DATE)
     wh = Warehouse(spark, new_run_dir(spark, "form-101-as-coded"))
     wh.replace_slices(schemas.FORM_101, report, days=[marts.report_period(REPORT_DATE)[0]])
@@ -335,7 +333,7 @@ def approx_heavy_hitter_accounts(spark: SparkSession, feeds_dir: str) -> DataFra
 
 def sample_postings_for_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """About one posting row in a thousand, reproducibly."""
-    return sketches.sample_postings_for_audit(Feeds(spark, feeds_dir).postings())
+    return sketches.sample_postings_for_audit(parse_postings(Feeds(spark, feeds_dir).raw("ft_posting_f", with_order=True)))
 
 
 # --- loads, imports and exports -------------------------------------------------------------

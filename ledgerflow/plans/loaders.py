@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators.dedup import first_row_per_key
 from ledgerflow.operators.quality import fail_on_repeated_keys
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.schemas import TableSpec
@@ -111,13 +110,12 @@ _KEYED = {
 
 
 def load_keyed_feed(wh: Warehouse, raw: DataFrame, table: str) -> LoadStats:
-    """Load a keyed feed: parse, keep the first row per key in table order, validate, upsert.
+    """Load a keyed feed: keep the first row per key in table order, parse, validate, upsert.
 
     ``raw`` carries the table-order columns ``_file`` and ``_row``.
     """
     spec, parse = _KEYED[table]
-    parsed = parse(raw)
-    batch = spec.checked(first_row_per_key(parsed, spec.key))
+    batch = spec.checked(parse(feed_parsers.first_rows(raw, table)))
     staged = wh.stage(spec.conform(batch))
     rows_read = raw.count()
     n_batch = staged.count()
@@ -140,10 +138,8 @@ def load_ledger_feed(wh: Warehouse, raw: DataFrame) -> LoadStats:
 def load_posting_feed(wh: Warehouse, raw: DataFrame) -> LoadStats:
     """Replace all stored postings with the feed, every row kept; a bad row fails the load."""
     spec = schemas.POSTING
-    batch = spec.checked(feed_parsers.parse_postings(raw))
-    staged = wh.stage(batch)
-    wh.replace_all(spec, staged, staged=False)
-    n = staged.count()
+    wh.replace_all(spec, spec.checked(feed_parsers.parse_postings(raw)))
+    n = wh.table(spec).count()
     return LoadStats(rows_read=n, rows_inserted=n)
 
 

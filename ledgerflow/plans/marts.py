@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerflow.functions.expressions import (
-    MONEY, account_sign, default_rate, is_rouble, ledger_prefix, lit_date, money, report_period,
+    MONEY, account_sign, default_rate, is_rouble, ledger_prefix, lit_date, money, report_period, month_start,
 )
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.operators.temporal import (
@@ -218,13 +218,13 @@ def form_101(balances: DataFrame, turnover: DataFrame, accounts: DataFrame, ledg
                         F.col("balance_out_rub").alias("bal_in"))
     bal_out = bal.select("account_rk", F.col("on_date").alias("to_date"), F.col("balance_out_rub").alias("bal_out"))
 
-    t = turnover.join(periods, (F.col("on_date") >= F.col("from_date")) & (F.col("on_date") <= F.col("to_date")))
-    t = t.groupBy("from_date", "to_date", "account_rk").agg(
+    # Report periods are whole months, so turnover is summed by month before it meets them.
+    t = turnover.groupBy(month_start(F.col("on_date")).alias("from_date"), "account_rk").agg(
         F.sum("debet_amount_rub").alias("deb"), F.sum("credit_amount_rub").alias("cre"))
 
     per_acc = (acc.join(bal_in, ["account_rk", "from_date"], "left")
                .join(bal_out, ["account_rk", "to_date"], "left")
-               .join(t, ["account_rk", "from_date", "to_date"], "left"))
+               .join(t, ["account_rk", "from_date"], "left"))
     aggs = []
     for measure, src in _MEASURE_SOURCES.items():
         x = F.coalesce(F.col(src), F.lit(0))

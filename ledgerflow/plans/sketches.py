@@ -63,5 +63,12 @@ def approx_heavy_hitter_accounts(postings: DataFrame, support: float = 0.01) ->
 
 
 def sample_postings_for_audit(postings: DataFrame, fraction: float = 0.001, seed: int = 20180101) -> DataFrame:
-    """A reproducible Bernoulli sample: each row kept independently with ``fraction``."""
-    return postings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible Bernoulli sample: each row kept independently with ``fraction``.
+
+    ``postings`` carries its table-order columns. A row is drawn by a seeded
+    hash of its file's name and its place in it, so the sample depends on the
+    seed and the input alone, not on how the scan was split.
+    """
+    place = F.xxhash64(F.lit(seed), F.substring_index("_file", "/", -1), "_row")
+    drawn = F.shiftrightunsigned(place, 11) < F.lit(int(fraction * (1 << 53)))
+    return postings.where(drawn).drop("_file", "_row")

@@ -8,7 +8,10 @@ a day that no longer has rows is cleared with a static ``INSERT OVERWRITE ...
 PARTITION`` of nothing. Spark does all file replacement; nothing is deleted by
 hand.
 
-A write whose input reads the same table (an upsert, a balance recompute) is
+A table without partitions is replaced by writing a new version beside it and
+switching a pointer, so a failed write leaves the old rows in place.
+
+A slice write whose input reads the same table (a balance recompute) is
 first materialised as a Parquet staging table under the warehouse root (a
 shared folder), so the overwrite never reads the files it replaces, and
 validation errors raised while computing the batch fail the job before the
@@ -22,6 +25,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +50,25 @@ class Warehouse:
         return f"{self.db}.{spec.layer}_{spec.name}"
 
     def location(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.layer}/{spec.name}"
+        """The folder of a partitioned table, or of the current version of another."""
+        home = f"{self.root}/{spec.layer}/{spec.name}"
+        if spec.partition_by:
+            return home
+        switches = self._switches(spec)
+        return f"{home}/{switches[-1]}" if switches else f"{home}/first"
+
+    def _pointer(self, spec: TableSpec) -> str:
+        return f"{self.root}/_current/{spec.name}"
+
+    def _switches(self, spec: TableSpec) -> list[str]:
+        """The versions that the table was switched to, in order."""
+        try:
+            rows = self.spark.read.schema("number int, version string").json(self._pointer(spec)).collect()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        return [r.version for r in sorted(rows)]
 
     def create_table(self, spec: TableSpec) -> None:
         """Create (or register again) one table; safe to repeat."""
@@ -56,7 +78,9 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({spec.ddl()}) USING parquet {parts} "
             f"LOCATION '{self.location(spec)}' OPTIONS (partitionOverwriteMode 'dynamic')")
-        if spec.partition_by:
+        if not spec.partition_by:  # a catalog that knew the table may know an earlier version
+            self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{self.location(spec)}'")
+        else:
             try:
                 self.spark.sql(f"ALTER TABLE {self.name(spec)} RECOVER PARTITIONS")
             except Exception as err:  # a table that has no folder yet has no partitions either
@@ -108,15 +132,22 @@ class Warehouse:
         location = self.location(spec)
         return any(location in f for f in df.inputFiles())
 
-    def replace_all(self, spec: TableSpec, df: DataFrame, staged: bool = True) -> None:
-        """Replace every row of an unpartitioned table at once (after staging the batch)."""
+    def replace_all(self, spec: TableSpec, df: DataFrame) -> None:
+        """Replace every row of an unpartitioned table at once.
+
+        The rows are written once, as a new version beside the current one; then
+        a small pointer file switches the table to it. If the write fails, the
+        table keeps its rows. Earlier versions stay for readers that began
+        before; the storage's retention rules may remove them later.
+        """
         if spec.partition_by:
             raise ValueError(f"{spec.name} is partitioned; replace its slices instead")
         self.create_table(spec)
-        batch = self._ordered(spec, df)
-        if staged:
-            batch = self.stage(batch)
-        self._insert(spec, batch, overwrite=True)
+        version, number = uuid.uuid4().hex, len(self._switches(spec))
+        self._ordered(spec, df).write.parquet(f"{self.root}/{spec.layer}/{spec.name}/{version}")
+        self.spark.createDataFrame([(number, version)], "number int, version string").coalesce(1).write.mode("append").json(self._pointer(spec))
+        self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{self.location(spec)}'")
+        self.spark.catalog.refreshTable(self.name(spec))
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         self.create_table(spec)

@@ -28,24 +28,12 @@ FEED_TABLES = ("ft_posting_f", "ft_balance_f", "md_account_d", "md_currency_d",
                "md_exchange_rate_d", "md_ledger_account_s", "f101_edit_feed")
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, with_order: bool = False,
-              spread: bool = False) -> DataFrame:
-    """One feed table as stored in ``folder``; optionally with its table-order columns.
-
-    With ``spread``, a feed whose files yield fewer scan tasks than the
-    cluster has cores (one large file written as a single row group) is
-    redistributed round-robin right after the scan, so that parsing and the
-    partial aggregations run on every core. A feed split into many files or
-    row groups is left as the scan delivers it.
-    """
+def read_feed(spark: SparkSession, folder: str, name: str, with_order: bool = False) -> DataFrame:
+    """One feed table as stored in ``folder``; optionally with its table-order columns."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if with_order:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
     return df
 
 
@@ -116,7 +104,7 @@ def parse_rates(raw: DataFrame) -> DataFrame:
         parse_date(F.col("data_actual_date"), DOTTED_DATE, "data_actual_date").alias("data_actual_date"),
         parse_date(F.col("data_actual_end_date"), DOTTED_DATE, "data_actual_end_date").alias("data_actual_end_date"),
         F.col("currency_rk").cast("bigint").alias("currency_rk"),
-        parse_decimal(F.col("reduced_cource").cast("string"), RATE, "reduced_cource", exact=True).alias("reduced_cource"),
+        parse_decimal(F.col("reduced_cource").cast("string"), RATE, "reduced_cource").alias("reduced_cource"),
         F.col("code_iso_num").cast("string").alias("code_iso_num"),
         *_keep_order(raw),
     )
@@ -156,11 +144,31 @@ def parse_form_101(raw: DataFrame) -> DataFrame:
         if field.name in ("from_date", "to_date"):
             c = parse_date(c, ISO_DATE, field.name)
         elif isinstance(field.dataType, DecimalType):
-            c = parse_decimal(c, MONEY, field.name)
+            c = parse_decimal(F.when(F.trim(c) != "", c), MONEY, field.name)
         cols.append(c.alias(field.name))
     return raw.select(*cols, *_keep_order(raw))
 
 
+#: Keys of the keyed feeds: the date column's format, and None for account and currency numbers.
+KEY_FORMATS = {
+    "ft_balance_f": {"on_date": DOTTED_DATE, "account_rk": None},
+    "md_account_d": {"data_actual_date": ISO_DATE, "account_rk": None},
+    "md_currency_d": {"currency_rk": None, "data_actual_date": DOTTED_DATE},
+    "md_exchange_rate_d": {"data_actual_date": DOTTED_DATE, "currency_rk": None},
+}
+
+
+def first_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The first raw row of each key in table order.
+
+    Only keys are parsed here, so a bad value in a later repeat is dropped with
+    its row and can't fail a load.
+    """
+    keys = {f"_key_{c}": F.col(c).cast("bigint") if fmt is None else parse_date(F.col(c).cast("string"), fmt, c)
+            for c, fmt in KEY_FORMATS[table].items()}
+    return first_row_per_key(raw.withColumns(keys), list(keys)).drop(*keys)
+
+
 class Feeds:
     """The typed, deduplicated feeds of one folder, as their loaders store them.
 
@@ -192,26 +200,26 @@ class Feeds:
         return self._memo[key]
 
     def raw(self, name: str, with_order: bool = False) -> DataFrame:
-        return read_feed(self.spark, self.folder, name, with_order, spread=(name == "ft_posting_f"))
+        return read_feed(self.spark, self.folder, name, with_order)
 
     def postings(self) -> DataFrame:
         return parse_postings(self.raw("ft_posting_f"))
 
     def balances(self) -> DataFrame:
         return self._cached("balances", lambda: schemas.BALANCE.checked(
-            first_row_per_key(parse_balances(self.raw("ft_balance_f", True)), schemas.BALANCE.key)))
+            parse_balances(first_rows(self.raw("ft_balance_f", True), "ft_balance_f"))))
 
     def accounts(self) -> DataFrame:
         return self._cached("accounts", lambda: schemas.ACCOUNT.checked(
-            first_row_per_key(parse_accounts(self.raw("md_account_d", True)), schemas.ACCOUNT.key)))
+            parse_accounts(first_rows(self.raw("md_account_d", True), "md_account_d"))))
 
     def currencies(self) -> DataFrame:
         return self._cached("currencies", lambda: schemas.CURRENCY.checked(
-            first_row_per_key(parse_currencies(self.raw("md_currency_d", True)), schemas.CURRENCY.key)))
+            parse_currencies(first_rows(self.raw("md_currency_d", True), "md_currency_d"))))
 
     def rates(self) -> DataFrame:
         return self._cached("rates", lambda: schemas.RATE_TABLE.checked(
-            first_row_per_key(parse_rates(self.raw("md_exchange_rate_d", True)), schemas.RATE_TABLE.key)))
+            parse_rates(first_rows(self.raw("md_exchange_rate_d", True), "md_exchange_rate_d"))))
 
     def ledger(self) -> DataFrame:
         """The ledger feed has no dedup: a repeated key fails the job."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerflow import schemas
-from ledgerflow.functions.expressions import DASHED_DATE, MONEY, default_rate, money
+from ledgerflow.functions.expressions import DASHED_DATE, MONEY, default_rate, exact_decimal, money
 from ledgerflow.operators.temporal import attach_rate, attach_version
 from ledgerflow.plans import marts, runs
 from ledgerflow.plans.warehouse import Warehouse
@@ -48,8 +48,8 @@ def _run(query) -> None:
 def ingest_postings(raw: DataFrame, posting_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
     """Append parseable rows to the posting folder and the rest, as raw text, to a quarantine folder."""
     date = F.try_to_date(F.col("oper_date"), DASHED_DATE)
-    credit = F.col("credit_amount").try_cast(MONEY)
-    debet = F.col("debet_amount").try_cast(MONEY)
+    credit = exact_decimal(F.col("credit_amount"), MONEY)
+    debet = exact_decimal(F.col("debet_amount"), MONEY)
     reason = (F.when(date.isNull(), F.lit("oper_date"))
               .when(F.col("credit_account_rk").isNull() | F.col("debet_account_rk").isNull(), F.lit("account"))
               .when(F.col("credit_amount").isNotNull() & credit.isNull(), F.lit("credit_amount"))
