@@ -10,6 +10,7 @@ by many tasks.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,24 +27,44 @@ PIECES_HELD = 200_000
 
 
 class Encoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct piece between blanks once."""
+    """Encodes texts with a lower-casing tokenizer that drops white space, each distinct piece between blanks once.
+
+    A comma or full stop after an ASCII letter is a token of its own, so such
+    pieces are put together from the word's ids and the sign's.
+    """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.uint32(end_id).tobytes()
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}  # what is used again moves back to ``known``
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # what is used again moves back to ``known``
+        self.signs = {sign: self.ids([sign])[0] for sign in (b",", b".")}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` and the end id, as little-endian unsigned 32-bit integers."""
-        pieces = (text or "").replace("\n", " ").split(" ")
+    def ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece as little-endian unsigned 32-bit integers."""
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def learn(self, pieces: set[bytes]) -> None:
+        """Fill ``known`` for ``pieces``."""
         if len(self.known) > PIECES_HELD:
             self.known, self.older = {}, self.known
-        missing = set(pieces).difference(self.known)
+        missing = pieces.difference(self.known)
+        signed = [p for p in missing if p[-1:] in self.signs and p[-2:-1].isalpha() and p not in self.older]
+        missing.difference_update(signed)
+        missing.update(w for w in (p[:-1] for p in signed) if w not in self.known)
         new = [p for p in missing if p not in self.older]
         self.known.update((p, self.older[p]) for p in missing.difference(new))
-        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[p] = np.array(e.ids, "<u4").tobytes()
+        self.known.update(zip(new, self.ids(new), strict=True))
+        self.known.update((p, self.known[p[:-1]] + self.signs[p[-1:]]) for p in signed)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of ``text`` and the end id, as little-endian unsigned 32-bit integers."""
+        plain = (text or "").encode()
+        if b"<|" not in plain:  # special tokens are told apart by case
+            plain = plain.lower()
+        pieces = plain.replace(b"\n", b" ").split(b" ")
+        self.learn(set(pieces))
         return b"".join(map(self.known.__getitem__, pieces)) + self.end
 
 
