@@ -12,6 +12,7 @@ import datetime as dt
 import traceback
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,6 +144,19 @@ def load_posting_feed(wh: Warehouse, raw: DataFrame) -> LoadStats:
     return LoadStats(rows_read=n, rows_inserted=n)
 
 
+def load_branch_currencies(wh: Warehouse, raw: DataFrame) -> LoadStats:
+    """Add a branch's currency versions to the currency table, by the rules of the main feed."""
+    return load_keyed_feed(wh, raw, "md_currency_d")
+
+
+def stored_records(wh: Warehouse, columns: dict[str, list[str]]) -> DataFrame:
+    """``table_name`` and ``record`` of every stored row: its ``columns`` joined by ';', NULL as an empty field."""
+    specs = {spec.name: spec for spec in schemas.ALL_TABLES if spec.layer == "ds"}
+    parts = [wh.table(specs[name]).select(F.lit(name).alias("table_name"), F.array_join(
+        F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in own]), ";").alias("record")) for name, own in columns.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def import_form_101(wh: Warehouse, raw: DataFrame) -> LoadStats:
     """Import an edited Form 101 into the keyed report copy; a repeated key fails."""
     spec = schemas.FORM_101_COPY

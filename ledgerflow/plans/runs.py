@@ -136,7 +136,7 @@ def _step(wh: Warehouse, ok: dict[str, bool], name: str, needs: list[str], fn: C
     missing = [n for n in needs if not ok.get(n)]
     if missing:
         ok[name] = False
-        loaders.append_audit(wh, name, utc_now(), "skipped", "inputs failed: " + ", ".join(missing))
+        loaders.append_audit(wh, name, utc_now(), "failed", "not run, inputs failed: " + ", ".join(missing))
         return
     ok[name] = logged_step(wh, name, fn)
 

@@ -17,6 +17,9 @@ from ledgerflow.plans.reports import account_participation
 # Relative standard deviation of the distinct-count sketches: about 1%, so
 # that 99% of estimates fall within 5% of the exact count.
 DISTINCT_RSD = 0.01
+# Sketches of 2^13 places: also about 1%, but a sketch grows with what it has seen,
+# so the many accounts with few counterparties stay small in memory and shuffles.
+COUNTERPARTY_LG_K = 13
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,7 +30,7 @@ def approx_distinct_counterparties(postings: DataFrame) -> DataFrame:
         F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("other")),
         F.struct(F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("other")))))
     return pairs.groupBy("account_rk").agg(
-        F.approx_count_distinct("other", DISTINCT_RSD).cast("bigint").alias("counterparties_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("other", F.lit(COUNTERPARTY_LG_K))).alias("counterparties_est"))
 
 
 def approx_daily_active_accounts(postings: DataFrame) -> DataFrame:
