@@ -29,8 +29,8 @@ def _turnover(f: Feeds, end: dt.date = marts.SPAN_END) -> DataFrame:
     return marts.account_turnover(f.postings().where(F.col("oper_date") <= F.lit(end)), f.accounts(), f)
 
 
-def _turnover_as_coded(f: Feeds, end: dt.date = marts.SPAN_END) -> DataFrame:
-    return marts.account_turnover_as_coded(f.postings().where(F.col("oper_date") <= F.lit(end)), f.accounts(), f)
+def _turnover_as_coded(f: Feeds) -> DataFrame:
+    return marts.account_turnover_as_coded(f.postings(), f.accounts(), f)
 
 
 def _seed(f: Feeds) -> DataFrame:
@@ -100,7 +100,7 @@ def form_101_as_coded(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Form 101 for 2018-02-01 with the original procedure's joins and formulas."""
     f = Feeds(spark, feeds_dir)
     last = marts.report_period(REPORT_DATE)[1]
-    t = _turnover_as_coded(f, last).cache()
+    t = _turnover_as_coded(f).cache()  # the original procedure sums turnover of any day
     bal = _seed(f).unionByName(_balances(f, t, last))
     report = marts.form_101_as_coded(bal, t, f.accounts(), f.ledger(), REPORT_DATE)
     wh = Warehouse(spark, new_run_dir(spark, "form-101-as-coded"))
