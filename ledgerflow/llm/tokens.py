@@ -9,6 +9,7 @@ by many tasks.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -34,6 +35,7 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores; more threads only cost memory
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[bytes, bytes] = {}
