@@ -202,8 +202,17 @@ def fx_revaluation_difference(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def daily_balance_equation(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Per day, active against passive rouble balances: the double-entry check of the balance mart."""
-    return reports.daily_balance_equation(_balances_with_version(Feeds(spark, feeds_dir)))
+    """Per day, active against passive rouble balances, and what changed their difference."""
+    f = Feeds(spark, feeds_dir)
+    return reports.daily_balance_equation(_balances_with_version(f), _turnover(f))
+
+
+def account_statements(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every posting leg with its counterparty and the account's balance before and after that day."""
+    f = Feeds(spark, feeds_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "statements"))
+    wh.replace_slices(schemas.BALANCE_MART, _seed(f).unionByName(_balances(f)))
+    return reports.account_statements(f.postings(), f.accounts(), wh.table(schemas.BALANCE_MART))
 
 
 def currency_position_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -441,6 +450,19 @@ def export_form_101(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return loaders.read_exported_form_101(spark, export_dir)
 
 
+def reimport_round_trip(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every Form 101 value that doesn't survive export to text and import of the unchanged file."""
+    wh, export_dir = _every_month_warehouse(spark, feeds_dir, "round-trip")
+    set_aside = loaders.import_unrepeated_form_101(wh, loaders.read_exported_form_101(spark, export_dir))
+    return reports_diff.round_trip_losses(wh.table(schemas.FORM_101), wh.table(schemas.FORM_101_COPY), set_aside)
+
+
+def ledger_balance_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Form 101's closing balances against the stored balance mart, per ledger account and month."""
+    wh, _ = _every_month_warehouse(spark, feeds_dir, "reconciliation")
+    return reports.ledger_balance_reconciliation(wh.table(schemas.FORM_101), wh.table(schemas.BALANCE_MART), wh.table(schemas.ACCOUNT))
+
+
 def warehouse_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """End-to-end run over the whole span; returns the stored Form 101 table."""
     wh, _ = _every_month_warehouse(spark, feeds_dir, "warehouse-run")
@@ -456,10 +478,19 @@ def audit_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def month_close_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The monthly close for January 2018: loads, marts for January, Form 101 for 2018-02-01, export."""
+    return _month_close(spark, feeds_dir, as_coded=False)
+
+
+def month_close_run_as_coded(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The monthly close with the numbers that the original routines compute from January's marts."""
+    return _month_close(spark, feeds_dir, as_coded=True)
+
+
+def _month_close(spark: SparkSession, feeds_dir: str, as_coded: bool) -> DataFrame:
     wh = _fresh(spark, "month-close")
     jan = (dt.date(2018, 1, 1), dt.date(2018, 1, 31))
     ok = runs.warehouse_run(wh, Feeds(spark, feeds_dir), [REPORT_DATE], f"{wh.root}/reports/dm_f101_round_f",
-                            turnover_range=jan, balance_range=jan)
+                            turnover_range=jan, balance_range=jan, as_coded=as_coded)
     failed = [k for k, v in ok.items() if not v]
     if failed:
         raise RuntimeError(_last_error(wh, failed[0]))
@@ -470,9 +501,12 @@ def report_edit_diff(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every report value a hand edit changed, against the computed report of the same months."""
     f = Feeds(spark, feeds_dir)
     edited = f.edited_form_101()
-    t = _turnover(f)
-    bal = _seed(f).unionByName(_balances(f, t))
-    computed = marts.form_101(bal, t, f.accounts(), f.ledger(), marts.month_report_dates())
+    months = {r[0] for r in edited.select("from_date").distinct().collect()}
+    dates = [d for d in marts.month_report_dates() if marts.report_period(d)[0] in months]
+    last = marts.report_period(dates[-1])[1] if dates else marts.SPAN_START
+    t = _turnover(f, last).cache()
+    bal = _seed(f).unionByName(_balances(f, t, last))
+    computed = marts.form_101(bal, t, f.accounts(), f.ledger(), dates)
     return reports_diff.report_differences(computed, edited)
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -100,6 +100,29 @@ def upsert_partial(wh: Warehouse, spec: TableSpec, batch: DataFrame, supplied: l
     return LoadStats(rows_inserted=counts["ins"], rows_updated=counts["upd"])
 
 
+def start_account_versions(wh: Warehouse, changes: DataFrame) -> LoadStats:
+    """Store new account versions and end the ones they follow.
+
+    Each row of ``changes`` is a whole version that takes effect on its own
+    ``data_actual_date``, at most one per account. Stored versions of that
+    account that began earlier and are in force on that day end the day before;
+    a version that began on the same day is overwritten. The same changes
+    applied again alter nothing.
+    """
+    spec = schemas.ACCOUNT
+    batch = wh.stage(spec.checked(fail_on_repeated_keys(spec.conform(changes), ["account_rk"])))
+    starts = batch.select("account_rk", F.col("data_actual_date").alias("starts"))
+    stored = wh.table(spec).join(starts, "account_rk", "left")
+    ends = (F.col("data_actual_date") < F.col("starts")) & (F.col("data_actual_end_date") >= F.col("starts"))
+    same_day = F.coalesce(F.col("data_actual_date") == F.col("starts"), F.lit(False))
+    counts = stored.agg(F.count_if(ends).alias("ended"), F.count_if(same_day).alias("overwritten")).first()
+    kept = stored.where(~same_day).withColumn(
+        "data_actual_end_date", F.when(ends, F.date_sub("starts", 1)).otherwise(F.col("data_actual_end_date")))
+    n = batch.count()
+    wh.replace_all(spec, kept.select(*spec.columns).unionByName(batch))
+    return LoadStats(rows_read=n, rows_inserted=n - counts["overwritten"], rows_updated=counts["overwritten"] + counts["ended"])
+
+
 # --- keyed feeds ----------------------------------------------------------------------------
 
 _KEYED = {
@@ -167,6 +190,14 @@ def import_form_101(wh: Warehouse, raw: DataFrame) -> LoadStats:
     return stats
 
 
+def import_unrepeated_form_101(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Import the lines of a report whose key occurs once; returns the others, parsed, which the keyed copy can't hold."""
+    spec = schemas.FORM_101_COPY
+    counted = raw.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy(*spec.key)))
+    import_form_101(wh, counted.where("times = 1").drop("times"))
+    return feed_parsers.parse_form_101(counted.where("times > 1"))
+
+
 def export_form_101(wh: Warehouse, folder: str) -> str:
     """Write every stored Form 101 period as one ';'-separated UTF-8 file with a header.
 
@@ -175,7 +206,7 @@ def export_form_101(wh: Warehouse, folder: str) -> str:
     """
     report = wh.table(schemas.FORM_101)
     text = report.select(*[F.col(c).cast("string").alias(c) for c in schemas.FORM_101.columns])
-    text = text.orderBy("from_date", "ledger_account", "characteristic").coalesce(1)
+    text = text.coalesce(1).sortWithinPartitions("from_date", "ledger_account", "characteristic")
     (text.write.mode("overwrite").option("header", True).option("sep", ";").option("encoding", "UTF-8")
      .option("lineSep", "\n").option("quoteAll", False).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import (
@@ -104,26 +104,39 @@ def account_activity_span(postings: DataFrame) -> DataFrame:
         F.count_if(F.col("side") == "debet").alias("debet_legs"))
 
 
+def amount_range(amount: Column) -> Column:
+    """The number of the range an amount lies in: 250 ranges per power of ten, numbered in the order of amounts."""
+    size = F.floor(F.log10(F.abs(amount).cast("double")) * 250) + 2001  # the smallest amount, 10^-8, gets number 1
+    return F.when(amount == 0, 0).otherwise(F.signum(amount.cast("double")) * size).cast("int")
+
+
 def posting_amount_percentiles(postings: DataFrame, ps=(0.5, 0.9, 0.99)) -> DataFrame:
     """Exact nearest-rank percentiles of credit amounts per month.
 
-    Values are first counted per distinct amount (partial aggregation), so the
-    per-month window runs over distinct amounts, not over rows.
+    Rows are first counted per range of amounts, which tells the range that
+    holds each rank. Only those ranges are then ordered, each by its own task.
     """
     p = postings.select(month_start(F.col("oper_date")).alias("month_start"), F.col("credit_amount").alias("v"))
-    months = p.groupBy("month_start").agg(F.count("v").alias("n"))
-    counts = p.where(F.col("v").isNotNull()).groupBy("month_start", "v").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("month_start").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("cum", F.sum("c").over(w)).join(months, "month_start")
-    aggs = [F.min("v").alias("min_amount")]
-    for q in ps:
-        k = F.ceil(F.lit(q) * F.col("n"))
-        aggs.append(F.min(F.when(F.col("cum") >= k, F.col("v"))).alias(f"p{int(round(q * 100))}"))
-    aggs.append(F.max("v").alias("max_amount"))
-    vals = cum.groupBy("month_start").agg(*aggs)
-    out = months.join(vals, "month_start", "left")
-    return out.select("month_start", "n", *[F.col(c).cast(MONEY).alias(c) for c in
-                                            ["min_amount", "p50", "p90", "p99", "max_amount"]])
+    months = p.groupBy("month_start").agg(F.count("v").alias("n"), F.min("v").alias("min_amount"), F.max("v").alias("max_amount"))
+    p = p.where(F.col("v").isNotNull()).withColumn("range", amount_range(F.col("v")))
+
+    def held_ranks(before: str, upto: str) -> Column:
+        ranks = F.array(*[F.struct(F.lit(q).alias("p"), F.ceil(F.lit(q) * F.col("n")).alias("k")) for q in ps])
+        return F.filter(ranks, lambda r: (r["k"] > F.col(before)) & (r["k"] <= F.col(upto)))
+
+    by_range = Window.partitionBy("month_start").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = p.groupBy("month_start", "range").agg(F.count(F.lit(1)).alias("c")).join(months.select("month_start", "n"), "month_start")
+    ranges = ranges.withColumn("upto", F.sum("c").over(by_range)).withColumn("before", F.col("upto") - F.col("c"))
+    ranges = ranges.where(F.size(held_ranks("before", "upto")) > 0).select("month_start", "range", "n", "before")
+
+    by_amount = Window.partitionBy("month_start", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    amounts = p.join(ranges, ["month_start", "range"]).groupBy("month_start", "range", "v").agg(
+        F.count(F.lit(1)).alias("c"), F.first("n").alias("n"), F.first("before").alias("start"))
+    amounts = amounts.withColumn("upto", F.col("start") + F.sum("c").over(by_amount)).withColumn("before", F.col("upto") - F.col("c"))
+    found = amounts.select("month_start", "v", F.explode(held_ranks("before", "upto")["p"]).alias("p"))
+    values = found.groupBy("month_start").agg(*[F.max(F.when(F.col("p") == q, F.col("v"))).alias(f"p{round(q * 100)}") for q in ps])
+    return months.join(values, "month_start", "left").select(
+        "month_start", "n", *[F.col(c).cast(MONEY).alias(c) for c in ["min_amount", *values.columns[1:], "max_amount"]])
 
 
 def turnover_by_currency_month(turnover: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -145,32 +158,31 @@ def daily_ledger_balances(balances_with_version: DataFrame) -> DataFrame:
 
 
 def account_monthly_summary(seed: DataFrame, balances: DataFrame, turnover: DataFrame) -> DataFrame:
-    """Opening, turnover and closing per account and month, native and in roubles."""
-    spark = balances.sparkSession
-    months = _months(spark)
-    present = balances.select("account_rk", month_start(F.col("on_date")).alias("month_start")).distinct()
-    all_bal = seed.where(F.col("on_date") == lit_date(SEED_DATE)).select(
-        "on_date", "account_rk", "balance_out", "balance_out_rub").unionByName(
-        balances.select("on_date", "account_rk", "balance_out", "balance_out_rub"))
-    edges = all_bal.where(F.col("on_date") == F.last_day("on_date"))
-    opening = edges.select("account_rk", F.date_add("on_date", 1).alias("month_start"),
-                           F.col("balance_out").alias("opening"), F.col("balance_out_rub").alias("opening_rub"))
-    closing = edges.select("account_rk", month_start(F.col("on_date")).alias("month_start"),
-                           F.col("balance_out").alias("closing"), F.col("balance_out_rub").alias("closing_rub"))
-    t = turnover.where((F.col("on_date") >= lit_date(SPAN_START)) & (F.col("on_date") <= lit_date(SPAN_END)))
-    t = t.groupBy("account_rk", month_start(F.col("on_date")).alias("month_start")).agg(
-        F.sum("debet_amount").alias("debet"), F.sum("debet_amount_rub").alias("debet_rub"),
-        F.sum("credit_amount").alias("credit"), F.sum("credit_amount_rub").alias("credit_rub"))
-    out = (present.join(months.select("month_start"), "month_start")
-           .join(opening, ["account_rk", "month_start"], "left")
-           .join(t, ["account_rk", "month_start"], "left")
-           .join(closing, ["account_rk", "month_start"], "left"))
-
-    def z(c):
-        return money(F.coalesce(F.col(c), F.lit(0))).alias(c)
-
-    return out.select("month_start", "account_rk", "opening", "opening_rub", z("debet"), z("debet_rub"),
-                      z("credit"), z("credit_rub"), "closing", "closing_rub")
+    """Opening, turnover and closing per account and month, native and in roubles.
+
+    Balances and turnover are summed up together, once; a month opens with the
+    closing balance of the account's month before.
+    """
+    both = ["balance_out", "balance_out_rub"]
+    sums = ["debet_amount", "debet_amount_rub", "credit_amount", "credit_amount_rub"]
+    stacked = balances.select("account_rk", "on_date", *both, F.lit(True).alias("in_force")).unionByName(
+        seed.where(F.col("on_date") == lit_date(SEED_DATE)).select("account_rk", "on_date", *both), allowMissingColumns=True).unionByName(
+        turnover.where(F.col("on_date").between(lit_date(SPAN_START), lit_date(SPAN_END))).select("account_rk", "on_date", *sums),
+        allowMissingColumns=True)
+    months = stacked.groupBy("account_rk", month_start(F.col("on_date")).alias("month_start")).agg(
+        F.max("in_force").alias("in_force"), *[F.sum(c).alias(c) for c in sums],
+        *[F.max(F.when(F.col("on_date") == F.last_day("on_date"), F.col(c))).alias(c) for c in both])
+    w = Window.partitionBy("account_rk").orderBy("month_start")
+    follows = F.lag("month_start").over(w) == F.add_months("month_start", -1)
+    opened = months.select("*", *[F.when(follows, F.lag(c).over(w)).alias(f"opening_{c}") for c in both])
+
+    def total(c: str, name: str) -> Column:
+        return money(F.coalesce(F.col(c), F.lit(0))).alias(name)
+
+    return opened.where("in_force").select(
+        "month_start", "account_rk", F.col("opening_balance_out").alias("opening"), F.col("opening_balance_out_rub").alias("opening_rub"),
+        total("debet_amount", "debet"), total("debet_amount_rub", "debet_rub"), total("credit_amount", "credit"),
+        total("credit_amount_rub", "credit_rub"), F.col("balance_out").alias("closing"), F.col("balance_out_rub").alias("closing_rub"))
 
 
 def balance_rollforward_check(summary: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -267,19 +279,80 @@ def rate_coverage_gaps(accounts: DataFrame, rates, start=SPAN_START, end=SPAN_EN
         F.count(F.lit(1)).cast("int").alias("days")).drop("run_id")
 
 
-def daily_balance_equation(balances_with_version: DataFrame) -> DataFrame:
-    """Per day, rouble balances of active against passive accounts and their difference.
+def daily_balance_equation(balances_with_version: DataFrame, turnover: DataFrame) -> DataFrame:
+    """Per day, rouble balances of active against passive accounts, and what changed their difference.
+
+    In double-entry bookkeeping the two sides agree. ``change`` is what the day
+    added to their difference, in three parts:
 
-    In double-entry bookkeeping the two sides agree when every posting is
-    balanced and the opening snapshot is; a non-zero difference dates the
-    first day on which unbalanced postings or a broken seed entered the books.
-    Accounts of any other type and NULL balances are left out.
+    * ``from_postings``: debits less credits of all postings of the day;
+    * ``from_unbooked``: the same of accounts that hold no balance that day
+      (unknown, closed or of an unknown type), taken away;
+    * ``from_restarts``: balances that began, ended or restarted at zero; on
+      the first day also the opening balances' own difference.
+    """
+    kind, balance = F.col("char_type"), F.col("balance_out_rub")
+    held = balances_with_version.where(balance.isNotNull() & kind.isin(ACTIVE, PASSIVE)).select(
+        "on_date", "account_rk", F.when(kind == ACTIVE, balance).alias("active"), F.when(kind == PASSIVE, balance).alias("passive"),
+        F.lit(True).alias("held"))
+    moved = turnover.where(F.col("on_date").between(lit_date(SPAN_START), lit_date(SPAN_END))).select(
+        "on_date", "account_rk", (F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("net"))
+    accounts = held.unionByName(moved, allowMissingColumns=True).groupBy("on_date", "account_rk").agg(
+        *[F.max(c).alias(c) for c in ("active", "passive", "held", "net")])
+
+    def total(c: Column) -> Column:
+        return money(F.coalesce(F.sum(c), F.lit(0)))
+
+    days = accounts.groupBy("on_date").agg(
+        total(F.col("active")).alias("active_rub"), total(F.col("passive")).alias("passive_rub"), F.count("held").alias("accounts"),
+        total(F.col("net")).alias("from_postings"), total(F.when(F.col("held").isNull(), -F.col("net"))).alias("from_unbooked"))
+    days = days.withColumn("difference", money(F.col("active_rub") - F.col("passive_rub")))
+    before = F.coalesce(F.lag("difference").over(Window.orderBy("on_date")), F.lit(0))  # one row a day
+    return days.withColumn("change", money(F.col("difference") - before)).select(
+        "on_date", "active_rub", "passive_rub", "accounts", "difference", "change", "from_postings", "from_unbooked",
+        money(F.col("change") - F.col("from_postings") - F.col("from_unbooked")).alias("from_restarts"))
+
+
+def ledger_balance_reconciliation(report: DataFrame, balances: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per ledger account and month, Form 101's closing balance against the balance mart's month end.
+
+    They agree but for ledger accounts that the chart of accounts doesn't know
+    in that month, which the report leaves out.
+    """
+    edges = balances.where((F.col("on_date") == F.last_day("on_date")) & F.col("on_date").between(lit_date(SPAN_START), lit_date(SPAN_END)))
+    mart = attach_version(edges, accounts, "on_date", ["account_number"]).select(
+        F.col("on_date").alias("to_date"), ledger_prefix(F.col("v_account_number")).alias("ledger_account"),
+        F.col("balance_out_rub").alias("mart"), F.lit(1).alias("account"))
+    both = mart.unionByName(report.select("to_date", "ledger_account", F.col("balance_out_total").alias("report")), allowMissingColumns=True)
+    sums = both.groupBy(month_start(F.col("to_date")).alias("from_date"), "to_date", "ledger_account").agg(
+        F.coalesce(F.sum("report"), F.lit(0)).cast(WIDE_MONEY).alias("report_closing"),
+        F.coalesce(F.sum("mart"), F.lit(0)).cast(WIDE_MONEY).alias("mart_closing"), F.count("account").alias("accounts"))
+    return sums.withColumn("difference", (F.col("report_closing") - F.col("mart_closing")).cast(WIDE_MONEY))
+
+
+def account_statements(postings: DataFrame, accounts: DataFrame, balances: DataFrame) -> DataFrame:
+    """Every posting leg with its counterparty and the account's balance before and after that day.
+
+    What belongs to an account and day is looked up once for each pair that
+    occurs; the postings then meet it by account and day, a key that spreads
+    even a busy account. ``balances`` holds the seed day too.
     """
-    b = balances_with_version.where(F.col("balance_out_rub").isNotNull())
-    return b.groupBy("on_date").agg(
-        money(F.coalesce(F.sum(F.when(F.col("char_type") == ACTIVE, F.col("balance_out_rub"))), F.lit(0)))
-        .alias("active_rub"),
-        money(F.coalesce(F.sum(F.when(F.col("char_type") == PASSIVE, F.col("balance_out_rub"))), F.lit(0)))
-        .alias("passive_rub"),
-        F.count_if(F.col("char_type").isin(ACTIVE, PASSIVE)).alias("accounts"),
-    ).withColumn("difference", money(F.col("active_rub") - F.col("passive_rub")))
+    w = Window.partitionBy("account_rk").orderBy("on_date")
+    carried = F.when(F.lag("on_date").over(w) == F.date_sub("on_date", 1), F.lag("balance_out").over(w))
+    booked = balances.select("account_rk", "on_date", money(F.coalesce(carried, F.lit(0))).alias("day_opening"),
+                           F.col("balance_out").alias("day_closing")).where(F.col("on_date") >= lit_date(SPAN_START))
+    pairs = posting_legs(postings).select("account_rk", F.col("oper_date").alias("on_date")).distinct()
+    known = attach_version(pairs, accounts, "on_date", ["account_number"]).join(booked, ["account_rk", "on_date"], "left")
+
+    def of(side: str) -> DataFrame:
+        return known.select(F.col("account_rk").alias(f"{side}_account_rk"), F.col("on_date").alias("oper_date"), F.struct(
+            F.col("v_account_number").alias("number"), "day_opening", "day_closing").alias(side))
+
+    def leg(side: str, other: str) -> Column:
+        return F.struct(F.col(f"{side}_account_rk").alias("account_rk"), F.col("oper_date").alias("on_date"), F.lit(side).alias("side"),
+                        F.col(f"{side}_amount").alias("amount"), F.col(f"{other}_account_rk").alias("counterparty_rk"),
+                        F.col(f"{other}.number").alias("counterparty_number"), F.col(f"{side}.day_opening").alias("day_opening"),
+                        F.col(f"{side}.day_closing").alias("day_closing"))
+
+    both = postings.join(of("credit"), ["credit_account_rk", "oper_date"], "left").join(of("debet"), ["debet_account_rk", "oper_date"], "left")
+    return both.select(F.inline(F.array(leg("credit", "debet"), leg("debet", "credit"))))

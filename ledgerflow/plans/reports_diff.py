@@ -5,24 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.schemas import FORM_101_MEASURES
+from ledgerflow.schemas import FORM_101, FORM_101_COPY, FORM_101_MEASURES, MONEY
 
 MATCH_KEYS = ["from_date", "ledger_account", "characteristic"]
 
 
-def report_differences(computed: DataFrame, edited: DataFrame) -> DataFrame:
-    """One row per (period, ledger account, type, measure) whose values differ.
+def changed_values(before: DataFrame, after: DataFrame, keys: list[str], before_name: str, after_name: str) -> DataFrame:
+    """One row per key and measure whose number differs between two reports with unique ``keys``.
 
-    The computed side is restricted to the periods present in the edited one.
     NULL equals NULL; a row missing on one side has NULL for every measure.
-    Decimals compare as numbers, so 100 and 100.00 are equal.
     """
+    def cells(report: DataFrame, name: str) -> DataFrame:
+        return report.select(*keys, F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).cast(MONEY).alias(name)) for m in FORM_101_MEASURES])))
+
+    both = cells(before, before_name).unionByName(cells(after, after_name), allowMissingColumns=True)
+    values = both.groupBy(*keys, "measure").agg(F.max(before_name).alias(before_name), F.max(after_name).alias(after_name))
+    return values.where(~F.col(before_name).eqNullSafe(F.col(after_name)))
+
+
+def report_differences(computed: DataFrame, edited: DataFrame) -> DataFrame:
+    """Every value that a hand edit changed, in the periods that the edited report has."""
     periods = edited.select("from_date").distinct()
-    c = computed.join(F.broadcast(periods), "from_date", "left_semi").select(
-        *MATCH_KEYS, *[F.col(m).alias(f"c_{m}") for m in FORM_101_MEASURES])
-    e = edited.select(*MATCH_KEYS, *[F.col(m).alias(f"e_{m}") for m in FORM_101_MEASURES])
-    j = c.join(e, MATCH_KEYS, "full")
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"c_{m}").alias("computed_value"),
-                               F.col(f"e_{m}").alias("edited_value")) for m in FORM_101_MEASURES])
-    long = j.select(*MATCH_KEYS, F.inline(cells))
-    return long.where(~F.col("computed_value").eqNullSafe(F.col("edited_value")))
+    return changed_values(computed.join(periods, "from_date", "left_semi"), edited, MATCH_KEYS, "computed_value", "edited_value")
+
+
+def restated_values(filed: DataFrame, restated: DataFrame) -> DataFrame:
+    """Every filed value that differs in the restated report, and by how much."""
+    changed = changed_values(filed, restated, list(FORM_101.key), "filed_value", "restated_value")
+    return changed.withColumn("difference", (F.col("restated_value") - F.col("filed_value")).cast("decimal(24,8)"))
+
+
+def round_trip_losses(report: DataFrame, copy: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Every value of ``report`` that ``copy`` lacks or has otherwise, and whether its line was set aside on import."""
+    lost = changed_values(report, copy, list(FORM_101.key), "exported_value", "imported_value")
+    named = set_aside.select(*FORM_101_COPY.key).distinct().withColumn("aside", F.lit("repeated_key"))
+    return lost.join(named, list(FORM_101_COPY.key), "left").select(
+        *FORM_101.key, "measure", "exported_value", "imported_value", F.coalesce("aside", F.lit("changed")).alias("reason"))

@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions.expressions import in_force
+from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans import loaders, marts
 from ledgerflow.plans.loaders import LoadStats, logged_step, utc_now
+from ledgerflow.plans.reports_diff import restated_values
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.sources.feeds import Feeds
 
@@ -50,7 +53,6 @@ class StoredInputs:
         return self.wh.table(schemas.LEDGER)
 
     def rate_calendar(self, strict: bool = True):
-        from ledgerflow.operators.sizing import broadcast_if_small
         from ledgerflow.operators.temporal import rate_calendar
         if strict not in self._calendars:
             cal, caps = rate_calendar(self.rates(), strict)
@@ -107,10 +109,14 @@ def refresh_balances_for_accounts(wh: Warehouse, changed: DataFrame, end: dt.dat
     wh.replace_slices(schemas.BALANCE_MART, kept.unionByName(fresh), days=days_between(first, end))
 
 
-def write_form_101(wh: Warehouse, report_dates: list[dt.date]) -> None:
+def write_form_101(wh: Warehouse, report_dates: list[dt.date], as_coded: bool = False) -> None:
+    """Compute Form 101 for ``report_dates`` from the stored marts and replace those periods."""
     s = StoredInputs(wh)
-    report = marts.form_101(wh.table(schemas.BALANCE_MART), wh.table(schemas.TURNOVER), s.accounts(), s.ledger(),
-                            report_dates)
+    inputs = wh.table(schemas.BALANCE_MART), wh.table(schemas.TURNOVER), s.accounts(), s.ledger()
+    if as_coded:
+        report = reduce(DataFrame.unionByName, [marts.form_101_as_coded(*inputs, d) for d in report_dates])
+    else:
+        report = marts.form_101(*inputs, report_dates)
     wh.replace_slices(schemas.FORM_101, report, days=[marts.report_period(d)[0] for d in report_dates])
 
 
@@ -120,9 +126,9 @@ LOAD_ORDER = ("ft_balance_f", "md_account_d", "md_currency_d", "md_exchange_rate
               "ft_posting_f")
 
 
-def load_feeds(wh: Warehouse, feeds: Feeds, ok: dict[str, bool]) -> None:
-    """The six loads, each logged under the name of the table it loads."""
-    for table in LOAD_ORDER:
+def load_feeds(wh: Warehouse, feeds: Feeds, ok: dict[str, bool], tables: Iterable[str] = LOAD_ORDER) -> None:
+    """The loads of ``tables``, each logged under the name of the table it loads."""
+    for table in tables:
         if table == "md_ledger_account_s":
             fn = (lambda: loaders.load_ledger_feed(wh, feeds.raw("md_ledger_account_s")))
         elif table == "ft_posting_f":
@@ -143,10 +149,12 @@ def _step(wh: Warehouse, ok: dict[str, bool], name: str, needs: list[str], fn: C
 
 def warehouse_run(wh: Warehouse, feeds: Feeds, report_dates: list[dt.date], export_dir: str,
                   turnover_range: tuple[dt.date, dt.date] | None = None,
-                  balance_range: tuple[dt.date, dt.date] = (marts.SPAN_START, marts.SPAN_END)) -> dict[str, bool]:
+                  balance_range: tuple[dt.date, dt.date] = (marts.SPAN_START, marts.SPAN_END),
+                  as_coded: bool = False) -> dict[str, bool]:
     """Feeds to exported report: load, seed, turnover, balances, Form 101, export; every step logged.
 
-    A step runs only when the steps it reads succeeded. Returns each step's success.
+    A step runs only when the steps it reads succeeded. ``as_coded`` selects the
+    original routines' reading of turnover and report. Returns each step's success.
     """
     wh.create_tables()
     ok: dict[str, bool] = {}
@@ -154,30 +162,34 @@ def warehouse_run(wh: Warehouse, feeds: Feeds, report_dates: list[dt.date], expo
     _step(wh, ok, "seed_opening_balance", ["ft_balance_f", "md_exchange_rate_d"], lambda: write_seed(wh))
     t_start, t_end = turnover_range or (None, None)
     _step(wh, ok, "account_turnover", ["ft_posting_f", "md_account_d", "md_exchange_rate_d"],
-          lambda: write_turnover(wh, t_start, t_end))
+          lambda: write_turnover(wh, t_start, t_end, as_coded=as_coded))
     _step(wh, ok, "account_balance_range", ["seed_opening_balance", "account_turnover", "md_account_d"],
           lambda: write_balances(wh, *balance_range))
     _step(wh, ok, "form_101", ["account_balance_range", "account_turnover", "md_ledger_account_s"],
-          lambda: write_form_101(wh, report_dates))
+          lambda: write_form_101(wh, report_dates, as_coded))
     _step(wh, ok, "export_form_101", ["form_101"], lambda: loaders.export_form_101(wh, export_dir) and None)
     return ok
 
 
 # --- incremental refreshes ------------------------------------------------------------------
 
-def refresh_after_new_postings(wh: Warehouse, batch: DataFrame, span_end: dt.date = marts.SPAN_END) -> None:
-    """Append a batch of postings, recompute its days' turnover and the balances from its first day on."""
-    staged = wh.stage(schemas.POSTING.conform(batch))
-    wh.append(schemas.POSTING, staged)
-    days = sorted(r[0] for r in staged.select("oper_date").distinct().collect())
+def refresh_days(wh: Warehouse, days: list[dt.date], span_end: dt.date = marts.SPAN_END) -> None:
+    """Recompute the turnover of ``days`` and the balances from the earliest of them on."""
     if not days:
         return
     write_turnover(wh, days=days)
-    first = max(days[0], marts.SPAN_START)
+    first = max(min(days), marts.SPAN_START)
     if first <= span_end:
         write_balances(wh, first, span_end)
 
 
+def refresh_after_new_postings(wh: Warehouse, batch: DataFrame, span_end: dt.date = marts.SPAN_END) -> None:
+    """Append a batch of postings, recompute its days' turnover and the balances from its first day on."""
+    staged = wh.stage(schemas.POSTING.conform(batch))
+    wh.append(schemas.POSTING, staged)
+    refresh_days(wh, [r[0] for r in staged.select("oper_date").distinct().collect()], span_end)
+
+
 def refresh_after_rate_correction(wh: Warehouse, corrected: DataFrame, span_end: dt.date = marts.SPAN_END) -> None:
     """Upsert corrected rates, recompute turnover on every day a corrected row is in force,
     and balances from the earliest such day on."""
@@ -185,14 +197,32 @@ def refresh_after_rate_correction(wh: Warehouse, corrected: DataFrame, span_end:
     loaders.upsert(wh, schemas.RATE_TABLE, staged)
     posting_days = wh.table(schemas.POSTING).select(F.col("oper_date").alias("d")).distinct()
     r = staged.select(F.col("data_actual_date").alias("s"), F.col("data_actual_end_date").alias("e"))
-    affected = posting_days.join(F.broadcast(r), in_force(F.col("d"), F.col("s"), F.col("e")), "left_semi")
-    days = sorted(x[0] for x in affected.collect())
-    if not days:
-        return
-    write_turnover(wh, days=days)
-    first = max(days[0], marts.SPAN_START)
-    if first <= span_end:
-        write_balances(wh, first, span_end)
+    affected = posting_days.join(broadcast_if_small(r), in_force(F.col("d"), F.col("s"), F.col("e")), "left_semi")
+    refresh_days(wh, [x[0] for x in affected.collect()], span_end)
+
+
+def _day_digests(postings: DataFrame) -> set[tuple]:
+    """Each posting day with its row count and two sums of row hashes, which tell apart days with different rows."""
+    def total(seed: int) -> Column:
+        return F.sum(F.xxhash64(F.lit(seed), *schemas.POSTING.columns).cast("decimal(38,0)"))
+    return {tuple(r) for r in postings.groupBy("oper_date").agg(F.count(F.lit(1)), total(1), total(2)).collect()}
+
+
+def restate(wh: Warehouse, postings_feed: DataFrame, report_dates: list[dt.date]) -> DataFrame:
+    """Replace the stored postings by a corrected delivery and bring marts and reports up to date.
+
+    Only the days whose postings differ are recomputed, and what follows from
+    them. Returns every filed Form 101 value that changed.
+    """
+    filed = wh.stage(wh.table(schemas.FORM_101))
+    before = _day_digests(wh.table(schemas.POSTING))
+    loaders.load_posting_feed(wh, postings_feed)
+    days = sorted({d[0] for d in before ^ _day_digests(wh.table(schemas.POSTING))})
+    refresh_days(wh, days)
+    affected = [d for d in report_dates if days and d > days[0]]  # a report covers the month before its date
+    if affected:
+        write_form_101(wh, affected)
+    return restated_values(filed, wh.table(schemas.FORM_101))
 
 
 def balance_day_by_day(wh: Warehouse, start: dt.date, end: dt.date) -> None:

@@ -8,14 +8,13 @@ a day that no longer has rows is cleared with a static ``INSERT OVERWRITE ...
 PARTITION`` of nothing. Spark does all file replacement; nothing is deleted by
 hand.
 
-A table without partitions is replaced by writing a new version beside it and
-switching a pointer, so a failed write leaves the old rows in place.
-
-A slice write whose input reads the same table (a balance recompute) is
-first materialised as a Parquet staging table under the warehouse root (a
-shared folder), so the overwrite never reads the files it replaces, and
-validation errors raised while computing the batch fail the job before the
-table is touched.
+A whole table is replaced by writing a new version beside it and switching a
+pointer, so a failed write leaves the old rows in place.
+
+Spark writes recomputed slices beside the table and moves them into place once
+all of them are complete. So a slice write may read the table it writes to,
+and a validation error raised while computing the batch leaves the table as it
+was.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +31,9 @@ from ledgerflow import schemas
 from ledgerflow.runtime import shared_dir
 from ledgerflow.schemas import TableSpec
 
+#: One switch of a table to a new version.
+SWITCH = "name string, number int, version string"
+
 
 class Warehouse:
     """A warehouse rooted at ``root`` (a folder shared by the cluster)."""
@@ -41,8 +42,10 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.db = "ledgerflow_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        self._registered: set[str] = set()
+        self._locations: dict[str, str] = {}  # of the tables this object has registered
+        self._pointer = f"{self.root}/_current"
         shared_dir(spark)
+        spark.createDataFrame([], SWITCH).write.mode("ignore").json(self._pointer)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}/_catalog'")
 
     # -- tables --------------------------------------------------------------------------
@@ -50,43 +53,33 @@ class Warehouse:
         return f"{self.db}.{spec.layer}_{spec.name}"
 
     def location(self, spec: TableSpec) -> str:
-        """The folder of a partitioned table, or of the current version of another."""
-        home = f"{self.root}/{spec.layer}/{spec.name}"
-        if spec.partition_by:
-            return home
-        switches = self._switches(spec)
-        return f"{home}/{switches[-1]}" if switches else f"{home}/first"
-
-    def _pointer(self, spec: TableSpec) -> str:
-        return f"{self.root}/_current/{spec.name}"
+        """The folder of the table's current version."""
+        return f"{self.root}/{spec.layer}/{spec.name}/{(self._switches(spec) or ['first'])[-1]}"
 
     def _switches(self, spec: TableSpec) -> list[str]:
         """The versions that the table was switched to, in order."""
-        try:
-            rows = self.spark.read.schema("number int, version string").json(self._pointer(spec)).collect()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return []
-            raise
+        rows = self.spark.read.schema(SWITCH).json(self._pointer).where(F.col("name") == spec.name).collect()
         return [r.version for r in sorted(rows)]
 
     def create_table(self, spec: TableSpec) -> None:
         """Create (or register again) one table; safe to repeat."""
-        if spec.name in self._registered:
-            return
+        if spec.name not in self._locations:
+            self._register(spec)
+
+    def _register(self, spec: TableSpec) -> None:
+        """Point the session catalog at the table's current version; dropping an external table keeps its files."""
+        location = self.location(spec)
         parts = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({spec.ddl()}) USING parquet {parts} "
-            f"LOCATION '{self.location(spec)}' OPTIONS (partitionOverwriteMode 'dynamic')")
-        if not spec.partition_by:  # a catalog that knew the table may know an earlier version
-            self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{self.location(spec)}'")
-        else:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec)}")
+        self.spark.sql(f"CREATE TABLE {self.name(spec)} ({spec.ddl()}) USING parquet {parts} "
+                       f"LOCATION '{location}' OPTIONS (partitionOverwriteMode 'dynamic')")
+        if spec.partition_by:
             try:
                 self.spark.sql(f"ALTER TABLE {self.name(spec)} RECOVER PARTITIONS")
             except Exception as err:  # a table that has no folder yet has no partitions either
                 if "does not exist" not in str(err) and "FileNotFound" not in str(err):
                     raise
-        self._registered.add(spec.name)
+        self._locations[spec.name] = location
 
     def create_tables(self, specs: Iterable[TableSpec] = schemas.ALL_TABLES) -> None:
         for spec in specs:
@@ -127,49 +120,39 @@ class Warehouse:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def reads_table(self, spec: TableSpec, df: DataFrame) -> bool:
-        """Whether ``df`` reads files of the stored table (then a write must stage it first)."""
-        location = self.location(spec)
-        return any(location in f for f in df.inputFiles())
-
     def replace_all(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace every row of an unpartitioned table at once.
+        """Replace every row of a table at once.
 
         The rows are written once, as a new version beside the current one; then
         a small pointer file switches the table to it. If the write fails, the
         table keeps its rows. Earlier versions stay for readers that began
         before; the storage's retention rules may remove them later.
         """
-        if spec.partition_by:
-            raise ValueError(f"{spec.name} is partitioned; replace its slices instead")
         self.create_table(spec)
         version, number = uuid.uuid4().hex, len(self._switches(spec))
-        self._ordered(spec, df).write.parquet(f"{self.root}/{spec.layer}/{spec.name}/{version}")
-        self.spark.createDataFrame([(number, version)], "number int, version string").coalesce(1).write.mode("append").json(self._pointer(spec))
-        self.spark.sql(f"ALTER TABLE {self.name(spec)} SET LOCATION '{self.location(spec)}'")
-        self.spark.catalog.refreshTable(self.name(spec))
+        batch, part = self._ordered(spec, df), spec.partition_by
+        writer = batch.hint("rebalance", part).write.partitionBy(part) if part else batch.write
+        writer.parquet(f"{self.root}/{spec.layer}/{spec.name}/{version}")
+        self.spark.createDataFrame([(spec.name, number, version)], SWITCH).coalesce(1).write.mode("append").json(self._pointer)
+        self._register(spec)
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         self.create_table(spec)
-        self._insert(spec, self._ordered(spec, df), overwrite=False)
+        batch = self._ordered(spec, df)
+        self._insert(spec, batch.hint("rebalance", spec.partition_by) if spec.partition_by else batch, overwrite=False)
 
-    def replace_slices(self, spec: TableSpec, df: DataFrame, days: Iterable[dt.date] | None = None,
-                       staged: bool | None = None) -> None:
+    def replace_slices(self, spec: TableSpec, df: DataFrame, days: Iterable[dt.date] | None = None) -> None:
         """Replace the slices of the days present in ``df``, and clear ``days`` that are absent.
 
         ``days`` lists every recomputed day; a recomputed day without rows must
-        be named there so that its old slice disappears. The batch is staged
-        first when it reads the table it replaces (or when ``staged`` says so).
+        be named there so that its old slice disappears. ``df`` may read the
+        table itself.
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned by day")
         self.create_table(spec)
         part = spec.partition_by
         batch = self._ordered(spec, df).hint("rebalance", part)
-        if staged is None:
-            staged = self.reads_table(spec, batch)
-        if staged:
-            batch = self.stage(batch)
         written = Observation(f"slices_{uuid.uuid4().hex[:10]}")
         batch = batch.observe(written, F.collect_set(part).alias("days"))
         self._insert(spec, batch, overwrite=True)

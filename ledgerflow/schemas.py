@@ -74,7 +74,7 @@ POSTING = TableSpec(
     "ft_posting_f", "ds",
     _struct(("oper_date", DateType()), ("credit_account_rk", LongType()), ("debet_account_rk", LongType()),
             ("credit_amount", MONEY), ("debet_amount", MONEY)),
-    not_null=("oper_date", "credit_account_rk", "debet_account_rk"))
+    not_null=("oper_date", "credit_account_rk", "debet_account_rk"), partition_by="oper_date")
 
 ACCOUNT = TableSpec(
     "md_account_d", "ds",
