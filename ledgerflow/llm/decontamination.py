@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.runtime import new_run_dir
 
-NAME, UNIT, POINT = "", "", ""
+#: Marks in front of names and units, and inside numbers: private characters that no text should hold.
+NAME, UNIT, POINT = "\ue001", "\ue002", "\ue003"
 #: Units of measure and money that may follow a number.
 UNITS = ("mm cm dm m km in inch inches ft feet foot yd yards mi mile miles g mg kg t lb lbs oz ml cl l litres liters s sec seconds min minutes "
          "h hours days weeks months years km/h mph m/s w kw kwh v a hz khz mhz ghz b kb mb gb tb k c f % percent usd eur gbp dollars euros pounds cents").split()
