@@ -1,20 +1,24 @@
 """A class-based bigram language model over all words of a corpus.
 
-Exchange clustering assigns the most frequent words, and groups of rarer words
-that end alike, to classes so that the classes predict each other best. A text's
-probability is the product of class transitions and word emissions.
-
-Word counts are gathered over the whole training corpus. Texts are scored with
-the most frequent words at hand; the counts of the others are joined to the
-texts that use them, so the vocabulary has no size limit.
+Exchange clustering assigns every word to a class by the words before and after
+it, so that the classes predict each other best. A text's probability is the
+product of class transitions and word emissions.
+
+The most frequent words are clustered first, one after the other. From there,
+sweeps move all words of the corpus: each word's neighbours are counted by
+class, and the word goes to the class that most raises the likelihood. The moves
+of a sweep are made at once, in tasks; a sweep that lowers the likelihood is undone.
+
+Texts are kept in chunks with a vocabulary each. Only these vocabularies are
+joined with the table of all words. Tasks hold one byte for every word of the
+corpus, its class, while words are counted.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,10 @@ from pyspark.sql import functions as F
 from ledgerflow.runtime import new_run_dir
 
 END = b"\n"  # no word holds white space
-ENDINGS = 12
 ADD = 0.1
+CHUNK_TOKENS = 1 << 20
+CELLS = 1 << 16
+LEAST_GAIN = 0.001
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -33,75 +39,118 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def ending(word: bytes) -> int:
-    """The group of a word outside the clustered vocabulary, by its last two bytes."""
-    return (word[-1] * 31 + word[-2:][0]) % ENDINGS
+class Places(dict):
+    """Words to their places, in the order of their first use."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
 
-class Numbered(dict):
-    """Words to numbers; 0 for the others."""
 
-    def __missing__(self, word: bytes) -> int:
-        return 0
+def write_chunks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The texts of ``docs`` in chunks, written to ``folder``.
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+    A chunk has its distinct ``words`` and their counts ``n``, the ``doc_ids``
+    and token numbers (``sizes``) of its texts, and the place in ``words`` of every token.
+    """
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row() -> pa.RecordBatch:
+            places = np.concatenate(parts)
+            return pa.RecordBatch.from_pylist([{"chunk": uuid.uuid4().int >> 65, "words": list(known), "n": np.bincount(places), "doc_ids": ids,
+                                                "sizes": list(map(len, parts)), "places": places.tobytes()}], schema)
+        known, parts, ids, held = Places(), [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+                words = tokens(text.as_py())
+                parts.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
+                ids.append(doc_id.as_py())
+                held += len(words)
+                if held >= CHUNK_TOKENS:
+                    yield row()
+                    known, parts, ids, held = Places(), [], [], 0
+        if parts:
+            yield row()
+
+    schema = pa.schema([("chunk", pa.int64()), ("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())), ("doc_ids", pa.list_(pa.int64())),
+                        ("sizes", pa.list_(pa.int32())), ("places", pa.binary())])
+    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+        of_batches, "chunk long, words array<binary>, n array<long>, doc_ids array<long>, sizes array<int>, places binary").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def write_words(spark: SparkSession, chunks: DataFrame, folder: str) -> DataFrame:
+    """``word``, ``n`` (its count) and ``id`` (numbers from 0 without gaps) of all words, written to ``folder``."""
+    counts = chunks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("n").alias("n")))).groupBy("word").agg(F.sum("n").alias("n"))
+    counts.select("word", "n", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("at")).write.parquet(folder)
+    table, starts, start = spark.read.parquet(folder), [], 0
+    for part, words in table.groupBy("part").count().collect():
+        starts.append((part, start))
+        start += words
+    return table.join(F.broadcast(spark.createDataFrame(starts, "part int, start long")), "part").select("word", "n", (F.col("start") + F.col("at")).alias("id"))
+
+
+def with_words(chunks: DataFrame, words: DataFrame, common: DataFrame, columns: list[str]) -> DataFrame:
+    """``chunks`` with ``found``: the place and the ``columns`` of ``words`` for each of its words that is there.
+
+    ``common`` has the most frequent of ``words``; it is broadcast, so that only rarer words are shuffled.
+    """
+    uses = chunks.select("chunk", F.posexplode("words").alias("place", "word"))
+    rare = uses.join(F.broadcast(common.select("word")), "word", "left_anti").join(words, "word")
+    both = uses.join(F.broadcast(common), "word").select("chunk", "place", *columns).unionByName(rare.select("chunk", "place", *columns))
+    return chunks.join(both.groupBy("chunk").agg(F.collect_list(F.struct("place", *columns)).alias("found")), "chunk", "left")
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word``, its ``ending`` group and ``n``, its count over all texts of ``docs``."""
+def write_ids(spark: SparkSession, chunks: DataFrame, words: DataFrame, common: DataFrame, folder: str) -> DataFrame:
+    """The word ids of each chunk's texts, one text after the other; written to ``folder``."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(counts: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(map(ending, counts)), pa.int32()),
-                                               pa.array(list(counts.values()), pa.int64())], ["word", "ending", "n"])
-        counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-            if len(counts) > 200_000:
-                yield rows(counts)
-                counts = Counter()
-        yield rows(counts)
+            for places, found in zip(batch.column(0), batch.column(1), strict=True):
+                ids = np.empty(len(found.values), np.int32)
+                ids[found.values.field("place").to_numpy()] = found.values.field("id").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array([ids[np.frombuffer(places.as_py(), np.int32)].tobytes()], pa.binary())], ["ids"])
 
-    texts = docs.select(F.col("text").cast("binary"))
-    return texts.mapInArrow(of_batches, "word binary, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    with_words(chunks.select("chunk", "words", "places"), words, common, ["id"]).select("places", "found").mapInArrow(of_batches, "ids binary").write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def count_pairs(spark: SparkSession, docs: DataFrame, clustered: dict[bytes, int]) -> np.ndarray:
-    """How often each clustered word or ending follows each other one; a text begins after an end."""
-    size = ENDINGS + len(clustered)
-    shared = spark.sparkContext.broadcast(clustered)
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The word ids of each chunk, after an end."""
+    for batch in batches:
+        for ids in batch.column(0):
+            found = np.frombuffer(ids.as_py(), np.int32)
+            yield np.concatenate([found[-1:], found])  # every text ends with an end
+
+
+def count_pairs(spark: SparkSession, texts: DataFrame, group_of: np.ndarray, size: int) -> np.ndarray:
+    """How often a word of each group follows one of each other; ``group_of`` has the group of every word id."""
+    shared = spark.sparkContext.broadcast(group_of)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = Numbered(shared.value), np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                ids = symbols(known, [END, *tokens(text.as_py())])
-                np.add.at(total, ids[:-1] * size + ids[1:], 1)
+        total = np.zeros(size * size, np.int64)
+        for ids in _sequences(batches):
+            groups = shared.value[ids].astype(np.int64)
+            total += np.bincount(groups[:-1] * size + groups[1:], minlength=size * size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
-    texts = docs.select(F.col("text").cast("binary"))
-    rows = texts.mapInArrow(of_batches, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()  # at most size * size
     pairs = np.zeros(size * size)
-    for pair, n in rows:
+    for pair, n in texts.mapInArrow(of_batches, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():  # at most size * size
         pairs[pair] = n
+    shared.unpersist()
     return pairs.reshape(size, size)
 
 
-def symbols(known: Numbered, words: list[bytes]) -> np.ndarray:
-    """Numbers of the clustered words (from ``ENDINGS``), and the ending groups of the others."""
-    ids = known.of(words)
-    rare = ids == 0
-    ids[rare] = [ending(w) for w in compress(words, rare)]
-    return ids
+def information(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(between: np.ndarray) -> float:
+    """The part of the corpus's log likelihood that depends on the classes."""
+    return float(information(between).sum() - information(between.sum(axis=0)).sum() - information(between.sum(axis=1)).sum())
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
     """The class of each symbol after moving symbols to the class that most raises the corpus's likelihood."""
-    def information(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     size = len(pairs)
     member = np.empty(size, np.int64)
     member[np.argsort(-pairs.sum(axis=0), kind="stable")] = np.arange(size) % classes
@@ -140,53 +189,158 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
     return member
 
 
+def best_classes(counts: np.ndarray, member: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class of each word that most raises the likelihood while all other words stay.
+
+    A row of ``counts`` has how often each class follows the word, how often
+    each comes before it, and how often the word follows itself. ``member`` has
+    the words' present classes and ``between`` the pairs of classes.
+    """
+    size, every = len(between), np.arange(len(member))
+    out, into, self_pair = counts[:, :size].astype(float), counts[:, size:2 * size].astype(float), counts[:, 2 * size].astype(float)
+    out[every, member] -= self_pair
+    into[every, member] -= self_pair
+
+    def cells(pairs: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Gains from the cells off the diagonal that the word's pairs with other classes go to."""
+        w, d = np.nonzero(own)
+        x, each, a = own[w, d], np.arange(len(w)), member[w]
+        rest = pairs.T[d]
+        rest[each, a] -= x
+        same = d == a
+        rest[same] -= other[w[same]]
+        rest[each[same], d[same]] -= self_pair[w[same]]
+        gain = information(rest + x[:, None]) - information(rest)
+        gain[each, d] = 0
+        total = np.zeros(own.shape)
+        if len(w):
+            starts = np.flatnonzero(np.diff(w, prepend=-1))
+            total[w[starts]] = np.add.reduceat(gain, starts)
+        return total
+
+    def change(totals: np.ndarray, n: np.ndarray) -> np.ndarray:
+        rest = np.repeat(totals[None], len(member), axis=0)
+        rest[every, member] -= n
+        return information(rest + n[:, None]) - information(rest)
+
+    corner = np.repeat(np.diag(between)[None], len(member), axis=0)
+    corner[every, member] -= out[every, member] + into[every, member] + self_pair
+    gain = cells(between, out, into) + cells(between.T, into, out) + information(corner + out + into + self_pair[:, None]) - information(corner)
+    gain -= change(between.sum(axis=1), out.sum(axis=1) + self_pair) + change(between.sum(axis=0), into.sum(axis=1) + self_pair)
+    best = gain.argmax(axis=1)
+    return np.where(gain[every, best] > gain[every, member] + 1e-9, best, member)
+
+
+def move_words(spark: SparkSession, texts: DataFrame, member: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The best class of every word, given the present classes of all."""
+    size = len(between)
+    width = 2 * size + 1
+    block = CELLS // width  # words whose cells are counted together
+    shared = spark.sparkContext.broadcast(member)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            cells, n = np.unique(np.concatenate(parts), return_counts=True)
+            blocks = cells // (block * width)
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            ends = [*starts[1:], len(cells)]
+            cells, n = (cells % (block * width)).astype(np.uint16), n.astype(np.uint32)
+            return pa.RecordBatch.from_arrays([pa.array(blocks[starts]), pa.array([cells[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
+                                               pa.array([n[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())], ["block", "cells", "n"])
+        parts, held = [], 0
+        for ids in _sequences(batches):
+            classes, at = shared.value[ids], ids.astype(np.int64) * width
+            parts += [at[:-1] + classes[1:], at[1:] + size + classes[:-1], at[1:][ids[1:] == ids[:-1]] + 2 * size]
+            held += len(ids)
+            if held > 4 * CHUNK_TOKENS:
+                yield rows()
+                parts, held = [], 0
+        if parts:
+            yield rows()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for b, cells, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = totals.setdefault(b, np.zeros(block * width, np.int64))
+                total[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.uint32)
+        for b, total in totals.items():
+            own = shared.value[b * block:(b + 1) * block].astype(np.int64)
+            best = best_classes(total.reshape(block, width)[:len(own)], own, between)
+            yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([best.astype(np.uint8).tobytes()], pa.binary())], ["block", "best"])
+
+    moved = member.copy()
+    counted = texts.mapInArrow(count, "block long, cells binary, n binary").repartition("block")
+    for b, best in counted.mapInArrow(choose, "block long, best binary").toLocalIterator():
+        moved[b * block:(b + 1) * block] = np.frombuffer(best, np.uint8)
+    shared.unpersist()
+    return moved
+
+
+def cluster(spark: SparkSession, texts: DataFrame, frequent: list[int], words: int, classes: int, sweeps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each of the ``words`` word ids, and the pairs of classes.
+
+    The ``frequent`` ids are clustered first, with all others as one more word.
+    """
+    group_of = np.zeros(words, np.uint16)
+    group_of[frequent] = np.arange(1, len(frequent) + 1)
+    member = exchange_classes(count_pairs(spark, texts, group_of, len(frequent) + 1), classes).astype(np.uint8)[group_of]
+    between = count_pairs(spark, texts, member, classes)
+    for _ in range(sweeps):
+        moved = move_words(spark, texts, member, between)
+        after = count_pairs(spark, texts, moved, classes)
+        gain = likelihood(after) - likelihood(between)
+        if gain > 0:
+            member, between = moved, after
+        if gain <= LEAST_GAIN * between.sum():
+            break
+    return member, between
+
+
 @dataclass
 class ClassModel:
-    """What tasks need to score texts; its size is bounded by ``head_words`` and ``clustered_words``."""
+    """What tasks need to score texts, besides the table of words."""
 
-    head: dict[bytes, int]     # frequent words, numbered from 1
-    log_count: np.ndarray      # log10(count + ADD) of each head word; 0 for number 0
-    clustered: dict[bytes, int]
-    member: np.ndarray         # symbol -> class
     log_step: np.ndarray       # log10 P(class | class before)
     log_mass: np.ndarray       # log10 of each class's emission denominator
+    end: int                   # the end's class
+    unknown: int               # the class of words that training texts don't have: the one with the most words
     total: int                 # tokens
     distinct: int
 
-    def score(self, known: Numbered, clustered: Numbered, text: bytes | None) -> tuple[int, int, float, float, Counter]:
-        """Tokens, head tokens, the base and class scores without the other words' counts, and these words."""
-        words = tokens(text)
-        ids = known.of(words)
-        state = self.member[symbols(clustered, [END, *words])]
-        counts = self.log_count[ids].sum()
-        base = counts - len(words) * np.log10(self.total + ADD * (self.distinct + 1))
-        score = counts + self.log_step[state[:-1], state[1:]].sum() - self.log_mass[state[1:]].sum()
-        return len(words), int((ids > 0).sum()), float(base), float(score), Counter(compress(words, ids == 0))
-
-
-def train(spark: SparkSession, docs: DataFrame, folder: str, classes: int = 24, clustered_words: int = 400, head_words: int = 100_000) -> ClassModel:
-    """A model of all texts of ``docs``; their word counts are written to ``folder``."""
-    count_words(docs).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-    head = counts.orderBy(F.desc("n"), "word").limit(head_words).collect()
-    clustered = {bytes(r["word"]): ENDINGS + i for i, r in enumerate(head[:clustered_words])}
-    pairs = count_pairs(spark, docs, clustered)
-    member = exchange_classes(pairs, classes)
-    own = np.eye(classes)[member]
-    between = own.T @ pairs @ own
+
+def train(spark: SparkSession, docs: DataFrame, folder: str, classes: int = 24, clustered_words: int = 400,
+          head_words: int = 100_000) -> tuple[ClassModel, DataFrame, DataFrame]:
+    """A model of all texts of ``docs``, the table of all words with count and class, and its ``head_words`` most frequent.
+
+    Clustering starts from the ``clustered_words`` most frequent words and goes on with all.
+    """
+    chunks = write_chunks(spark, docs, f"{folder}/training")
+    words = write_words(spark, chunks, f"{folder}/words")
+    words.orderBy(F.desc("n"), "word").limit(head_words).write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
+    texts = write_ids(spark, chunks, words, common, f"{folder}/ids")
+    distinct = words.count()
+    frequent = [r["id"] for r in common.orderBy(F.desc("n"), "word").limit(clustered_words).collect()]
+    member, between = cluster(spark, texts, frequent, distinct, classes)
+    shared = spark.sparkContext.broadcast(member)
+
+    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = shared.value[batch.column(2).to_numpy()].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["word", "n", "class"])
+
+    words.mapInArrow(classed, "word binary, n long, class int").write.parquet(f"{folder}/classes")
+    table = spark.read.parquet(f"{folder}/classes")
     share = (between.sum(axis=0) + 1) / (between.sum() + classes)
     step = (between + 5 * share) / (between.sum(axis=1, keepdims=True) + 5)
-    tokens_of, words_of, total, distinct = np.zeros(classes), np.ones(classes), 0, 0
-    for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
-        tokens_of[member[r["ending"]]] += r["n"]
-        words_of[member[r["ending"]]] += r["words"]
-        total, distinct = total + r["n"], distinct + r["words"]
-    for r in head[:clustered_words]:
-        for c, sign in ((member[ending(r["word"])], -1), (member[clustered[bytes(r["word"])]], 1)):
-            tokens_of[c] += sign * r["n"]
-            words_of[c] += sign
-    return ClassModel({bytes(r["word"]): i for i, r in enumerate(head, 1)}, np.log10(np.array([1 - ADD, *(r["n"] for r in head)]) + ADD),
-                      clustered, member, np.log10(step), np.log10(tokens_of + ADD * words_of), total, distinct)
+    tokens_of, words_of = np.zeros(classes), np.zeros(classes)
+    for c, n, count in table.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        tokens_of[c], words_of[c] = n, count
+    unknown, end = int(words_of.argmax()), table.where(F.col("word") == F.lit(END)).first()
+    words_of[unknown] += 1
+    model = ClassModel(np.log10(step), np.log10(tokens_of + ADD * np.maximum(words_of, 1)), end["class"] if end else unknown, unknown, int(tokens_of.sum()), distinct)
+    return model, table, common.select("word").join(table, "word")
 
 
 def language_scores(spark: SparkSession, training: DataFrame, docs: DataFrame, **sizes: int) -> DataFrame:
@@ -199,32 +353,29 @@ def language_scores(spark: SparkSession, training: DataFrame, docs: DataFrame, *
     training texts all words are unknown. Other columns are ignored.
     """
     folder = new_run_dir(spark, "class-model")
-    model = train(spark, training, f"{folder}/counts", **sizes)
-    shared = spark.sparkContext.broadcast(model)
+    model, words, common = train(spark, training, folder, **sizes)
+    chunks = write_chunks(spark, docs, f"{folder}/scored")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        known, clustered = Numbered(m.head), Numbered(m.clustered)
+        scale = np.log10(model.total + ADD * (model.distinct + 1))
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                n, heads, base, score, rest = zip(*(m.score(known, clustered, t) for t in part.column(2).to_pylist()), strict=True)
-                ends = pa.array(np.cumsum([0, *map(len, rest)], dtype=np.int32))
-                others = pa.StructArray.from_arrays([pa.array([w for r in rest for w in r], pa.binary()),
-                                                     pa.array([k for r in rest for k in r.values()], pa.int64())], ["word", "times"])
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(n), pa.array(heads), pa.array(base), pa.array(score),
-                                                  pa.ListArray.from_arrays(ends, others)], names)
-
-    names = ["row", "doc_id", "n_tokens", "heads", "base", "score", "others"]
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    rows.mapInArrow(of_batches, "row long, doc_id long, n_tokens long, heads long, base double, score double, "
-                    "others array<struct<word:binary,times:long>>").write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
-    counts = spark.read.parquet(f"{folder}/counts").select("word", "n")
-    uses = scored.select("row", F.inline("others")).join(counts, "word", "left")
-    rare = uses.groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + ADD)).alias("log_counts"),
-                                   F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"))
-    added = F.coalesce("log_counts", F.lit(0.0))
-    return scored.drop("others").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("heads") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") + added).alias("base_score"), (F.col("score") + added).alias("score"))
+            for ids, sizes_of, places, found in zip(*batch.columns, strict=True):
+                at = np.frombuffer(places.as_py(), np.int32)
+                count, group = np.zeros(at.max() + 1), np.full(at.max() + 1, model.unknown)
+                if found.is_valid:
+                    place = found.values.field("place").to_numpy()
+                    count[place], group[place] = found.values.field("n").to_numpy(), found.values.field("class").to_numpy()
+                n = sizes_of.values.to_numpy()
+                starts = np.cumsum(n) - n
+                state = group[at]
+                before = np.roll(state, 1)
+                before[starts] = model.end
+                emitted = np.log10(count + ADD)[at]
+                base, score = emitted - scale, emitted + model.log_step[before, state] - model.log_mass[state]
+                yield pa.RecordBatch.from_arrays([ids.values, pa.array(n.astype(np.int64)), pa.array(np.add.reduceat((count > 0)[at].astype(np.int64), starts)),
+                                                  pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))], names)
+
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    rows = with_words(chunks.select("chunk", "words", "doc_ids", "sizes", "places"), words, common, ["n", "class"])
+    scored = rows.select("doc_ids", "sizes", "places", "found").mapInArrow(of_batches, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

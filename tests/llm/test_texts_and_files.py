@@ -126,6 +126,34 @@ def test_classes_predict_held_out_text_better_than_counts(spark):
     assert new.base_score == pytest.approx(sum(np.log10((c + 0.1) / (total + 0.1 * (known + 1))) for c in (0, 0, 250)))
 
 
+def test_classes_of_rare_words_come_from_their_neighbours(spark):
+    r = random.Random(8)
+    names = ["".join(r.choices("abcdefgh", k=7)) for _ in range(600)]  # their spelling says nothing about their group
+    groups = [names[k::3] for k in range(3)]
+    docs = spark.createDataFrame([(i, " ".join(r.choice(groups[k % 3]) for k in range(60)), "") for i in range(400)], DOCS)
+    scores = class_model.language_scores(spark, docs.where("doc_id < 350"), docs, classes=5, clustered_words=60, head_words=70)
+    held_out = scores.where("doc_id >= 350").agg(F.sum("score") - F.sum("base_score")).first()[0]
+    assert held_out > 50 * 60 * 0.3
+
+
+def test_best_class_is_that_of_the_highest_likelihood():
+    r = np.random.default_rng(2)
+    ids, member = r.integers(0, 12, 400) ** 2 // 12, r.integers(0, 4, 12)
+
+    def between(classes):
+        pairs = np.zeros((4, 4))
+        np.add.at(pairs, (classes[ids[:-1]], classes[ids[1:]]), 1)
+        return pairs
+    counts = np.zeros((12, 9), np.int64)
+    np.add.at(counts, (ids[:-1], member[ids[1:]]), 1)
+    np.add.at(counts, (ids[1:], 4 + member[ids[:-1]]), 1)
+    np.add.at(counts, (ids[1:], 8), ids[1:] == ids[:-1])
+    best = class_model.best_classes(counts, member, between(member))
+    for w in set(ids.tolist()):
+        moved = [class_model.likelihood(between(np.where(np.arange(12) == w, c, member))) for c in range(4)]
+        assert moved[best[w]] == pytest.approx(max(moved))
+
+
 def test_toxicity_on_held_out_documents(spark):
     r = random.Random(6)
     common = [f"w{i}" for i in range(200)]
