@@ -6,7 +6,8 @@ Windows of template words are hashed and joined with those of the benchmark. A
 document holds an item when it has at least ``least_share`` of the item's
 windows, and either the words are the same too, or the exchanged values are
 consistent: equal values of the item became equal values in the document, and
-different ones stayed different.
+different ones stayed different. Values are compared within aligned passages, so
+a passage may repeat a window with other values, or the document have it elsewhere.
 
 A document with that share of an item's windows must have one of any
 ``1 - least_share`` of them and one more. So only each item's rarest windows
@@ -76,19 +77,43 @@ def rarest_windows(items: DataFrame, least_share: float) -> DataFrame:
     return ranked.where(F.col("rank") <= F.floor(F.col("n") * (1 - least_share)) + 1).select("window", "item_id")
 
 
-def _slot_pairs(item_words: Column, item_windows: Column, doc_words: Column, doc_windows: Column, width: int) -> Column:
-    """Distinct (item value, document value) pairs of the placeholders in windows that both have."""
-    def of_window(h: Column, i: Column) -> Column:
-        at = F.array_position(doc_windows, h).cast("int")
-        both = F.arrays_zip(F.slice(item_words, i + 1, width).alias("item"), F.slice(doc_words, F.greatest(at, F.lit(1)), width).alias("doc"))
-        return F.when(at > 0, F.filter(both, lambda p: slot_kind(p["item"]).isNotNull())).otherwise(F.slice(both, 1, 0))
-    return F.array_distinct(F.flatten(F.transform(item_windows, of_window)))
+def _matches(item_words: Column, item_windows: Column, doc_words: Column, doc_windows: Column, width: int) -> Column:
+    """Every place where the document has a window of the item.
+
+    ``shift`` is the window's place in the document less that in the item
+    (``at``); ``slots`` are the (item value, document value) pairs of its placeholders.
+    """
+    def of_window(h: Column, i: Column, shared: Column) -> Column:
+        def aligned(s: Column) -> Column:
+            both = F.arrays_zip(F.slice(item_words, i + 1, width).alias("item"), F.slice(doc_words, s["place"] + 1, width).alias("doc"))
+            return F.struct((s["place"] - i).alias("shift"), i.alias("at"), F.filter(both, lambda p: slot_kind(p["item"]).isNotNull()).alias("slots"))
+        return F.transform(F.filter(shared, lambda s: s["window"] == h), aligned)
+    placed = F.transform(doc_windows, lambda h, j: F.struct(h.alias("window"), j.alias("place")))
+    return let(F.filter(placed, lambda s: F.array_contains(item_windows, s["window"])),
+               lambda shared: F.flatten(F.transform(item_windows, lambda h, i: of_window(h, i, shared))))
 
 
 def _one_to_one(pairs: Column) -> Column:
     return let(pairs, lambda p: (F.size(p) == F.size(F.array_distinct(p["item"]))) & (F.size(p) == F.size(F.array_distinct(p["doc"]))))
 
 
+def _consistent_windows(matches: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``covered``: how many of the item's windows lie in passages with consistent values.
+
+    Matches with one shift are a passage. Words put in or left out divide a copy
+    into several; they count together, from the longest on, while their values agree.
+    """
+    passages = matches.groupBy(*keys, "shift").agg(F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_list("slots"))).alias("slots"))
+    alone = passages.where(_one_to_one(F.col("slots"))).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(F.size("at").alias("n"), "shift", "at", "slots")), asc=False).alias("passages"))
+
+    def added(done: Column, p: Column) -> Column:
+        both = F.struct(F.array_union(done["at"], p["at"]).alias("at"), F.array_union(done["slots"], p["slots"]).alias("slots"))
+        return let(both, lambda b: F.when((F.size(b["at"]) > F.size(done["at"])) & _one_to_one(b["slots"]), b).otherwise(done))
+    first = F.struct(F.col("passages")[0]["at"].alias("at"), F.col("passages")[0]["slots"].alias("slots"))
+    return alone.select(*keys, F.size(F.aggregate("passages", first, added)["at"]).alias("covered"))
+
+
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, width: int = 5, least_share: float = 0.8) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
@@ -114,13 +139,21 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
 
     def compared(words: Column) -> Column:
         both = F.struct(windows(template(words), width).alias("templates"), windows(F.transform(words, F.lower), width).alias("plain"))
-        return let(both, lambda doc: F.struct(
-            share("item_windows", doc["templates"]).alias("share"), share("item_plain", doc["plain"]).alias("plain_share"),
-            _one_to_one(_slot_pairs(F.col("item_words"), F.col("item_windows"), words, doc["templates"], width)).alias("one_to_one")))
-
-    judged = pairs.select("doc_id", "text_hash", "item_id", F.inline(F.array(let(marked_words(F.col("text")), compared))))
-    kind = F.when(F.col("plain_share") >= least_share, "verbatim").when((F.col("share") >= least_share) & F.col("one_to_one"), "reparameterised")
-    return judged.select("doc_id", "text_hash", "item_id", "share", "plain_share", kind.alias("kind")).where("kind is not null").distinct()
+        shares = let(both, lambda doc: F.struct(doc["templates"].alias("templates"), share("item_windows", doc["templates"]).alias("share"),
+                                                share("item_plain", doc["plain"]).alias("plain_share")))
+        return let(shares, lambda s: F.struct(s["share"], s["plain_share"], F.when(
+            (s["plain_share"] < least_share) & (s["share"] >= least_share),
+            _matches(F.col("item_words"), F.col("item_windows"), words, s["templates"], width)).alias("matches")))
+
+    names = ["doc_id", "text_hash", "item_id", "share", "plain_share"]
+    judged = pairs.select("doc_id", "text_hash", "item_id", F.xxhash64("item_words").alias("item_hash"), F.size("item_windows").alias("n"),
+                          F.inline(F.array(let(marked_words(F.col("text")), compared))))
+    judged.where((F.col("plain_share") >= least_share) | (F.col("share") >= least_share)).write.parquet(f"{folder}/judged")
+    judged = spark.read.parquet(f"{folder}/judged")
+    keys = [*names, "item_hash", "n"]
+    exchanged = _consistent_windows(judged.select(*keys, F.inline("matches")), keys).where(F.col("covered") >= F.col("n") * least_share - 1e-9)
+    return judged.where(F.col("plain_share") >= least_share).select(*names, F.lit("verbatim").alias("kind")).unionByName(
+        exchanged.select(*names, F.lit("reparameterised").alias("kind"))).distinct()
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -72,6 +72,19 @@ def test_benchmark_items_are_found_with_exchanged_values(spark):
     assert decontamination.benchmark_leaks(spark, swapped, benchmark).count() == 0
 
 
+def test_exchanged_values_are_compared_within_a_passage(spark):
+    item = "Anna buys 3 apples for 5 dollars at the old market and later Anna buys 4 apples for 6 dollars at the old harbour"
+    item += " while a band of young players sings about rain and sun until every lamp along the quay goes out"
+    changed = item
+    for old, new in (("3", "13"), ("5", "15"), ("4", "14"), ("6", "16")):
+        changed = changed.replace(f" {old} ", f" {new} ")
+    far = f"who buys 77 apples for 88 dollars at the old market {words(1, 40)} {changed}"
+    divided = changed.replace("and later", "and much later")
+    docs = spark.createDataFrame([(1, changed, ""), (2, far, ""), (3, divided, ""), (4, changed.replace("14", "13"), "")], DOCS)
+    leaks = decontamination.benchmark_leaks(spark, docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.kind) for r in leaks.collect()) == [(i, "reparameterised") for i in (1, 2, 3)]
+
+
 def test_top_k_is_exact(spark):
     r = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(r.integers(-2, 3, (150, 6)) / 4)]
