@@ -12,6 +12,8 @@ a passage may repeat a window with other values, or the document have it elsewhe
 A document with that share of an item's windows must have one of any
 ``1 - least_share`` of them and one more. So only each item's rarest windows
 are looked up in the corpus, and wording that many items share finds no pairs.
+Windows of plain words are looked up too: in a copy in capitals or small letters
+only, names can't be told from other words.
 """
 
 from __future__ import annotations
@@ -54,6 +56,11 @@ def template(words: Column) -> Column:
     return F.transform(words, lambda w: F.coalesce(slot_kind(w), F.lower(w)))
 
 
+def plain(words: Column) -> Column:
+    """The words without marks and case; sharp s as its capitals are written."""
+    return F.transform(words, lambda w: F.replace(F.translate(F.lower(w), NAME + UNIT, ""), F.lit("ß"), F.lit("ss")))
+
+
 def windows(words: Column, width: int) -> Column:
     """A hash of every ``width`` consecutive words; none for shorter texts."""
     return let(words, lambda ws: F.when(F.size(ws) >= width, F.transform(
@@ -64,12 +71,12 @@ def benchmark_items(benchmark: DataFrame, width: int) -> DataFrame:
     """Every distinct item with its words and the windows of its template and of its plain words."""
     words = benchmark.where("item_id is not null").select("item_id", marked_words(F.col("text")).alias("item_words")).distinct()
     return words.select("item_id", "item_words", windows(template(F.col("item_words")), width).alias("item_windows"),
-                        windows(F.transform("item_words", F.lower), width).alias("item_plain")).where(F.size("item_windows") > 0)
+                        windows(plain(F.col("item_words")), width).alias("item_plain")).where(F.size("item_windows") > 0)
 
 
-def rarest_windows(items: DataFrame, least_share: float) -> DataFrame:
-    """(``window``, ``item_id``) such that a document that holds an item has one of the item's rows."""
-    each = items.select("item_id", F.explode(F.array_distinct("item_windows")).alias("window")).distinct()
+def rarest_windows(items: DataFrame, column: str, least_share: float) -> DataFrame:
+    """(``window``, ``item_id``) such that a document with ``least_share`` of an item's windows in ``column`` has one of the item's rows."""
+    each = items.select("item_id", F.explode(F.array_distinct(column)).alias("window")).distinct()
     common = each.groupBy("window").agg(F.count(F.lit(1)).alias("items"))
     own = Window.partitionBy("item_id")
     ranked = each.join(common, "window").select(
@@ -128,8 +135,10 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     benchmark_items(benchmark, width).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    seen = keyed.select("doc_id", "text_hash", F.explode(windows(template(marked_words(F.col("text"))), width)).alias("window"))
-    looked_up = broadcast_if_small(rarest_windows(items, least_share), 1_000_000)
+    both = let(marked_words(F.col("text")), lambda words: F.concat(windows(template(words), width), windows(plain(words), width)))
+    seen = keyed.select("doc_id", "text_hash", F.explode(both).alias("window"))
+    rarest = rarest_windows(items, "item_windows", least_share).union(rarest_windows(items, "item_plain", least_share)).distinct()
+    looked_up = broadcast_if_small(rarest, 1_000_000)
     seen.join(looked_up, "window").select("doc_id", "text_hash", "item_id").distinct().write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "item_id")
     pairs = keyed.join(candidates, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).join(items, "item_id")
@@ -138,7 +147,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
         return F.size(F.array_intersect(F.col(own), other)) / F.size(F.array_distinct(own))
 
     def compared(words: Column) -> Column:
-        both = F.struct(windows(template(words), width).alias("templates"), windows(F.transform(words, F.lower), width).alias("plain"))
+        both = F.struct(windows(template(words), width).alias("templates"), windows(plain(words), width).alias("plain"))
         shares = let(both, lambda doc: F.struct(doc["templates"].alias("templates"), share("item_windows", doc["templates"]).alias("share"),
                                                 share("item_plain", doc["plain"]).alias("plain_share")))
         return let(shares, lambda s: F.struct(s["share"], s["plain_share"], F.when(

@@ -85,6 +85,13 @@ def test_exchanged_values_are_compared_within_a_passage(spark):
     assert sorted((r.doc_id, r.kind) for r in leaks.collect()) == [(i, "reparameterised") for i in (1, 2, 3)]
 
 
+def test_copies_in_one_case_are_verbatim(spark):
+    item = "der Hund lief durch die Straße zum Haus und seine Katze sah den Vogel auf dem Baum am Fluss bei der Brücke"
+    docs = spark.createDataFrame([(1, item.lower(), "de"), (2, item.replace("ß", "ss").upper(), "de"), (3, item, "de")], DOCS)
+    leaks = decontamination.benchmark_leaks(spark, docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.kind) for r in leaks.collect()) == [(i, "verbatim") for i in (1, 2, 3)]
+
+
 def test_top_k_is_exact(spark):
     r = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(r.integers(-2, 3, (150, 6)) / 4)]
