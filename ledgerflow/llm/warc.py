@@ -7,11 +7,13 @@ An empty gzip member, which readers skip, stands between records.
 The reader checks each record: the member's checksum or the closing blank
 lines, the stated length, and the payload's digest. After a failure it searches
 for the next gzip member or version line that starts a valid record, goes on
-from there, and reports the bytes between as a gap.
+from there, and reports the bytes between as a gap. Within a member's content it
+searches in the same way, so a bad record doesn't cost its neighbours.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.sizing import broadcast_if_small
 
 START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d\r\n")
+VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 READ = "file string, offset long, length long, problem string, headers map<string,string>, block binary"
 CHUNK = 1 << 16
@@ -77,19 +80,35 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:
         "maxRecordsPerFile", max(1, int(archive_bytes / mean))).text(folder)
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at``, and its end."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``at`` as far as it can be read, its end, and what is wrong with it."""
     inflate, parts, here = zlib.decompressobj(31), [], at
     while not inflate.eof:
         if here >= len(data):
-            raise ValueError("gzip member is cut off")
-        parts.append(inflate.decompress(data[here:here + CHUNK]))
+            return b"".join(parts), len(data), "gzip member is cut off"
+        before = inflate.copy()
+        try:
+            parts.append(inflate.decompress(data[here:here + CHUNK]))
+        except zlib.error as e:
+            for i in range(here, here + CHUNK):  # what comes before the damage
+                try:
+                    parts.append(before.decompress(data[i:i + 1]))
+                except zlib.error:
+                    return b"".join(parts), i, str(e)
         here += CHUNK
-    return b"".join(parts), min(here, len(data)) - len(inflate.unused_data)
+    return b"".join(parts), min(here, len(data)) - len(inflate.unused_data), None
+
 
+def _has_digest(stated: str, content: bytes) -> bool | None:
+    """Whether ``content`` has the stated SHA-1 digest (hexadecimal or base 32); null when none is stated."""
+    digest = hashlib.sha1(content)
+    if re.fullmatch("sha1:[0-9a-fA-F]{40}", stated):
+        return digest.hexdigest() == stated[5:].lower()
+    return base64.b32encode(digest.digest()).decode() == stated[5:].upper() if re.fullmatch("sha1:[A-Za-z2-7]{32}", stated) else None
 
-def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
-    """Headers (lower-case names) and block of the plain record at ``at``, and its end."""
+
+def _parse(data: bytes, at: int, proven: bool = False) -> tuple[dict[str, str], bytes, int]:
+    """Headers (lower-case names) and block of the plain record at ``at``, and its end; with ``proven``, only if it has a digest that is right."""
     head = data.find(b"\r\n\r\n", at)
     if not data.startswith(b"WARC/", at) or head < 0:
         raise ValueError("no record header")
@@ -102,9 +121,13 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("record doesn't end at its stated length")
     block = data[head + 4:end]
-    digest = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") == "response" and re.fullmatch("sha1:[0-9a-f]{40}", digest) and hashlib.sha1(payload(block)).hexdigest() != digest[5:]:
+    checks = [_has_digest(headers.get("warc-block-digest", ""), block)]
+    if headers.get("warc-type") == "response":
+        checks.append(_has_digest(headers.get("warc-payload-digest", ""), payload(block)))
+    if False in checks:
         raise ValueError("payload doesn't have its digest")
+    if proven and True not in checks:
+        raise ValueError("record in a damaged member has no digest")
     return headers, block, end + 4
 
 
@@ -113,38 +136,65 @@ def payload(block: bytes) -> bytes:
     return block.partition(b"\r\n\r\n")[2]
 
 
-def _records_at(data: bytes, at: int) -> tuple[list[tuple[int, dict[str, str], bytes]], int]:
-    """The records that start at ``at`` (none in an empty member) with their lengths, and where reading goes on."""
-    if data.startswith(b"\x1f\x8b", at):
-        content, end = _member(data, at)
-        found, here = [], 0
-        while here < len(content):
-            headers, block, here = _parse(content, here)
-            found.append((end - at, headers, block))
-        return found, end
-    headers, block, end = _parse(data, at)
-    return [(end - at, headers, block)], end
+def _records_in(content: bytes, proven: bool) -> tuple[list[tuple[dict[str, str], bytes]], list[str]]:
+    """The valid records of a member's content, and what is wrong with the parts between."""
+    found, problems, here, bad, problem = [], [], 0, None, ""
+    while here < len(content):
+        try:
+            headers, block, end = _parse(content, here, proven)
+        except ValueError as e:
+            bad, problem = (here, str(e)) if bad is None else (bad, problem)
+            following = VERSION.search(content, here + 1)
+            here = following.start() if following else len(content)
+            continue
+        if bad is not None:
+            problems.append(f"{problem} (bytes {bad} to {here} of the member's content)")
+            bad = None
+        found.append((headers, block))
+        here = end
+    if bad is not None:
+        problems.append(f"{problem} (bytes {bad} to {here} of the member's content)")
+    return found, problems
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str] | None, bytes | None]]:
-    """(offset, length, None, headers, block) of every valid record, and (offset, length, problem, None, None) of every gap."""
-    at, gap, problem = 0, None, None
+    """(offset, length, None, headers, block) of every valid record, and (offset, length, problem, None, None) of every gap.
+
+    Records of one gzip member, and gaps between them, have the member's place.
+    Of a damaged or cut-off member, whose checksum proves nothing, records count
+    that have a right digest. The gap after them begins with the member.
+    """
+    at, gap, problem, saved = 0, None, None, []
     while at < len(data):
+        flaw, problems = None, []
         try:
-            found, end = _records_at(data, at)
-        except (ValueError, zlib.error) as e:
-            gap, problem = (at, str(e)) if gap is None else (gap, problem)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None and not found:  # an empty member proves nothing
+            if data.startswith(b"\x1f\x8b", at):
+                content, end, flaw = _member(data, at)
+                found, problems = _records_in(content, proven=flaw is not None)
+                if problems and not found:
+                    raise ValueError(flaw or problems[0])
+            else:
+                headers, block, end = _parse(data, at)
+                found = [(headers, block)]
+        except ValueError as e:
+            flaw, found = str(e), []
+        if not flaw and gap is not None and not found:  # an empty member proves nothing
             at = end
             continue
-        if gap is not None:
+        found = [r for r in found if r not in saved]  # a damaged member may hold records uncompressed
+        if gap is not None and found:
             yield gap, at - gap, problem, None, None
-            gap = None
-        for length, headers, block in found:
-            yield at, length, None, headers, block
+            gap, saved = None, []
+        for headers, block in found:
+            yield at, end - at, None, headers, block
+        if flaw:
+            gap, problem = (at, flaw) if gap is None else (gap, problem)
+            saved = saved + found
+            following = START.search(data, at + 1)
+            at = following.start() if following else len(data)
+            continue
+        for p in problems:
+            yield at, end - at, p, None, None
         at = end
     if gap is not None:
         yield gap, len(data) - gap, problem, None, None

@@ -43,6 +43,24 @@ def test_salvage_goes_on_after_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_one_bad_record_does_not_cost_the_others_of_its_member():
+    def plain(n, length=None):
+        body = random.Random(n).randbytes(3000)
+        digest = hashlib.sha1(body).hexdigest()
+        return f"WARC/1.1\r\nWARC-Record-ID: {n}\r\nWARC-Block-Digest: sha1:{digest}\r\nContent-Length: {length or len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+
+    def read(data):
+        found = list(warc.salvage(data))
+        return [h["warc-record-id"] for *_, h, _ in found if h], sum(p is not None for _, _, p, *_ in found)
+    assert read(gzip.compress(plain(1) + plain(2, length=7) + plain(3))) == (["1", "3"], 1)  # made-up wrong length
+    whole, after = gzip.compress(b"".join(map(plain, range(1, 6)))), gzip.compress(plain(9))
+    assert read(whole[:len(whole) // 2]) == (["1", "2"], 1)
+    broken = bytearray(whole)
+    broken[-8] ^= 255  # made-up wrong checksum
+    assert read(bytes(broken) + after) == (["1", "2", "3", "4", "5", "9"], 1)
+    assert read(whole[:len(whole) // 2] + after)[0] == ["1", "2", "9"]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(3, "Hello, world's\tbest\n\nÉté <|endoftext|> é", "a"), (1, None, None), (2, "", "b"), (9, "word " * 3000, "b"), (3, "again", "a")]
