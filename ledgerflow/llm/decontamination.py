@@ -81,7 +81,7 @@ def rarest_windows(items: DataFrame, column: str, least_share: float) -> DataFra
     own = Window.partitionBy("item_id")
     ranked = each.join(common, "window").select(
         "window", "item_id", F.row_number().over(own.orderBy("items", "window")).alias("rank"), F.count(F.lit(1)).over(own).alias("n"))
-    return ranked.where(F.col("rank") <= F.floor(F.col("n") * (1 - least_share)) + 1).select("window", "item_id")
+    return ranked.where(F.col("rank") <= F.floor(F.col("n") * (1 - least_share) + 1e-9) + 1).select("window", "item_id")
 
 
 def _matches(item_words: Column, item_windows: Column, doc_words: Column, doc_windows: Column, width: int) -> Column:

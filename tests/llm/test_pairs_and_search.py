@@ -92,6 +92,13 @@ def test_copies_in_one_case_are_verbatim(spark):
     assert sorted((r.doc_id, r.kind) for r in leaks.collect()) == [(i, "verbatim") for i in (1, 2, 3)]
 
 
+def test_copies_with_just_the_least_share_are_found(spark):
+    items = [(i, words(100 + i, 9)) for i in range(30)]  # five windows each, of which a copy without the last word has four
+    docs = spark.createDataFrame([(i, " ".join(text.split()[:-1]), "") for i, text in items], DOCS)
+    leaks = decontamination.benchmark_leaks(spark, docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(i, i) for i in range(30)]
+
+
 def test_top_k_is_exact(spark):
     r = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(r.integers(-2, 3, (150, 6)) / 4)]
