@@ -52,15 +52,15 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
+            marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(marks.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(of_batches, "doc_id long, fingerprint long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
+    return rows.mapInArrow(of_batches, "doc_id long, text_hash long, fingerprint long")
 
 
 def covering_masks(radius: int, seed: int, bits: int = 64) -> list[int]:
@@ -125,6 +125,21 @@ def near_links(nodes: DataFrame, radius: int = 3, bucket_limit: int = 16_384) ->
         _links(divided, ["table", "bucket", "table_2", "bucket_2"], radius))
 
 
+def _grouped(spark: SparkSession, docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
+    """The ``fingerprints`` of ``docs`` with ``group``, the smallest fingerprint reachable over links, and ``component_id``, the group's smallest id."""
+    folder = new_run_dir(spark, "simhash")
+    fingerprints(docs, shingle_words).write.parquet(f"{folder}/fingerprints")
+    marks = spark.read.parquet(f"{folder}/fingerprints")
+    marks.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("least")).withColumn(
+        "node", F.col("fingerprint")).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    near_links(nodes, radius, bucket_limit).write.parquet(f"{folder}/links")
+    smallest = connected_components(spark, spark.read.parquet(f"{folder}/links"))
+    named = nodes.join(smallest, "node", "left").select("fingerprint", "least", F.coalesce("component", "node").alias("group"))
+    ids = named.groupBy("group").agg(F.min("least").alias("component_id"))
+    return marks.join(named.join(ids, "group").drop("least"), "fingerprint", "left")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, radius: int = 3,
                           bucket_limit: int = 16_384) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
@@ -135,33 +150,26 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     without a ``doc_id`` takes the component of its fingerprint, or null when
     no row with an id has that fingerprint. Other columns are ignored.
     """
-    folder = new_run_dir(spark, "simhash")
-    fingerprints(docs, shingle_words).write.parquet(f"{folder}/fingerprints")
-    marks = spark.read.parquet(f"{folder}/fingerprints")
-    marks.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")).write.parquet(f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
-    near_links(nodes, radius, bucket_limit).write.parquet(f"{folder}/links")
-    smallest = connected_components(spark, spark.read.parquet(f"{folder}/links"))
-    named = nodes.join(smallest, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marks.join(named, "fingerprint", "left").select(
+    return _grouped(spark, docs, shingle_words, radius, bucket_limit).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that repeat a kept ``doc_id`` are reduced to one; rows without a
-    ``doc_id`` stay when no document with an id belongs to their group.
+    Of texts with one ``doc_id`` in a group, that with the smallest hash stays.
+    Repeated rows are reduced to one; rows without a ``doc_id`` stay when no
+    document with an id belongs to their group.
     """
-    groups = near_duplicate_groups(spark, docs, shingle_words, radius)
-    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("times"))
+    groups = _grouped(spark, docs, shingle_words, radius, 16_384)
+    rows = groups.where("doc_id is not null").groupBy("group", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("times"))
     folder = new_run_dir(spark, "simhash-kept")
-    ids.where("doc_id = component_id").select("doc_id", "times").write.parquet(f"{folder}/ids")
+    rows.groupBy("group").agg(F.min(F.struct("doc_id", "text_hash", "times")).alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"), "kept.times").write.parquet(f"{folder}/ids")
     kept = spark.read.parquet(f"{folder}/ids")
-    chosen = docs.join(kept.where("times = 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_hash"))
+    chosen = docs.join(kept.where("times = 1"), same, "left_semi")
     if not kept.where("times > 1").isEmpty():
-        repeated = docs.join(kept.where("times > 1").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
-        chosen = chosen.unionByName(repeated.dropDuplicates(["doc_id"]))
+        chosen = chosen.unionByName(docs.join(kept.where("times > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"]))
     nameless = groups.where("doc_id is null and component_id is null")
     return chosen if nameless.isEmpty() else chosen.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))

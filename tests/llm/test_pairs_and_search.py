@@ -52,6 +52,12 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_per_group(spark, spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_every_group_keeps_a_text_when_ids_repeat(spark):
+    x, y = words(1, 80), words(2, 80)
+    kept = simhash.keep_one_per_group(spark, spark.createDataFrame([(5, x, ""), (7, x, ""), (3, y, ""), (5, y, "")], DOCS))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, y), (5, x)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = dict(map(tuple, graph.connected_components(spark, spark.createDataFrame(links, "a long, b long")).collect()))
