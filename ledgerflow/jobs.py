@@ -25,8 +25,8 @@ from ledgerflow.streaming import postings as streams
 REPORT_DATE = dt.date(2018, 2, 1)
 
 
-def _turnover(f: Feeds, end: dt.date = marts.SPAN_END) -> DataFrame:
-    return marts.account_turnover(f.postings().where(F.col("oper_date") <= F.lit(end)), f.accounts(), f)
+def _turnover(f: Feeds, end: dt.date | None = None) -> DataFrame:
+    return marts.account_turnover(f.postings(), f.accounts(), f, end=end)
 
 
 def _turnover_as_coded(f: Feeds) -> DataFrame:
