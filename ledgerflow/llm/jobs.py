@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import class_model, clustering, decontamination, hosts, mixing, personal_data, simhash, tokens, topk, toxicity, warc
+from ledgerflow.llm import class_model, clustering, decontamination, hosts, jaccard, mixing, personal_data, simhash, tokens, topk, toxicity, warc
 from ledgerflow.runtime import new_run_dir
 
 END_ID = 2
@@ -65,6 +65,11 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def group_similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard.similar_groups(spark, table(spark, folder, "documents"))
+
+
 def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster of every vector after ten rounds of exact k-means with eight centroids."""
     return clustering.k_means(spark, table(spark, folder, "embeddings"))
