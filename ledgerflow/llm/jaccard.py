@@ -10,16 +10,18 @@ passages that many documents share out of the join. Sketches have one length
 for each band of set sizes; a set near the upper end joins the next band too.
 
 Sets that agree on a word form a bucket. Each set is compared with the bucket's
-first and last one, exactly; what is linked by then needs no more comparing.
-Buckets that still hold sets of different groups are compared in full, in
-blocks of bounded size. Only links that join two groups leave a task.
+first and last one; what is linked by then needs no more comparing. Buckets
+that still hold sets of different groups are compared in full, in blocks of
+bounded size. Every comparison first uses a short sketch with one parity bit a
+shingle, whose Hamming distance is a lower bound too; only sets that pass are
+fetched and compared exactly. Only links that join two groups leave a task.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -34,7 +36,7 @@ from ledgerflow.runtime import new_run_dir
 HASH_SEED = 42
 LEAST_WORDS = 32
 #: Counters for how common sketch words are; their number is fixed, so they always fit a task.
-CELLS = 1 << 20
+CELLS = 1 << 16
 SETS_AT_ONCE = 4096
 LINKS = "a long, b long"
 
@@ -49,22 +51,79 @@ def shingle_hashes(text: bytes | None, shingle_words: int) -> np.ndarray:
     return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(words) - width + 1))
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (null without words) and ``hashes`` of every row of ``docs``."""
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """The set's size, then a bitmap of at least two bits a shingle, each the parity of the hashes that fall on it."""
+    bits = 1 << max(6, (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2
+    return np.concatenate([np.array([len(hashes)], np.uint64), np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)])
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether the bitmaps differ in no more bits than similar sets of these sizes may differ in shingles."""
+    short, long = sorted((a[1:], b[1:]), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum()) * (100 + percent) <= int(a[0] + b[0]) * (100 - percent)
+
+
+def are_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of hashes have at least this Jaccard similarity."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    return similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent)
+
+
+def similar(shared: np.ndarray | int, a: np.ndarray | int, b: int, percent: int) -> np.ndarray | bool:
+    return 100 * shared >= percent * (a + b - shared)
+
+
+def _signed(mark: int) -> int:
+    return mark if mark < 1 << 63 else mark - (1 << 64)
+
+
+def outlines(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles``, ``node`` (the set's hash, null without words) and ``bits`` of every row of ``docs``."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                sets = [shingle_hashes(text.as_py(), shingle_words) for text in part.column(1)]
-                marks = [xxhash.xxh3_64_intdigest(s.tobytes()) if len(s) else None for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([m if m is None or m < 1 << 63 else m - (1 << 64) for m in marks], pa.int64()),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "n_shingles", "set_id", "hashes"])
+            sets = [shingle_hashes(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_signed(xxhash.xxh3_64_intdigest(s.tobytes())) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([parity_bits(s).tobytes() if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "node", "bits"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), F.col("text").cast("binary")).mapInArrow(
+        _in_slices(of_batches), "doc_id long, text_key long, n_shingles long, node long, bits binary")
+
+
+def _in_slices(work: Callable, rows: int = 256) -> Callable:
+    """``work`` on slices of the batches, so that a task holds the sets of few texts at once."""
+    return lambda batches: work(batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
+def _sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``node`` and hashes of each set of a task whose batches hold texts, copies once."""
+    seen: set[int] = set()
+    for batch in batches:
+        for text in batch.column(0):
+            hashes = shingle_hashes(text.as_py(), shingle_words)
+            node = _signed(xxhash.xxh3_64_intdigest(hashes.tobytes()))
+            if len(hashes) and node not in seen:
+                seen.add(node)
+                yield node, hashes
+
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        of_batches, "doc_id long, n_shingles long, set_id long, hashes binary")
+def sets_of(docs: DataFrame, outline: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``payload`` (all hashes) of the given ``nodes``, from one text of each."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, hashes in _sets(batches, shingle_words):
+            yield pa.RecordBatch.from_arrays([pa.array([node]), pa.array([hashes.tobytes()], pa.binary())], ["node", "payload"])
+
+    keys = outline.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
+    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(keys.select("text_key"), "text_key", "left_semi")
+    return texts.select(F.col("text").cast("binary")).mapInArrow(of_batches, "node long, payload binary").groupBy("node").agg(
+        F.first("payload").alias("payload"))
 
 
 def sketches(hashes: np.ndarray) -> Iterator[np.ndarray]:
@@ -87,26 +146,16 @@ def _cell(words: np.ndarray) -> np.ndarray:
     return (words % np.uint64(CELLS)).astype(np.int64)
 
 
-def _distinct_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """``set_id`` and hashes of each set of a task, copies once."""
-    seen: set[int] = set()
-    for batch in batches:
-        for mark, hashes in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            if mark not in seen:
-                seen.add(mark)
-                yield mark, np.frombuffer(hashes.as_buffer(), np.uint64)
-
-
-def word_counts(spark: SparkSession, sets: DataFrame) -> np.ndarray:
+def word_counts(texts: DataFrame, shingle_words: int) -> np.ndarray:
     """How often sketch words fall into each of the ``CELLS`` counters, over all sets."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting, held = np.zeros(CELLS, np.int64), [], 0
-        for _, hashes in _distinct_sets(batches):
+        for _, hashes in _sets(batches, shingle_words):
             for words in sketches(hashes):
                 waiting.append(_cell(words))
                 held += len(words)
-            if held > CELLS:
+            if held > 1 << 20:
                 counts += np.bincount(np.concatenate(waiting), minlength=CELLS)
                 waiting, held = [], 0
         if waiting:
@@ -114,15 +163,16 @@ def word_counts(spark: SparkSession, sets: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
-    total = sets.mapInArrow(of_batches, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    total = texts.mapInArrow(of_batches, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CELLS, np.int64)
     counts[total["cell"].to_numpy()] = total["n"].to_numpy()
     return counts
 
 
-def bucket_rows(spark: SparkSession, sets: DataFrame) -> DataFrame:
+def bucket_rows(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``bucket`` and ``node`` of every set and every sketch word that it chooses and shares with another set."""
-    common = spark.sparkContext.broadcast(word_counts(spark, sets))
+    texts = docs.select(F.col("text").cast("binary"))
+    common = word_counts(texts, shingle_words)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, chosen, held = [], [], 0
@@ -131,9 +181,9 @@ def bucket_rows(spark: SparkSession, sets: DataFrame) -> DataFrame:
             nodes = np.repeat(np.array(marks, np.int64), [len(c) for c in chosen])
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(nodes)], ["bucket", "node"])
 
-        for mark, hashes in _distinct_sets(batches):
+        for mark, hashes in _sets(batches, shingle_words):
             for words in sketches(hashes):
-                rare = np.lexsort((words, common.value[_cell(words)]))[:len(hashes) // 4 + 1]
+                rare = np.lexsort((words, common[_cell(words)]))[:len(hashes) // 4 + 1]
                 marks.append(mark)
                 chosen.append(words[rare])
                 held += len(rare)
@@ -144,50 +194,60 @@ def bucket_rows(spark: SparkSession, sets: DataFrame) -> DataFrame:
             yield out()
 
     same = Window.partitionBy("bucket").orderBy("node")
-    rows = sets.mapInArrow(of_batches, "bucket long, node long").withColumns(
+    rows = texts.mapInArrow(of_batches, "bucket long, node long").withColumns(
         {"first": F.first("node").over(same), "next": F.lead("node").over(same)})
     last_copy = F.col("next").isNull() | (F.col("next") != F.col("node"))
     return rows.where(last_copy & ((F.col("first") != F.col("node")) | F.col("next").isNotNull())).select("bucket", "node")
 
 
-def similar(shared: np.ndarray | int, a: np.ndarray | int, b: int, percent: int) -> np.ndarray | bool:
-    return 100 * shared >= percent * (a + b - shared)
-
-
-def star_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``node``, ``centre``) whose sets are similar.
+def star_links(pairs: DataFrame, payloads: DataFrame, passes: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """The ``pairs`` (``node``, ``centre``) whose payloads pass the comparison.
 
-    A centre's set is held while its partners stream by. A centre with many
+    A centre's payload is held while its partners stream by. A centre with many
     partners is sent to several tasks.
     """
     centres = pairs.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / SETS_AT_ONCE).cast("int").alias("shares"))
     share = F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share")
     partners = pairs.join(centres, "centre").select("centre", share, "node")
     own = centres.select("centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("centre").alias("node"))
-    rows = partners.unionByName(own).join(sets, "node").repartition("centre", "share").sortWithinPartitions(
-        "centre", "share", F.col("node") != F.col("centre")).select("centre", "node", "hashes")
+    rows = partners.unionByName(own).join(payloads, "node").repartition("centre", "share").sortWithinPartitions(
+        "centre", "share", F.col("node") != F.col("centre")).select("centre", "node", "payload")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.uint64)
         for batch in batches:
             found = []
-            for centre, node, hashes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                members = np.frombuffer(hashes.as_buffer(), np.uint64)
+            for centre, node, payload in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                values = np.frombuffer(payload.as_buffer(), np.uint64)
                 if node == centre:
-                    held = members.copy()
-                elif 100 * min(len(held), len(members)) >= percent * max(len(held), len(members)):
-                    if similar(len(np.intersect1d(held, members, assume_unique=True)), len(held), len(members), percent):
-                        found.append((node, centre))
+                    held = values.copy()
+                elif passes(held, values):
+                    found.append((node, centre))
             a, b = zip(*found, strict=True) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["node", "centre"])
+
+    return rows.mapInArrow(of_batches, "node long, centre long")
 
-    return rows.mapInArrow(of_batches, LINKS)
+
+def near_in_block(block: pa.Table, percent: int) -> pa.Table:
+    """The rows of sets that, by their bits, may be similar to one of another group in the block."""
+    group = block["component"].to_numpy()
+    bits = [np.frombuffer(p.as_buffer(), np.uint64) for p in block["payload"]]
+    sizes, least = np.array([b[0] for b in bits], np.int64), min(map(len, bits)) - 1
+    short = np.stack([np.bitwise_xor.reduce(b[1:].reshape(-1, least), axis=0) for b in bits])
+    near = np.zeros(len(bits), bool)
+    for i in range(len(bits)):
+        apart = np.bitwise_count(short[i:] ^ short[i]).sum(axis=1, dtype=np.int64)
+        passes = (apart * (100 + percent) <= (sizes[i:] + sizes[i]) * (100 - percent)) & (group[i:] != group[i])
+        near[i:] |= passes
+        near[i] |= passes.any()
+    return block.drop_columns(["payload"]).filter(pa.array(near))
 
 
 def links_in_block(block: pa.Table, percent: int) -> pa.Table:
     """Links between sets of different groups; none between sets that earlier links already join."""
     nodes, group = block["node"].to_pylist(), block["component"].to_numpy().copy()
-    sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in block["hashes"]]
+    sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in block["payload"]]
     sizes = np.array([len(s) for s in sets])
     ends = np.cumsum(sizes)
     distinct, at = np.unique(np.concatenate(sets), return_inverse=True)
@@ -212,17 +272,16 @@ def open_buckets(buckets: DataFrame, groups: DataFrame, least: int) -> DataFrame
     return rows.join(mixed.where((F.col("low") != F.col("high")) & (F.col("size") >= least)).select("bucket", "size"), "bucket")
 
 
-def block_links(rows: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """All links within open buckets; of buckets with the same sets one is compared."""
+def blocks_of(rows: DataFrame, block_sets: int) -> DataFrame:
+    """Open buckets as pairs of blocks, such that any two sets meet in one; of buckets with the same sets only one stays."""
     def digest(seed: int) -> Column:
         return F.sum(F.xxhash64(F.lit(seed), "node").cast("decimal(38,0)"))
     marks = rows.groupBy("bucket", "size").agg(digest(1).alias("d1"), digest(2).alias("d2"))
     rows = rows.join(marks.groupBy("size", "d1", "d2").agg(F.min("bucket").alias("bucket")).select("bucket"), "bucket", "left_semi")
     blocks = F.ceil(F.col("size") / block_sets).cast("int")
     own, other = F.pmod(F.xxhash64("node"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
-    rows = rows.select("bucket", "node", "component", own.alias("own"), other.alias("other"))
-    return rows.select("bucket", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(
-        sets, "node").groupBy("bucket", "low", "high").applyInArrow(lambda block: links_in_block(block, percent), LINKS)
+    return rows.select("bucket", "node", "component", own.alias("own"), other.alias("other")).select(
+        "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component")
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_sets: int = 256) -> DataFrame:
@@ -244,12 +303,10 @@ def similar_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5,
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = stored("sets", shingle_sets(docs, shingle_words))
-    named = sets.where("set_id is not null")
-    buckets = stored("buckets", bucket_rows(spark, named.select("set_id", "hashes")))
-    candidates = buckets.select(F.col("node").alias("set_id")).distinct()
-    members = stored("members", named.select("set_id", "hashes").join(candidates, "set_id", "left_semi").groupBy(
-        F.col("set_id").alias("node")).agg(F.first("hashes").alias("hashes")))
+    outline = stored("outlines", outlines(docs, shingle_words))
+    named = outline.where("node is not null")
+    buckets = stored("buckets", bucket_rows(docs, shingle_words))
+    bits = stored("bits", named.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("bits").alias("payload")))
     links = spark.createDataFrame([], LINKS)
     groups = spark.createDataFrame([], "node long, component long")
     for number, chosen in enumerate((F.min, F.max)):
@@ -257,15 +314,22 @@ def similar_groups(spark: SparkSession, docs: DataFrame, shingle_words: int = 5,
         centres = rows.groupBy("bucket").agg(chosen(F.struct("node", "component")).alias("at"))
         apart = rows.join(centres, "bucket").where(F.col("component") != F.col("at.component"))
         pairs = stored(f"pairs-{number}", apart.select("node", F.col("at.node").alias("centre")).distinct())
-        links = links.unionByName(stored(f"links-{number}", star_links(pairs, members, percent)))
-        groups = connected_components(spark, links)
-    rows = stored("open", open_buckets(buckets, groups, 4))  # first and last set of each bucket are compared with all others
-    if not rows.isEmpty():
-        links = links.unionByName(stored("links-rest", block_links(rows, members, percent, block_sets)))
+        near = stored(f"near-{number}", star_links(pairs, bits, lambda a, b: may_be_similar(a, b, percent)))
+        sets = sets_of(docs, named, near.select("node").unionByName(near.select(F.col("centre").alias("node"))), shingle_words)
+        found = stored(f"links-{number}", star_links(near, sets, lambda a, b: are_similar(a, b, percent)))
+        links = links.unionByName(found.toDF("a", "b"))
         groups = connected_components(spark, links)
-    least = named.groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("least")).join(groups, "node", "left").withColumn(
+    blocks = blocks_of(open_buckets(buckets, groups, 4), block_sets)  # each bucket's first and last set met all others before
+    kept = "bucket long, low int, high int, node long, component long"
+    near = stored("near-rest", blocks.join(bits, "node").select(*blocks.columns, "payload").groupBy("bucket", "low", "high").applyInArrow(
+        lambda block: near_in_block(block, percent), kept))
+    if not near.isEmpty():
+        found = near.join(sets_of(docs, named, near.select("node"), shingle_words), "node").groupBy("bucket", "low", "high").applyInArrow(
+            lambda block: links_in_block(block, percent), LINKS)
+        groups = connected_components(spark, links.unionByName(stored("links-rest", found)))
+    least = named.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     ids = least.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = named.select("doc_id", "n_shingles", F.col("set_id").alias("node")).join(least.join(ids, "component").select("node", "component_id"), "node")
-    alone = sets.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    found = named.select("doc_id", "n_shingles", "node").join(least.join(ids, "component").select("node", "component_id"), "node")
+    alone = outline.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.select("doc_id", "n_shingles", "component_id").unionByName(alone)
