@@ -348,9 +348,7 @@ def sample_postings_for_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
 # --- loads, imports and exports -------------------------------------------------------------
 
 def _fresh(spark: SparkSession, label: str) -> Warehouse:
-    wh = Warehouse(spark, new_run_dir(spark, label))
-    wh.create_tables()
-    return wh
+    return Warehouse(spark, new_run_dir(spark, label))
 
 
 def _load_keyed(spark: SparkSession, feeds_dir: str, table: str, spec) -> DataFrame:
@@ -578,6 +576,17 @@ def _stream_warehouse(spark: SparkSession, feeds_dir: str, label: str) -> Wareho
     return wh
 
 
+def stream_warehouse_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The whole warehouse kept current from streamed postings; returns the stored Form 101 table."""
+    wh, feeds, ok = _fresh(spark, "stream-warehouse"), Feeds(spark, feeds_dir), {}
+    runs.load_feeds(wh, feeds, ok, [t for t in runs.LOAD_ORDER if t != "ft_posting_f"])
+    failed = [k for k, v in ok.items() if not v]
+    if failed:
+        raise RuntimeError(_last_error(wh, failed[0]))
+    streams.warehouse_stream(streams.posting_stream(spark, feeds_dir), wh, marts.month_report_dates(), f"{wh.root}/_streams/warehouse")
+    return wh.table(schemas.FORM_101)
+
+
 def stream_account_turnover(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The turnover mart kept current from the posting stream."""
     wh = _stream_warehouse(spark, feeds_dir, "stream-turnover")

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
@@ -59,20 +60,19 @@ def logged_step(wh: Warehouse, event_name: str, step: Callable[[], LoadStats | N
     return True
 
 
+def touched_shares(spec: TableSpec, batch: DataFrame) -> list[int]:
+    """The parts of a keyed table that hold the keys of ``batch``; at most ``spec.shares`` numbers."""
+    return [0] if spec.shares == 1 else [r[0] for r in batch.select(spec.share()).distinct().collect()]
+
+
 def upsert(wh: Warehouse, spec: TableSpec, batch: DataFrame) -> LoadStats:
     """Insert new keys, overwrite every non-key column of stored keys, keep other rows.
 
-    ``batch`` must already be unique per key and validated. The merged table
-    is staged before it replaces the stored one.
+    ``batch`` must already be unique per key and validated. Only the parts of
+    the table that hold its keys are read and written again.
     """
-    keys = list(spec.key)
-    target = wh.table(spec)
     batch = spec.conform(batch)
-    flagged = batch.join(target.select(*keys).withColumn("_stored", F.lit(True)), keys, "left")
-    counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_stored").isNotNull()).alias("upd")).first()
-    merged = target.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    wh.replace_all(spec, merged)
-    return LoadStats(rows_inserted=counts["n"] - counts["upd"], rows_updated=counts["upd"])
+    return upsert_partial(wh, spec, batch, batch.columns)
 
 
 def upsert_partial(wh: Warehouse, spec: TableSpec, batch: DataFrame, supplied: list[str]) -> LoadStats:
@@ -80,24 +80,17 @@ def upsert_partial(wh: Warehouse, spec: TableSpec, batch: DataFrame, supplied: l
 
     A supplied NULL wins over the stored value; omitted columns keep theirs.
     """
-    keys = list(spec.key)
-    target = wh.table(spec)
-    b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in supplied if c not in keys],
-                     F.lit(True).alias("_in_batch"))
-    t = target.withColumn("_in_table", F.lit(True))
-    j = t.join(b, keys, "full")
-    cols = []
-    for f in spec.schema.fields:
-        if f.name in keys:
-            cols.append(F.col(f.name))
-        elif f.name in supplied:
-            cols.append(F.when(F.col("_in_batch"), F.col(f"_b_{f.name}")).otherwise(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    counts = j.agg(F.count_if(F.col("_in_batch") & F.col("_in_table").isNull()).alias("ins"),
-                   F.count_if(F.col("_in_batch") & F.col("_in_table")).alias("upd")).first()
-    wh.replace_all(spec, j.select(*cols))
-    return LoadStats(rows_inserted=counts["ins"], rows_updated=counts["upd"])
+    keys, values = list(spec.key), [c for c in spec.columns if c not in spec.key]
+    shares = touched_shares(spec, batch)
+    b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in supplied if c not in keys], F.lit(True).alias("_in_batch"))
+    j = wh.table(spec, shares).withColumn("_in_table", F.lit(True)).join(b, keys, "full")
+    seen = Observation(f"upsert_{uuid.uuid4().hex[:10]}")
+    j = j.observe(seen, F.count_if(F.col("_in_batch") & F.col("_in_table").isNull()).alias("new"),
+                  F.count_if(F.col("_in_batch") & F.col("_in_table")).alias("known"))
+    merged = j.select(*keys, *[F.when(F.col("_in_batch"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) if c in supplied else F.col(c)
+                               for c in values])
+    wh.replace_shares(spec, merged, shares)
+    return LoadStats(rows_inserted=seen.get["new"], rows_updated=seen.get["known"])
 
 
 def start_account_versions(wh: Warehouse, changes: DataFrame) -> LoadStats:

@@ -156,7 +156,6 @@ def warehouse_run(wh: Warehouse, feeds: Feeds, report_dates: list[dt.date], expo
     A step runs only when the steps it reads succeeded. ``as_coded`` selects the
     original routines' reading of turnover and report. Returns each step's success.
     """
-    wh.create_tables()
     ok: dict[str, bool] = {}
     load_feeds(wh, feeds, ok)
     _step(wh, ok, "seed_opening_balance", ["ft_balance_f", "md_exchange_rate_d"], lambda: write_seed(wh))
@@ -183,6 +182,26 @@ def refresh_days(wh: Warehouse, days: list[dt.date], span_end: dt.date = marts.S
         write_balances(wh, first, span_end)
 
 
+def bring_up_to_date(wh: Warehouse, days: list[dt.date], report_dates: list[dt.date], span_end: dt.date = marts.SPAN_END) -> None:
+    """Recompute what follows from changed postings of ``days``: their turnover, balances from the earliest on, and reports.
+
+    Balances and reports that were never computed are built whole.
+    """
+    missing = wh.table(schemas.BALANCE_MART).where(F.col("on_date") >= F.lit(marts.SPAN_START)).isEmpty()
+    if missing:
+        write_seed(wh)
+    if days:
+        write_turnover(wh, days=days)
+    if not days and not missing:
+        return
+    first = marts.SPAN_START if missing else max(min(days), marts.SPAN_START)
+    if first <= span_end:
+        write_balances(wh, first, span_end)
+    affected = [d for d in report_dates if d > first]  # a report covers the month before its date
+    if affected:
+        write_form_101(wh, affected)
+
+
 def refresh_after_new_postings(wh: Warehouse, batch: DataFrame, span_end: dt.date = marts.SPAN_END) -> None:
     """Append a batch of postings, recompute its days' turnover and the balances from its first day on."""
     staged = wh.stage(schemas.POSTING.conform(batch))

@@ -1,38 +1,48 @@
 """The stored warehouse: detail (``ds``), mart (``dm``) and log (``logs``) tables.
 
-Each table is a Parquet table in the session catalog, under one root folder,
-registered again (``CREATE TABLE IF NOT EXISTS ... LOCATION``) by every
-session that opens the warehouse. The marts are partitioned by day, so a
-recomputed day replaces only its own slice (dynamic partition overwrite), and
-a day that no longer has rows is cleared with a static ``INSERT OVERWRITE ...
-PARTITION`` of nothing. Spark does all file replacement; nothing is deleted by
-hand.
-
-A whole table is replaced by writing a new version beside it and switching a
-pointer, so a failed write leaves the old rows in place.
-
-Spark writes recomputed slices beside the table and moves them into place once
-all of them are complete. So a slice write may read the table it writes to,
-and a validation error raised while computing the batch leaves the table as it
-was.
+Every table consists of slices: a day of a mart or of the postings, a share of
+the keys of a keyed table, or the whole of a small one. Rows are only ever
+written beside the stored ones, as a new version of their slices. A small
+commit file then lists the version in force of every slice of every table, so
+all slices of a write change at once, and ``together`` makes several writes
+one. A write that stops before its commit changes nothing, and running it again
+is safe. A commit may also carry the number of the stream batch that it holds,
+by which a repeated batch is recognised.
+
+One process writes to a warehouse at a time. Readers keep the versions that
+they began with. Replaced versions and staging tables stay until the storage's
+retention rules remove them; these must be longer than the longest job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.runtime import shared_dir
 from ledgerflow.schemas import TableSpec
 
-#: One switch of a table to a new version.
-SWITCH = "name string, number int, version string"
+#: A commit's lines: one per slice and version in force, or the last batch of a stream.
+COMMIT = "kind string, name string, slice string, version string, written long"
+#: Partition columns of the stored files that tables don't show.
+VERSION, SHARE = "_version", "_share"
+
+
+class Slice(NamedTuple):
+    """One version of one slice; ``written`` is how many slices that version began with."""
+
+    slice: str
+    version: str
+    written: int
 
 
 class Warehouse:
@@ -41,108 +51,159 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.db = "ledgerflow_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        self._locations: dict[str, str] = {}  # of the tables this object has registered
-        self._pointer = f"{self.root}/_current"
+        self._commits = f"{self.root}/_commits"
+        self._together = False
+        self._listed: dict[str, tuple[set[Slice], DataFrame]] = {}  # the last read of each table: stored files never change
         shared_dir(spark)
-        spark.createDataFrame([], SWITCH).write.mode("ignore").json(self._pointer)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db} LOCATION '{self.root}/_catalog'")
+        spark.createDataFrame([], COMMIT).write.mode("ignore").json(f"{self._commits}/{0:010d}")
+        self._read_state()
+
+    # -- commits -------------------------------------------------------------------------
+    def _read_state(self) -> None:
+        """The slices and stream batches of the latest commit."""
+        log = self.spark.read.schema(COMMIT).option("recursiveFileLookup", True).json(self._commits)
+        latest = max((f.rsplit("/", 2)[1] for f in log.inputFiles()), default=f"{0:010d}")
+        self._number = int(latest.split("-")[0])
+        self._slices: dict[str, set[Slice]] = defaultdict(set)
+        self._batches: dict[str, int] = {}
+        for kind, name, *rest in self.spark.read.schema(COMMIT).json(f"{self._commits}/{latest}").collect():
+            if kind == "stream":
+                self._batches[name] = int(rest[1])
+            else:
+                self._slices[name].add(Slice(*rest))
+
+    def _commit(self) -> None:
+        """Make the present slices and batches the ones in force."""
+        if self._together:
+            return
+        rows = [("slice", name, *s) for name, slices in self._slices.items() for s in sorted(slices)]
+        rows += [("stream", name, None, str(batch), None) for name, batch in self._batches.items()]
+        self._number += 1
+        self.spark.createDataFrame(rows, COMMIT).coalesce(1).write.json(f"{self._commits}/{self._number:010d}-{uuid.uuid4().hex[:8]}")
 
-    # -- tables --------------------------------------------------------------------------
-    def name(self, spec: TableSpec) -> str:
-        return f"{self.db}.{spec.layer}_{spec.name}"
-
-    def location(self, spec: TableSpec) -> str:
-        """The folder of the table's current version."""
-        return f"{self.root}/{spec.layer}/{spec.name}/{(self._switches(spec) or ['first'])[-1]}"
-
-    def _switches(self, spec: TableSpec) -> list[str]:
-        """The versions that the table was switched to, in order."""
-        rows = self.spark.read.schema(SWITCH).json(self._pointer).where(F.col("name") == spec.name).collect()
-        return [r.version for r in sorted(rows)]
-
-    def create_table(self, spec: TableSpec) -> None:
-        """Create (or register again) one table; safe to repeat."""
-        if spec.name not in self._locations:
-            self._register(spec)
-
-    def _register(self, spec: TableSpec) -> None:
-        """Point the session catalog at the table's current version; dropping an external table keeps its files."""
-        location = self.location(spec)
-        parts = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec)}")
-        self.spark.sql(f"CREATE TABLE {self.name(spec)} ({spec.ddl()}) USING parquet {parts} "
-                       f"LOCATION '{location}' OPTIONS (partitionOverwriteMode 'dynamic')")
-        if spec.partition_by:
-            try:
-                self.spark.sql(f"ALTER TABLE {self.name(spec)} RECOVER PARTITIONS")
-            except Exception as err:  # a table that has no folder yet has no partitions either
-                if "does not exist" not in str(err) and "FileNotFound" not in str(err):
-                    raise
-        self._locations[spec.name] = location
-
-    def create_tables(self, specs: Iterable[TableSpec] = schemas.ALL_TABLES) -> None:
-        for spec in specs:
-            self.create_table(spec)
-
-    def table(self, spec: TableSpec) -> DataFrame:
-        self.create_table(spec)
-        return self.spark.table(self.name(spec)).select(*spec.columns)
+    @contextmanager
+    def together(self, stream: str | None = None, batch: int | None = None) -> Iterator[None]:
+        """Make all writes within one: readers see all of them or none.
 
-    # -- writes --------------------------------------------------------------------------
-    def _ordered(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        cols = [c for c in spec.columns if c != spec.partition_by]
-        if spec.partition_by:
-            cols.append(spec.partition_by)
-        return spec.conform(df).select(*cols)
-
-    def _insert(self, spec: TableSpec, df: DataFrame, overwrite: bool, static_partition: str | None = None) -> None:
-        """Insert by position; a partitioned table replaces only the partitions written."""
-        if static_partition is None:
-            df.write.insertInto(self.name(spec), overwrite=overwrite)
-            return
-        view = f"_lf_batch_{uuid.uuid4().hex[:10]}"
-        df.createOrReplaceTempView(view)
+        Reads through this object see them at once. ``stream`` and ``batch``
+        are recorded with the writes (see ``has_batch``).
+        """
+        if self._together:
+            raise RuntimeError("writes are already being gathered")
+        before = {name: set(slices) for name, slices in self._slices.items()}, dict(self._batches)
+        self._together = True
         try:
-            verb = "OVERWRITE" if overwrite else "INTO"
-            self.spark.sql(f"INSERT {verb} TABLE {self.name(spec)} PARTITION ({static_partition}) SELECT * FROM {view}")
+            yield
+            if stream is not None:
+                self._batches[stream] = batch
+            self._together = False
+            self._commit()
+        except BaseException:
+            self._slices, self._batches = defaultdict(set, before[0]), before[1]
+            raise
         finally:
-            self.spark.catalog.dropTempView(view)
+            self._together = False
 
+    def has_batch(self, stream: str, batch: int) -> bool:
+        """Whether a commit already holds this batch of the stream."""
+        return batch <= self._batches.get(stream, -1)
+
+    # -- tables --------------------------------------------------------------------------
+    def folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.layer}/{spec.name}"
+
+    def table(self, spec: TableSpec, shares: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows; of a keyed table with ``shares`` only those shares of its keys."""
+        slices = {s for s in self._slices[spec.name] if shares is None or int(s.slice) in set(shares)}
+        return self._read(spec, slices)
+
+    def _read(self, spec: TableSpec, slices: set[Slice]) -> DataFrame:
+        if not slices:
+            return self.spark.createDataFrame([], spec.schema)
+        if self._listed.get(spec.name, (None,))[0] != slices:
+            self._listed[spec.name] = set(slices), self._list(spec, slices)
+        return self._listed[spec.name][1]
+
+    def _list(self, spec: TableSpec, slices: set[Slice]) -> DataFrame:
+        live = defaultdict(list)
+        for s in slices:
+            live[s.version].append(s)
+        types = {f.name: f.dataType.simpleString() for f in spec.schema.fields} | ({SHARE: "int"} if spec.shares > 1 else {})
+        schema = ", ".join([f"`{n}` {t}" for n, t in types.items()] + [f"{VERSION} string"])
+        rows = self.spark.read.schema(schema).option("basePath", self.folder(spec)).parquet(
+            *[f"{self.folder(spec)}/{VERSION}={v}" for v in sorted(live)])
+        whole = [v for v, parts in live.items() if len(parts) == parts[0].written]
+        if len(whole) < len(live):  # slices replaced since are left out, by their folder names alone
+            part = F.col(self._part(spec))
+            some = [(F.col(VERSION) == v) & part.isin([self._value(spec, s.slice) for s in parts]) for v, parts in live.items() if v not in whole]
+            rows = rows.where(reduce(Column.__or__, [F.col(VERSION).isin(whole), *some]) if whole else reduce(Column.__or__, some))
+        return rows.select(*spec.columns)
+
+    @staticmethod
+    def _part(spec: TableSpec) -> str | None:
+        return spec.partition_by or (SHARE if spec.shares > 1 else None)
+
+    @staticmethod
+    def _value(spec: TableSpec, part: str) -> dt.date | int:
+        return dt.date.fromisoformat(part) if spec.partition_by else int(part)
+
+    # -- writes --------------------------------------------------------------------------
     def stage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` as a Parquet staging table under the warehouse root.
 
         Computing the batch evaluates every validation in it, so a bad batch
-        fails here, before any stored table is touched; the write that follows
-        reads only the staged files, never the table it replaces.
+        fails here, before anything else is done with it.
         """
         path = f"{self.root}/_staging/{uuid.uuid4().hex}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _write(self, spec: TableSpec, df: DataFrame) -> set[Slice]:
+        """Write rows as a new version that no commit names yet; returns its slices."""
+        version, part = uuid.uuid4().hex, self._part(spec)
+        batch = spec.conform(df)
+        if not part:
+            batch.write.parquet(f"{self.folder(spec)}/{VERSION}={version}")
+            return {Slice("0", version, 1)}
+        if part == SHARE:
+            batch = batch.withColumn(SHARE, spec.share())
+        seen = Observation(f"slices_{version}")
+        batch.hint("rebalance", part).observe(seen, F.collect_set(F.col(part).cast("string")).alias("slices")).write.partitionBy(part).parquet(
+            f"{self.folder(spec)}/{VERSION}={version}")
+        written = seen.get["slices"]
+        return {Slice(s, version, len(written)) for s in written}
+
+    def _checked(self, spec: TableSpec, df: DataFrame) -> set[Slice]:
+        """Write rows of a mart after checking required values, then its key, before any commit."""
+        if spec.layer != "dm" or not spec.key:
+            return self._write(spec, df)
+        written = self._write(spec, spec.checked(spec.conform(df)))
+        repeated = self._read(spec, written).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").first()
+        if repeated:
+            raise ValueError(f"{spec.name}: key repeated: " + "|".join(str(repeated[k]) for k in spec.key))
+        return written
+
     def replace_all(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace every row of a table at once.
+        """Replace every row of a table at once; ``df`` may read the table itself."""
+        self._slices[spec.name] = self._checked(spec, df)
+        self._commit()
+
+    def append(self, spec: TableSpec, df: DataFrame, most_versions: int = 64) -> set[str]:
+        """Add rows; returns the slices they fell into.
 
-        The rows are written once, as a new version beside the current one; then
-        a small pointer file switches the table to it. If the write fails, the
-        table keeps its rows. Earlier versions stay for readers that began
-        before; the storage's retention rules may remove them later.
+        Slices that were added to ``most_versions`` times are written anew, as one version.
         """
-        self.create_table(spec)
-        version, number = uuid.uuid4().hex, len(self._switches(spec))
-        batch, part = self._ordered(spec, df), spec.partition_by
-        writer = batch.hint("rebalance", part).write.partitionBy(part) if part else batch.write
-        writer.parquet(f"{self.root}/{spec.layer}/{spec.name}/{version}")
-        self.spark.createDataFrame([(spec.name, number, version)], SWITCH).coalesce(1).write.mode("append").json(self._pointer)
-        self._register(spec)
-
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
-        self.create_table(spec)
-        batch = self._ordered(spec, df)
-        self._insert(spec, batch.hint("rebalance", spec.partition_by) if spec.partition_by else batch, overwrite=False)
+        added = self._write(spec, df)
+        self._slices[spec.name] |= added
+        counts = Counter(s.slice for s in self._slices[spec.name])
+        crowded = {s for s in self._slices[spec.name] if counts[s.slice] > most_versions}
+        if crowded:
+            self._slices[spec.name] = self._slices[spec.name] - crowded | self._write(spec, self._read(spec, crowded))
+        self._commit()
+        return {s.slice for s in added}
 
     def replace_slices(self, spec: TableSpec, df: DataFrame, days: Iterable[dt.date] | None = None) -> None:
-        """Replace the slices of the days present in ``df``, and clear ``days`` that are absent.
+        """Replace the slices of the days present in ``df``, and clear ``days`` that are absent, all at once.
 
         ``days`` lists every recomputed day; a recomputed day without rows must
         be named there so that its old slice disappears. ``df`` may read the
@@ -150,15 +211,13 @@ class Warehouse:
         """
         if not spec.partition_by:
             raise ValueError(f"{spec.name} is not partitioned by day")
-        self.create_table(spec)
-        part = spec.partition_by
-        batch = self._ordered(spec, df).hint("rebalance", part)
-        written = Observation(f"slices_{uuid.uuid4().hex[:10]}")
-        batch = batch.observe(written, F.collect_set(part).alias("days"))
-        self._insert(spec, batch, overwrite=True)
-        if days is not None:
-            wanted = set(days)
-            present = set(written.get["days"])
-            empty = self.spark.createDataFrame([], spec.conform(batch).drop(part).schema)
-            for day in sorted(wanted - present):
-                self._insert(spec, empty, overwrite=True, static_partition=f"{part} = DATE'{day.isoformat()}'")
+        self._switch(spec, self._checked(spec, df), {d.isoformat() for d in days or ()})
+
+    def replace_shares(self, spec: TableSpec, df: DataFrame, shares: Iterable[int]) -> None:
+        """Replace these ``shares`` of a keyed table by the rows of ``df``, which must belong to them."""
+        self._switch(spec, self._checked(spec, df), {str(s) for s in shares})
+
+    def _switch(self, spec: TableSpec, written: set[Slice], cleared: set[str]) -> None:
+        gone = cleared | {s.slice for s in written}
+        self._slices[spec.name] = {s for s in self._slices[spec.name] if s.slice not in gone} | written
+        self._commit()

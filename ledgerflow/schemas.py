@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
@@ -32,6 +32,8 @@ class TableSpec:
     not_null: tuple[str, ...] = ()
     max_chars: dict[str, int] = field(default_factory=dict)
     partition_by: str | None = None
+    #: Parts that a keyed table is stored in, by hash of its key; a merge rewrites only those it touches.
+    shares: int = 1
 
     @property
     def columns(self) -> list[str]:
@@ -58,8 +60,9 @@ class TableSpec:
             (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in self.schema.fields])
 
-    def ddl(self) -> str:
-        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+    def share(self) -> Column:
+        """The part of the table that a row belongs to."""
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.shares)).cast("int")
 
 
 FORM_101_MEASURES = tuple(f"{m}_{k}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out")
@@ -68,7 +71,7 @@ FORM_101_MEASURES = tuple(f"{m}_{k}" for m in ("balance_in", "turn_deb", "turn_c
 BALANCE = TableSpec(
     "ft_balance_f", "ds",
     _struct(("on_date", DateType()), ("account_rk", LongType()), ("currency_rk", LongType()), ("balance_out", MONEY)),
-    key=("on_date", "account_rk"))
+    key=("on_date", "account_rk"), shares=16)
 
 POSTING = TableSpec(
     "ft_posting_f", "ds",
@@ -84,7 +87,7 @@ ACCOUNT = TableSpec(
     key=("data_actual_date", "account_rk"),
     not_null=("data_actual_date", "data_actual_end_date", "account_rk", "account_number", "char_type",
               "currency_rk", "currency_code"),
-    max_chars={"account_number": 20, "char_type": 1, "currency_code": 3})
+    max_chars={"account_number": 20, "char_type": 1, "currency_code": 3}, shares=16)
 
 CURRENCY = TableSpec(
     "md_currency_d", "ds",

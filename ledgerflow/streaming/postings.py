@@ -1,7 +1,7 @@
 """Streaming ingestion of postings and the marts kept current from that stream.
 
-The posting feed folder is watched with the file source (one file per
-micro-batch); every query keeps its progress in a checkpoint folder, so a stop
+The posting feed folder is watched with the file source, a bounded number of
+bytes per micro-batch; every query keeps its progress in a checkpoint folder, so a stop
 and restart neither loses nor repeats rows:
 
 * ingestion and quarantine use the exactly-once file sink;
@@ -10,11 +10,14 @@ and restart neither loses nor repeats rows:
   the day slices whose sums changed, with absolute values, so replaying a
   batch is harmless;
 * balances of the accounts a micro-batch touched are recomputed from the
-  earliest day it touched; other accounts' stored rows are kept.
+  earliest day it touched; other accounts' stored rows are kept;
+* the warehouse stream stores the postings and everything computed from them
+  in one commit a micro-batch, which also holds the batch's number.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +36,10 @@ RAW_POSTING_SCHEMA = StructType([
     StructField("debet_amount", StringType())])
 
 
-def posting_stream(spark: SparkSession, feeds_dir: str, file_name: str = "ft_posting_f.parquet") -> DataFrame:
-    """The posting feed as a stream of raw rows, one file per micro-batch."""
+def posting_stream(spark: SparkSession, feeds_dir: str, file_name: str = "ft_posting_f.parquet", bytes_per_batch: int = 16 << 30) -> DataFrame:
+    """The posting feed as a stream of raw rows; a micro-batch takes files up to ``bytes_per_batch``, one at least."""
     return (spark.readStream.schema(RAW_POSTING_SCHEMA).option("pathGlobFilter", file_name)
-            .option("maxFilesPerTrigger", 1).parquet(feeds_dir))
+            .option("maxBytesPerTrigger", bytes_per_batch).parquet(feeds_dir))
 
 
 def _run(query) -> None:
@@ -45,8 +48,8 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def ingest_postings(raw: DataFrame, posting_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
-    """Append parseable rows to the posting folder and the rest, as raw text, to a quarantine folder."""
+def parseable_postings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed postings among raw rows, and the other rows as raw text with the ``reason``, the first bad column."""
     date = F.try_to_date(F.col("oper_date"), DASHED_DATE)
     credit = exact_decimal(F.col("credit_amount"), MONEY)
     debet = exact_decimal(F.col("debet_amount"), MONEY)
@@ -58,7 +61,12 @@ def ingest_postings(raw: DataFrame, posting_dir: str, quarantine_dir: str, check
     good = tagged.where(F.col("reason").isNull()).select(
         date.alias("oper_date"), "credit_account_rk", "debet_account_rk", credit.alias("credit_amount"),
         debet.alias("debet_amount"))
-    bad = tagged.where(F.col("reason").isNotNull())
+    return good, tagged.where(F.col("reason").isNotNull())
+
+
+def ingest_postings(raw: DataFrame, posting_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
+    """Append parseable rows to the posting folder and the rest, as raw text, to a quarantine folder."""
+    good, bad = parseable_postings(raw)
     q1 = (good.writeStream.format("parquet").option("path", posting_dir)
           .option("checkpointLocation", f"{checkpoint_dir}/postings").trigger(availableNow=True).start())
     q2 = (bad.writeStream.format("parquet").option("path", quarantine_dir)
@@ -67,6 +75,26 @@ def ingest_postings(raw: DataFrame, posting_dir: str, quarantine_dir: str, check
     _run(q2)
 
 
+def warehouse_stream(raw: DataFrame, wh: Warehouse, report_dates: list[dt.date], checkpoint_dir: str, name: str = "ft_posting_f",
+                     span_end: dt.date = marts.SPAN_END) -> None:
+    """Store streamed postings and keep turnover, balances and Form 101 current.
+
+    The other feeds must be loaded. Each micro-batch is one commit of all the
+    tables, marked with its number. A stop leaves the tables as they were after
+    the last whole batch, and a batch that comes again is skipped.
+    """
+    def store(batch: DataFrame, number: int) -> None:
+        if wh.has_batch(name, number):
+            return
+        with wh.together(name, number):
+            good, bad = parseable_postings(batch)
+            days = wh.append(schemas.POSTING, good)
+            wh.append(schemas.POSTING_QUARANTINE, bad)
+            runs.bring_up_to_date(wh, sorted(map(dt.date.fromisoformat, days)), report_dates, span_end)
+
+    _run(raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
 def quarantine_unknown_accounts(raw: DataFrame, accounts: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Route streamed postings naming an account unknown to the account table into a quarantine folder."""
     known = accounts.select("account_rk").distinct()

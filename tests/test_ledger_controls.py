@@ -114,7 +114,6 @@ def test_one_day_of_postings_reads_one_partition(spark, wh):
 
 
 def test_steps_that_need_a_failed_one_do_not_run(spark, wh):
-    wh.create_tables()
     ok = {"md_account_d": True}
     runs._step(wh, ok, "rates", [], lambda: 1 / 0)
     runs._step(wh, ok, "turnover", ["md_account_d", "rates"], lambda: pytest.fail("must not run"))

@@ -18,7 +18,6 @@ from ledgerflow.plans.warehouse import Warehouse
 @pytest.fixture()
 def wh(spark):
     w = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerflow-wh-"))
-    w.create_tables()
     return w
 
 
