@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.operators.temporal import versions_in_force_on
-from ledgerflow.plans import controls, loaders, marts, reports, reports_diff, runs, sketches
+from ledgerflow.plans import changes, controls, loaders, marts, reports, reports_diff, runs, sketches
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.runtime import new_run_dir
 from ledgerflow.sources.feeds import FEED_TABLES, Feeds, parse_postings
@@ -474,6 +474,13 @@ def audit_log(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                              "event_status", "error_message")
 
 
+def posting_change_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A complete run, then numbered postings with their corrections applied to it; returns the stored Form 101 table."""
+    wh, _ = _every_month_warehouse(spark, feeds_dir, "posting-changes")
+    changes.apply_changes(wh, Feeds(spark, feeds_dir).raw("posting_change_feed", with_order=True), marts.month_report_dates())
+    return wh.table(schemas.FORM_101)
+
+
 def month_close_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The monthly close for January 2018: loads, marts for January, Form 101 for 2018-02-01, export."""
     return _month_close(spark, feeds_dir, as_coded=False)
@@ -576,6 +583,14 @@ def _stream_warehouse(spark: SparkSession, feeds_dir: str, label: str) -> Wareho
     return wh
 
 
+def stream_posting_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The current state of numbered postings, kept from a stream of their changes (run, then restarted)."""
+    wh = _fresh(spark, "stream-changes")
+    for _ in range(2):
+        streams.change_stream(streams.posting_change_stream(spark, feeds_dir), wh, f"{wh.root}/_streams/changes")
+    return changes.current_postings(wh)
+
+
 def stream_warehouse_run(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The whole warehouse kept current from streamed postings; returns the stored Form 101 table."""
     wh, feeds, ok = _fresh(spark, "stream-warehouse"), Feeds(spark, feeds_dir), {}

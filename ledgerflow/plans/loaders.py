@@ -31,6 +31,7 @@ class LoadStats:
     rows_dropped: int = 0
     rows_inserted: int = 0
     rows_updated: int = 0
+    broken_rules: dict[str, int] | None = None  # of rows set aside: how many broke each rule
 
 
 def utc_now() -> dt.datetime:
@@ -43,7 +44,8 @@ def append_audit(wh: Warehouse, event_name: str, started: dt.datetime, status: s
     s = stats or LoadStats()
     row = [(started, utc_now(), event_name, status, error,
             s.rows_read if stats else None, s.rows_dropped if stats else None,
-            s.rows_inserted if stats else None, s.rows_updated if stats else None)]
+            s.rows_inserted if stats else None, s.rows_updated if stats else None,
+            None if s.broken_rules is None else ", ".join(f"{rule}={n}" for rule, n in sorted(s.broken_rules.items()) if n))]
     wh.append(schemas.AUDIT_LOG, wh.spark.createDataFrame(row, schemas.AUDIT_LOG.schema))
 
 
@@ -160,6 +162,33 @@ def load_posting_feed(wh: Warehouse, raw: DataFrame) -> LoadStats:
     return LoadStats(rows_read=n, rows_inserted=n)
 
 
+def load_good_rows(wh: Warehouse, raw: DataFrame, table: str) -> LoadStats:
+    """Load a damaged delivery of ``ft_posting_f`` or a keyed feed: store its good rows and set the others aside.
+
+    Every row that breaks a rule of its table goes to the table of rejected
+    rows with all the rules it breaks, which are counted in the same pass. Bad
+    rows leave before repeated keys are dropped, so the first good row of a key
+    is stored. Good and rejected rows become visible together.
+    """
+    spec = schemas.POSTING if table == "ft_posting_f" else _KEYED[table][0]
+    rules = feed_parsers.row_rules(spec, table)
+    broken = F.array_sort(F.filter(F.array(*[F.when(bad, F.lit(rule)) for rule, bad in rules.items()]), lambda r: r.isNotNull()))
+    tagged = raw.withColumn("_broken", broken)
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in raw.columns if c not in feed_parsers.ORDER_COLUMNS]
+    seen = Observation(f"rules_{uuid.uuid4().hex[:10]}")
+    counted = tagged.observe(seen, F.count(F.lit(1)).alias("rows"), *[
+        F.count_if(F.array_contains("_broken", rule)).alias(rule) for rule in rules])
+    with wh.together():
+        wh.append(schemas.REJECTED_ROWS, counted.where(F.size("_broken") > 0).select(
+            F.lit(table).alias("table_name"), F.array_join(F.array(*values), ";").alias("record"), F.array_join("_broken", ",").alias("reasons")))
+        good = tagged.where(F.size("_broken") == 0).drop("_broken")
+        stats = load_posting_feed(wh, good) if table == "ft_posting_f" else load_keyed_feed(wh, good, table)
+    counts = dict(seen.get)
+    stats.rows_read = counts.pop("rows")
+    stats.broken_rules = counts
+    return stats
+
+
 def load_branch_currencies(wh: Warehouse, raw: DataFrame) -> LoadStats:
     """Add a branch's currency versions to the currency table, by the rules of the main feed."""
     return load_keyed_feed(wh, raw, "md_currency_d")

@@ -38,7 +38,9 @@ class StoredInputs:
         self._calendars: dict[bool, tuple[DataFrame, DataFrame]] = {}
 
     def postings(self) -> DataFrame:
-        return self.wh.table(schemas.POSTING)
+        """All postings in force, numbered ones included."""
+        numbered = self.wh.table(schemas.NUMBERED_POSTING).where("oper_date is not null")
+        return self.wh.table(schemas.POSTING).unionByName(numbered.select(*schemas.POSTING.columns))
 
     def accounts(self) -> DataFrame:
         return self.wh.table(schemas.ACCOUNT)
@@ -182,24 +184,26 @@ def refresh_days(wh: Warehouse, days: list[dt.date], span_end: dt.date = marts.S
         write_balances(wh, first, span_end)
 
 
-def bring_up_to_date(wh: Warehouse, days: list[dt.date], report_dates: list[dt.date], span_end: dt.date = marts.SPAN_END) -> None:
+def bring_up_to_date(wh: Warehouse, days: list[dt.date], report_dates: list[dt.date], span_end: dt.date = marts.SPAN_END,
+                     step: Callable[[str, Callable[[], None]], None] = lambda _, work: work()) -> None:
     """Recompute what follows from changed postings of ``days``: their turnover, balances from the earliest on, and reports.
 
-    Balances and reports that were never computed are built whole.
+    Balances and reports that were never computed are built whole. ``step``
+    runs each piece of work and is given its name.
     """
     missing = wh.table(schemas.BALANCE_MART).where(F.col("on_date") >= F.lit(marts.SPAN_START)).isEmpty()
     if missing:
-        write_seed(wh)
-    if days:
-        write_turnover(wh, days=days)
-    if not days and not missing:
+        step("seed_opening_balance", lambda: write_seed(wh))
+    elif not days:
         return
+    if days:
+        step("account_turnover", lambda: write_turnover(wh, days=days))
     first = marts.SPAN_START if missing else max(min(days), marts.SPAN_START)
     if first <= span_end:
-        write_balances(wh, first, span_end)
+        step("account_balance_range", lambda: write_balances(wh, first, span_end))
     affected = [d for d in report_dates if d > first]  # a report covers the month before its date
     if affected:
-        write_form_101(wh, affected)
+        step("form_101", lambda: write_form_101(wh, affected))
 
 
 def refresh_after_new_postings(wh: Warehouse, batch: DataFrame, span_end: dt.date = marts.SPAN_END) -> None:

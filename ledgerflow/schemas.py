@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
+    BinaryType, DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampNTZType,
 )
 
@@ -34,6 +34,8 @@ class TableSpec:
     partition_by: str | None = None
     #: Parts that a keyed table is stored in, by hash of its key; a merge rewrites only those it touches.
     shares: int = 1
+    #: Columns that decide the part, if not the whole key.
+    share_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -62,7 +64,7 @@ class TableSpec:
 
     def share(self) -> Column:
         """The part of the table that a row belongs to."""
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.shares)).cast("int")
+        return F.pmod(F.xxhash64(*(self.share_by or self.key)), F.lit(self.shares)).cast("int")
 
 
 FORM_101_MEASURES = tuple(f"{m}_{k}" for m in ("balance_in", "turn_deb", "turn_cre", "balance_out")
@@ -153,7 +155,7 @@ AUDIT_LOG = TableSpec(
     _struct(("execution_datetime", TimestampNTZType()), ("event_datetime", TimestampNTZType()),
             ("event_name", StringType()), ("event_status", StringType()), ("error_message", StringType()),
             ("rows_read", LongType()), ("rows_dropped", LongType()), ("rows_inserted", LongType()),
-            ("rows_updated", LongType())),
+            ("rows_updated", LongType()), ("broken_rules", StringType())),
     not_null=("execution_datetime", "event_datetime", "event_name"))
 
 POSTING_QUARANTINE = TableSpec(
@@ -161,6 +163,32 @@ POSTING_QUARANTINE = TableSpec(
     _struct(("oper_date", StringType()), ("credit_account_rk", LongType()), ("debet_account_rk", LongType()),
             ("credit_amount", StringType()), ("debet_amount", StringType()), ("reason", StringType())))
 
+REJECTED_ROWS = TableSpec(
+    "rejected_rows", "ds", _struct(("table_name", StringType()), ("record", StringType()), ("reasons", StringType())))
+
+#: Postings of a ledger system that numbers them, each in its latest version; cancelled ones stay, without values.
+NUMBERED_POSTING = TableSpec(
+    "ft_posting_numbered", "ds",
+    _struct(("posting_id", LongType()), ("change_no", LongType()), ("change_type", StringType()), ("oper_date", DateType()),
+            ("credit_account_rk", LongType()), ("debet_account_rk", LongType()), ("credit_amount", MONEY), ("debet_amount", MONEY)),
+    key=("posting_id",), shares=16)
+
+CHANGE_QUARANTINE = TableSpec(
+    "ft_posting_change_quarantine", "ds",
+    _struct(*[(c, LongType()) for c in ("posting_id", "change_no", "credit_account_rk", "debet_account_rk")],
+            *[(c, StringType()) for c in ("change_type", "recorded_on", "oper_date", "credit_amount", "debet_amount")]))
+
+#: Balance history: one row per longest run of days with unchanged balances.
+BALANCE_PERIOD = TableSpec(
+    "dm_account_balance_period", "dm",
+    _struct(("account_rk", LongType()), ("valid_from", DateType()), ("valid_to", DateType()), ("balance_out", MONEY), ("balance_out_rub", MONEY)),
+    key=("account_rk", "valid_from"), shares=16, share_by=("account_rk",))
+
+#: Per delivery of a feed, the number of amounts and a mergeable sketch of their distribution.
+DELIVERY_SUMMARY = TableSpec(
+    "delivery_summaries", "logs",
+    _struct(("feed", StringType()), ("delivered_for", DateType()), ("amounts", LongType()), ("sketch", BinaryType())))
+
 BALANCE_PROGRESS = TableSpec(
     "dm_account_balance_progress", "dm",
     _struct(("run_name", StringType()), ("completed_through", DateType()), ("recorded_at", TimestampNTZType())),
@@ -168,6 +196,5 @@ BALANCE_PROGRESS = TableSpec(
 
 DETAIL_TABLES = (BALANCE, POSTING, ACCOUNT, CURRENCY, RATE_TABLE, LEDGER)
 MART_TABLES = (TURNOVER, BALANCE_MART, FORM_101, FORM_101_COPY)
-ALL_TABLES = (*DETAIL_TABLES, *MART_TABLES, AUDIT_LOG, POSTING_QUARANTINE, BALANCE_PROGRESS)
-
-BOOLEAN = BooleanType()
+ALL_TABLES = (*DETAIL_TABLES, *MART_TABLES, AUDIT_LOG, POSTING_QUARANTINE, BALANCE_PROGRESS,
+              REJECTED_ROWS, NUMBERED_POSTING, CHANGE_QUARANTINE, BALANCE_PERIOD, DELIVERY_SUMMARY)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import (
-    DASHED_DATE, DOTTED_DATE, ISO_DATE, MONEY, RATE, DecimalType, fail_if, parse_date, parse_decimal,
+    DASHED_DATE, DOTTED_DATE, ISO_DATE, MONEY, RATE, DecimalType, exact_decimal, fail_if, parse_date, parse_decimal,
 )
 from ledgerflow.operators.dedup import first_row_per_key
 from ledgerflow import schemas
@@ -158,6 +158,27 @@ KEY_FORMATS = {
 }
 
 
+#: Formats of the date columns of each feed.
+DATE_FORMATS = {"ft_posting_f": DASHED_DATE, "ft_balance_f": DOTTED_DATE, "md_account_d": ISO_DATE, "md_currency_d": DOTTED_DATE,
+                "md_exchange_rate_d": DOTTED_DATE}
+
+
+def row_rules(spec: schemas.TableSpec, feed: str) -> dict[str, Column]:
+    """The rules that a raw row of ``feed`` can break, as ``column:rule``, each with the test for breaking it."""
+    rules = {}
+    for field in spec.schema.fields:
+        name, text = field.name, F.col(field.name).cast("string")
+        if name in spec.key or name in spec.not_null:
+            rules[f"{name}:missing"] = text.isNull()
+        if name in spec.max_chars:
+            rules[f"{name}:too_long"] = F.coalesce(F.char_length(text) > spec.max_chars[name], F.lit(False))
+        if isinstance(field.dataType, schemas.DateType):
+            rules[f"{name}:not_a_date"] = text.isNotNull() & F.try_to_date(text, DATE_FORMATS[feed]).isNull()
+        if isinstance(field.dataType, DecimalType):
+            rules[f"{name}:out_of_range"] = text.isNotNull() & exact_decimal(text, field.dataType).isNull()
+    return rules
+
+
 def first_rows(raw: DataFrame, table: str) -> DataFrame:
     """The first raw row of each key in table order.
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerflow import schemas
 from ledgerflow.functions.expressions import DASHED_DATE, MONEY, default_rate, exact_decimal, money
 from ledgerflow.operators.temporal import attach_rate, attach_version
-from ledgerflow.plans import marts, runs
+from ledgerflow.plans import changes, marts, runs
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.sources.feeds import parse_postings
 
@@ -35,6 +35,9 @@ RAW_POSTING_SCHEMA = StructType([
     StructField("debet_account_rk", LongType()), StructField("credit_amount", StringType()),
     StructField("debet_amount", StringType())])
 
+CHANGE_SCHEMA = StructType([StructField("posting_id", LongType()), StructField("change_no", LongType()), StructField("change_type", StringType()),
+                            StructField("recorded_on", StringType()), *RAW_POSTING_SCHEMA.fields])
+
 
 def posting_stream(spark: SparkSession, feeds_dir: str, file_name: str = "ft_posting_f.parquet", bytes_per_batch: int = 16 << 30) -> DataFrame:
     """The posting feed as a stream of raw rows; a micro-batch takes files up to ``bytes_per_batch``, one at least."""
@@ -95,6 +98,22 @@ def warehouse_stream(raw: DataFrame, wh: Warehouse, report_dates: list[dt.date],
     _run(raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
+def posting_change_stream(spark: SparkSession, feeds_dir: str, file_name: str = "posting_change_feed.parquet", bytes_per_batch: int = 16 << 30) -> DataFrame:
+    """Changes of numbered postings as a stream of raw rows with their table order."""
+    return (spark.readStream.schema(CHANGE_SCHEMA).option("pathGlobFilter", file_name).option("maxBytesPerTrigger", bytes_per_batch)
+            .parquet(feeds_dir).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
+
+
+def change_stream(raw: DataFrame, wh: Warehouse, checkpoint_dir: str, name: str = "posting_change_feed") -> None:
+    """Keep the numbered postings in their latest version; one commit a micro-batch, a repeated batch is skipped."""
+    def store(batch: DataFrame, number: int) -> None:
+        if not wh.has_batch(name, number):
+            with wh.together(name, number):
+                changes.store_changes(wh, batch)
+
+    _run(raw.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
 def quarantine_unknown_accounts(raw: DataFrame, accounts: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Route streamed postings naming an account unknown to the account table into a quarantine folder."""
     known = accounts.select("account_rk").distinct()
