@@ -21,7 +21,7 @@ from ledgerflow.functions.expressions import in_force
 from ledgerflow.operators.sizing import broadcast_if_small
 from ledgerflow.plans import loaders, marts
 from ledgerflow.plans.loaders import LoadStats, logged_step, utc_now
-from ledgerflow.plans.reports_diff import restated_values
+from ledgerflow.plans.reports_diff import as_report, merged_values, restated_values
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.sources.feeds import Feeds
 
@@ -248,6 +248,18 @@ def restate(wh: Warehouse, postings_feed: DataFrame, report_dates: list[dt.date]
     return restated_values(filed, wh.table(schemas.FORM_101))
 
 
+def merge_report_edits(wh: Warehouse, edits: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Merge hand edits of the stored Form 101 with its recomputed values; returns every value and its outcome.
+
+    The merged report and the conflicts are stored in tables of their own; the filed report stays.
+    """
+    values = wh.stage(merged_values(wh.table(schemas.FORM_101), edits, recomputed))
+    with wh.together():
+        wh.replace_all(schemas.FORM_101_MERGED, as_report(values))
+        wh.replace_all(schemas.FORM_101_CONFLICT, values.where("outcome = 'conflict'"))
+    return values
+
+
 def balance_day_by_day(wh: Warehouse, start: dt.date, end: dt.date) -> None:
     """Compute balances one day after another, each day reading the stored day before."""
     for day in days_between(start, end):

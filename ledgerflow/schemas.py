@@ -150,6 +150,13 @@ FORM_101_COPY = TableSpec(
     not_null=("from_date", "to_date", "chapter", "ledger_account", "characteristic"),
     max_chars={"chapter": 1, "ledger_account": 5, "characteristic": 1})
 
+#: The report after a merge of hand edits and recomputed values, and what the merge could not settle.
+FORM_101_MERGED = TableSpec("dm_f101_round_f_merged", "dm", _struct(*_FORM_101_COLUMNS), key=FORM_101.key, max_chars=FORM_101.max_chars)
+FORM_101_CONFLICT = TableSpec(
+    "dm_f101_merge_conflicts", "dm",
+    _struct(*_FORM_101_COLUMNS[:5], ("measure", StringType()), *[(f"{v}_value", MONEY) for v in ("filed", "edited", "recomputed", "merged")]),
+    key=(*FORM_101.key, "measure"))
+
 AUDIT_LOG = TableSpec(
     "csv_to_dag", "logs",
     _struct(("execution_datetime", TimestampNTZType()), ("event_datetime", TimestampNTZType()),
@@ -195,6 +202,6 @@ BALANCE_PROGRESS = TableSpec(
     not_null=("run_name", "completed_through"))
 
 DETAIL_TABLES = (BALANCE, POSTING, ACCOUNT, CURRENCY, RATE_TABLE, LEDGER)
-MART_TABLES = (TURNOVER, BALANCE_MART, FORM_101, FORM_101_COPY)
+MART_TABLES = (TURNOVER, BALANCE_MART, FORM_101, FORM_101_COPY, FORM_101_MERGED, FORM_101_CONFLICT)
 ALL_TABLES = (*DETAIL_TABLES, *MART_TABLES, AUDIT_LOG, POSTING_QUARANTINE, BALANCE_PROGRESS,
               REJECTED_ROWS, NUMBERED_POSTING, CHANGE_QUARANTINE, BALANCE_PERIOD, DELIVERY_SUMMARY)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.plans import changes, deliveries, history, loaders
+from ledgerflow.plans import changes, deliveries, history, loaders, runs
 from ledgerflow.plans.warehouse import Warehouse
 
 ACTIVE = "А"
@@ -105,3 +105,29 @@ def test_distances_are_near_the_exact_ones(spark, wh):
         own, past = ([a for d, a in rows if a is not None and test(d.month)] for test in (lambda m: m == month, lambda m: m < month))
         exact = max(abs(sum(a <= x for a in own) / len(own) - sum(a <= x for a in past) / len(past)) for x in sorted(own)[::25] + sorted(past)[::50] + [100.0, 10000.0])
         assert abs(exact - found[month].distance) < 0.02
+
+
+def test_merge_keeps_edits_and_names_conflicts(spark, wh):
+    def report(**rows):
+        return spark.createDataFrame([(dt.date(2018, 1, 1), dt.date(2018, 1, 31), ACTIVE, a, ACTIVE, v, *[D(0)] * 11) for a, v in rows.items()], schemas.FORM_101.schema)
+    wh.replace_all(schemas.FORM_101, report(a=D(1), b=D(1), c=D(1), d=D(1), e=D(1), f=D(1)))
+    edits = report(b=D(2), c=D(1), d=D(3), e=None, g=D(5))
+    values = runs.merge_report_edits(wh, edits, report(a=D(1), b=D(1), c=D(4), d=D(3), e=D(7)))
+    found = {r.ledger_account: (r.outcome, r.merged_value) for r in values.where("measure = 'balance_in_rub'").collect()}
+    assert found == {"a": ("unchanged", 1), "b": ("edited", 2), "c": ("recomputed", 4), "d": ("same", 3), "e": ("conflict", None),
+                     "f": ("recomputed", None), "g": ("edited", 5)}
+    assert {r[3]: r[5] for r in stored(wh, schemas.FORM_101_MERGED)} == {a: v for a, (_, v) in found.items()}
+    assert [r[3:7] for r in stored(wh, schemas.FORM_101_CONFLICT)] == [("e", ACTIVE, "balance_in_rub", 1)]
+    assert len(stored(wh, schemas.FORM_101)) == 6
+
+
+def test_late_postings_change_only_the_periods_of_their_accounts(spark, wh):
+    start, end = dt.date(2018, 1, 1), dt.date(2050, 12, 31)
+    loaders.upsert(wh, schemas.ACCOUNT, spark.createDataFrame([(start, end, a, "3" * 20, ACTIVE, 34, "810") for a in range(40)], schemas.ACCOUNT.schema))
+    history.refresh_history(wh)
+    before = {r[0] for r in wh.table(schemas.BALANCE_PERIOD).select(F.input_file_name()).distinct().collect()}
+    history.add_late_postings(wh, spark.createDataFrame([(dt.date(2018, 5, 1), 3, 4, D(10), D(10))], schemas.POSTING.schema))
+    after = {r[0] for r in wh.table(schemas.BALANCE_PERIOD).select(F.input_file_name()).distinct().collect()}
+    assert len(before - after) in (1, 2) and len(before & after) > 5
+    rows = [r for r in stored(wh, schemas.BALANCE_PERIOD) if r[0] in (3, 4)]
+    assert len(stored(wh, schemas.BALANCE_PERIOD)) == 42 and sorted((r[0], r[1].month, r[3]) for r in rows) == [(3, 1, 0), (3, 5, -10), (4, 1, 0), (4, 5, 10)]
