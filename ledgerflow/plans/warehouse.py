@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.runtime import shared_dir
+from ledgerflow.runtime import settings, shared_dir
 from ledgerflow.schemas import TableSpec
 
 #: A commit's lines: one per slice and version in force, or the last batch of a stream.
@@ -130,8 +130,10 @@ class Warehouse:
             live[s.version].append(s)
         types = {f.name: f.dataType.simpleString() for f in spec.schema.fields} | ({SHARE: "int"} if spec.shares > 1 else {})
         schema = ", ".join([f"`{n}` {t}" for n, t in types.items()] + [f"{VERSION} string"])
-        rows = self.spark.read.schema(schema).option("basePath", self.folder(spec)).parquet(
-            *[f"{self.folder(spec)}/{VERSION}={v}" for v in sorted(live)])
+        # Each task lists many of the slices' small folders, not one each.
+        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * self.spark.sparkContext.defaultParallelism)}):
+            rows = self.spark.read.schema(schema).option("basePath", self.folder(spec)).parquet(
+                *[f"{self.folder(spec)}/{VERSION}={v}" for v in sorted(live)])
         whole = [v for v, parts in live.items() if len(parts) == parts[0].written]
         if len(whole) < len(live):  # slices replaced since are left out, by their folder names alone
             part = F.col(self._part(spec))
@@ -168,8 +170,10 @@ class Warehouse:
         if part == SHARE:
             batch = batch.withColumn(SHARE, spec.share())
         seen = Observation(f"slices_{version}")
-        batch.hint("rebalance", part).observe(seen, F.collect_set(F.col(part).cast("string")).alias("slices")).write.partitionBy(part).parquet(
-            f"{self.folder(spec)}/{VERSION}={version}")
+        # Making a file costs more than its rows when slices are small, so small writes are spread over all cores too.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+            batch.hint("rebalance", part).observe(seen, F.collect_set(F.col(part).cast("string")).alias("slices")).write.partitionBy(part).parquet(
+                f"{self.folder(spec)}/{VERSION}={version}")
         written = seen.get["slices"]
         return {Slice(s, version, len(written)) for s in written}
 

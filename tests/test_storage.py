@@ -10,6 +10,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.runtime import settings
 from ledgerflow import schemas
 from ledgerflow.plans import loaders
 from ledgerflow.plans.warehouse import Warehouse
@@ -121,3 +122,12 @@ def test_export_import_round_trip(spark, wh):
     loaders.import_form_101(wh, text)
     back = wh.table(schemas.FORM_101_COPY).collect()
     assert [r.asDict() for r in back] == [row]
+
+
+def test_settings_hold_within_their_block(spark):
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), settings(spark, {name: "1b"}):
+        assert spark.conf.get(name) == "1b"
+        raise ValueError
+    assert spark.conf.get(name) == before
