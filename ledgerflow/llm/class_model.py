@@ -29,7 +29,7 @@ from ledgerflow.runtime import new_run_dir
 
 END = b"\n"  # no word holds white space
 ADD = 0.1
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 18
 CELLS = 1 << 16
 LEAST_GAIN = 0.001
 
