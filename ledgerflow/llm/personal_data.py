@@ -2,9 +2,10 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern and check. Other groups of digits may be personal too (a local phone
-number, an account number) or harmless (a date, a price). Labelers vote on
-each: patterns of its form, word lists applied to the text before it, and the
-characters around it. Expectation-maximisation estimates from all votes how
+number, an account number) or harmless (a date, a price), and so may identifiers
+of capitals and digits (an IBAN, a passport or a part number). Labelers vote on
+each: patterns of its form, an IBAN's check digits, word lists applied to the
+text before it, and the characters around it. Expectation-maximisation estimates from all votes how
 reliable each labeler is, and the posteriors train a logistic span classifier
 on the span's own form and surroundings. Both work on counts of vote and
 feature combinations, whose number is fixed, so a corpus of any size is used
@@ -28,12 +29,15 @@ PATTERNS = {
 }
 OTHER = "other"
 NUMBER_GROUP = r"\+?+[0-9(][0-9 ().-]*+"
+#: An IBAN, in groups of four or without spaces, or 7 to 13 capitals and digits such as a passport number.
+IDENTIFIER = r"(?<![\p{L}\p{N}])(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[A-Z]{1,2}[0-9][A-Z0-9]{5,10})(?![\p{L}\p{N}])"
+IBAN_LENGTH = "^[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11}"
 SPANS = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"
 BLOCK = 512
 
 #: Words that announce personal numbers, and words that announce others.
 PERSONAL_WORDS = "phone tel telephone mobile cell fax call contact whatsapp ssn passport iban account telefon handy konto ausweis téléphone portable compte teléfono móvil cuenta".split()
-HARMLESS_WORDS = "isbn page pages year version vol no figure chapter total price order seite jahr band preis année prix página año precio".split()
+HARMLESS_WORDS = "model serial part isbn page pages year version vol no figure chapter total price order seite jahr band preis année prix página año precio".split()
 
 
 def let(value: Column, body) -> Column:
@@ -81,6 +85,15 @@ def passes_luhn(number: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda a, x: a + x) % 10 == 0
 
 
+def passes_iban_check(value: Column) -> Column:
+    """Whether an IBAN's check digits are right: with its first four characters last and letters as 10 to 35, it leaves 1 when divided by 97."""
+    plain = F.replace(value, F.lit(" "))
+
+    def extended(rest: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), rest * 10 + F.ascii(c) - 48).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    return F.aggregate(F.split(F.concat(F.substring(plain, 5, 40), F.substring(plain, 1, 4)), "(?<=.)(?=.)"), F.lit(0), extended) == 1
+
+
 def fixed_spans(text: Column) -> dict[str, Column]:
     """The spans of each fixed kind in ``text``."""
     none = F.array().cast(SPANS)
@@ -95,7 +108,7 @@ def fixed_spans(text: Column) -> dict[str, Column]:
 
 
 def candidates(text: Column) -> Column:
-    """Groups of 7 to 12 digits that no fixed kind covers, without trailing separators."""
+    """Groups of 7 to 12 digits that no fixed kind covers, without trailing separators, and identifiers of capitals and digits."""
     def trimmed(s: Column) -> Column:
         value = F.regexp_replace(s["value"], "[^0-9]+$", "")
         return F.struct(s["start"], (s["start"] + F.length(value)).alias("end"), value.alias("value"), s["before"].alias("before"),
@@ -105,7 +118,10 @@ def candidates(text: Column) -> Column:
         return (F.length(digits(s["value"])).between(7, 12) & ~F.startswith(s["value"], F.lit("+")) & ~s["value"].rlike(r"[0-9]+(\.[0-9]+){3}")
                 & ~s["before"].rlike(r"[\p{L}\p{N}@._%+/=#$-]$") & ~s["after"].rlike(r"^[\p{L}\p{N}@_%+/=-]"))
     found = F.filter(F.transform(matches(text, NUMBER_GROUP), trimmed), apart)
-    return F.when(text.rlike("[0-9][0-9 ().-]{5}"), found).otherwise(F.array().cast(SPANS)).cast(SPANS)
+    none = F.array().cast(SPANS)
+    numbers = F.when(text.rlike("[0-9][0-9 ().-]{5}"), found.cast(SPANS)).otherwise(none)
+    identifiers = F.when(text.rlike("[A-Z][0-9][A-Z0-9]"), F.filter(matches(text, IDENTIFIER), lambda s: ~s["before"].rlike("[@._%+/=#$-]$") & ~s["after"].rlike("^[@_%+/=-]")))
+    return F.array_sort(F.concat(numbers, F.coalesce(identifiers, none)))
 
 
 def _near(words: list[str]) -> str:
@@ -120,6 +136,7 @@ def votes(s: Column) -> list[Column]:
         F.when(value.rlike(r"^(?:[0-9]{4}[-. ][0-9]{1,2}[-. ][0-9]{1,2}|[0-9]{1,2}[-. ][0-9]{1,2}[-. ][0-9]{4}|[0-9]+\.[0-9]+|[12][0-9]{3} ?- ?[12][0-9]{3})$"), 0),
         F.when(before.rlike(_near(PERSONAL_WORDS)), 1),
         F.when(before.rlike(_near(HARMLESS_WORDS)), 0),
+        F.when(value.rlike(IBAN_LENGTH), passes_iban_check(value).cast("int")),
         F.when(before.rlike(r":\s*$"), 1).when(before.rlike(r"[(\[{<\"'*]\s*$") | s["after"].rlike(r"^\s*[%€$£*/]"), 0),
     ]
 
@@ -128,7 +145,8 @@ def features(s: Column) -> list[Column]:
     """What the classifier sees of a candidate, as 0 or 1."""
     value, n = s["value"], F.length(digits(s["value"]))
     seen = [value.rlike("[ -]"), value.contains("."), value.contains("("), n.between(9, 11), F.startswith(value, F.lit("0")),
-            s["before"].rlike(_near(PERSONAL_WORDS)), s["before"].rlike(_near(HARMLESS_WORDS)), s["before"].rlike(r":\s*$"), value.rlike(r"[0-9]{7}")]
+            s["before"].rlike(_near(PERSONAL_WORDS)), s["before"].rlike(_near(HARMLESS_WORDS)), s["before"].rlike(r":\s*$"), value.rlike(r"[0-9]{7}"),
+            value.rlike("[A-Z]"), value.rlike(IBAN_LENGTH) & passes_iban_check(value)]
     return [f.cast("int") for f in seen]
 
 

@@ -186,3 +186,13 @@ def test_toxicity_on_held_out_documents(spark):
     right = sum((scores[i] >= 0.5) == (i % 3 == 0) for i in range(400, 600))
     assert right >= 190 and all(0 <= s <= 1 for s in scores.values())
     assert toxicity.train(docs, labels.where("toxic = 0")) is None
+
+
+def test_identifiers_with_letters_are_judged(spark):
+    # Made-up texts; the IBANs are the published examples of their countries, the last one with a wrong digit.
+    personal = ["Please pay to IBAN DE89 3704 0044 0532 0130 00 today", "my account GB82WEST12345698765432 is open", "her passport: C01X00T47 was lost"]
+    harmless = ["see part AB1234567 in the list", "model X9000000 and serial KX12345678 are sold out", "the file DE88 3704 0044 0532 0130 00 has no owner", "", None]
+    texts = personal * 40 + harmless * 40 + ["call 555-123-4567", "in the year 2019-10-12"] * 40
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id < 3 or doc_id between 120 and 124")
+    got = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["other"]] for r in found.collect()}
+    assert got == {0: ["DE89 3704 0044 0532 0130 00"], 1: ["GB82WEST12345698765432"], 2: ["C01X00T47"]} | {n: [] for n in range(120, 125)}
