@@ -4,25 +4,26 @@ Exchange clustering assigns every word to a class by the words before and after
 it, so that the classes predict each other best. A text's probability is the
 product of class transitions and word emissions.
 
-The most frequent words are clustered first, one after the other. From there,
-sweeps move all words of the corpus: each word's neighbours are counted by
-class, and the word goes to the class that most raises the likelihood. The moves
-of a sweep are made at once, in tasks; a sweep that lowers the likelihood is undone.
-
-Texts are kept in chunks with a vocabulary each. Only these vocabularies are
-joined with the table of all words. Tasks hold one byte for every word of the
-corpus, its class, while words are counted.
+The few hundred most frequent words are clustered first, one after the other.
+From there, sweeps move the ``head_words`` most frequent ones, with all rarer
+words as one more: each word's neighbours are counted by class, and the word
+goes to the class that most raises the likelihood. The moves of a sweep are made
+at once; a sweep that lowers the likelihood is undone. Then every rarer word goes
+to its best class in the same way, and the frequent ones are swept again, now
+that all their neighbours have classes of their own.
+
+Texts are kept in chunks. Tasks hold the frequent words, whose number and length
+are bounded; all others are joined with the chunks that use them.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.runtime import new_run_dir
@@ -30,8 +31,10 @@ from ledgerflow.runtime import new_run_dir
 END = b"\n"  # no word holds white space
 ADD = 0.1
 CHUNK_TOKENS = 1 << 18
-CELLS = 1 << 16
+BLOCK_WORDS = 1000
 LEAST_GAIN = 0.001
+#: Longer words are never sent to all tasks, however frequent they are.
+LONGEST_HEAD_WORD = 100
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -47,96 +50,119 @@ class Places(dict):
         return place
 
 
-def write_chunks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The texts of ``docs`` in chunks, written to ``folder``.
+class Chunk:
+    """Texts whose words are kept once each, with the place of every token's word."""
+
+    def __init__(self, learned: bool) -> None:
+        self.learned, self.places = learned, Places()
+        self.parts: list[np.ndarray] = []
+        self.doc_ids: list[int | None] = []
+        self.held = 0
+
+    def add(self, doc_id: int | None, text: bytes | None) -> None:
+        words = tokens(text)
+        self.parts.append(np.fromiter(map(self.places.__getitem__, words), np.int32, len(words)))
+        self.doc_ids.append(doc_id)
+        self.held += len(words)
+
+    def row(self, schema: pa.Schema) -> pa.RecordBatch:
+        places = np.concatenate(self.parts)
+        return pa.RecordBatch.from_pylist([{
+            "chunk": uuid.uuid4().int >> 65, "learned": self.learned, "words": list(self.places), "n": np.bincount(places),
+            "doc_ids": self.doc_ids, "sizes": list(map(len, self.parts)), "places": places.tobytes()}], schema)
+
+
+def write_chunks(spark: SparkSession, docs: DataFrame, learned: Column, folder: str) -> DataFrame:
+    """The texts of ``docs`` in chunks, written to ``folder``; those to be ``learned`` from have chunks of their own.
 
     A chunk has its distinct ``words`` and their counts ``n``, the ``doc_ids``
     and token numbers (``sizes``) of its texts, and the place in ``words`` of every token.
     """
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row() -> pa.RecordBatch:
-            places = np.concatenate(parts)
-            return pa.RecordBatch.from_pylist([{"chunk": uuid.uuid4().int >> 65, "words": list(known), "n": np.bincount(places), "doc_ids": ids,
-                                                "sizes": list(map(len, parts)), "places": places.tobytes()}], schema)
-        known, parts, ids, held = Places(), [], [], 0
+        open_chunks = {flag: Chunk(flag) for flag in (True, False)}
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                words = tokens(text.as_py())
-                parts.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
-                ids.append(doc_id.as_py())
-                held += len(words)
-                if held >= CHUNK_TOKENS:
-                    yield row()
-                    known, parts, ids, held = Places(), [], [], 0
-        if parts:
-            yield row()
-
-    schema = pa.schema([("chunk", pa.int64()), ("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())), ("doc_ids", pa.list_(pa.int64())),
-                        ("sizes", pa.list_(pa.int32())), ("places", pa.binary())])
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        of_batches, "chunk long, words array<binary>, n array<long>, doc_ids array<long>, sizes array<int>, places binary").write.parquet(folder)
+            for doc_id, text, flag in zip(*batch.columns, strict=True):
+                chunk = open_chunks[flag.as_py()]
+                chunk.add(doc_id.as_py(), text.as_py())
+                if chunk.held >= CHUNK_TOKENS:
+                    yield chunk.row(schema)
+                    open_chunks[chunk.learned] = Chunk(chunk.learned)
+        for chunk in open_chunks.values():
+            if chunk.held:
+                yield chunk.row(schema)
+
+    schema = pa.schema([("chunk", pa.int64()), ("learned", pa.bool_()), ("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())),
+                        ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("places", pa.binary())])
+    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.coalesce(learned, F.lit(False))).mapInArrow(
+        of_batches, "chunk long, learned boolean, words array<binary>, n array<long>, doc_ids array<long>, sizes array<int>, places binary").write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-def write_words(spark: SparkSession, chunks: DataFrame, folder: str) -> DataFrame:
-    """``word``, ``n`` (its count) and ``id`` (numbers from 0 without gaps) of all words, written to ``folder``."""
-    counts = chunks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("n").alias("n")))).groupBy("word").agg(F.sum("n").alias("n"))
-    counts.select("word", "n", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("at")).write.parquet(folder)
-    table, starts, start = spark.read.parquet(folder), [], 0
-    for part, words in table.groupBy("part").count().collect():
-        starts.append((part, start))
-        start += words
-    return table.join(F.broadcast(spark.createDataFrame(starts, "part int, start long")), "part").select("word", "n", (F.col("start") + F.col("at")).alias("id"))
+def most_frequent(chunks: DataFrame, limit: int) -> tuple[list[bytes], np.ndarray]:
+    """At most ``limit`` words that the chunks learned from use most, and their counts."""
+    each = chunks.where("learned").select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("n").alias("n"))))
+    short = each.where(F.octet_length("word") <= LONGEST_HEAD_WORD).groupBy("word").agg(F.sum("n").alias("n"))
+    rows = short.orderBy(F.desc("n"), "word").limit(limit).collect()
+    return [bytes(r.word) for r in rows], np.array([r.n for r in rows], np.int64)
 
 
-def with_words(chunks: DataFrame, words: DataFrame, common: DataFrame, columns: list[str]) -> DataFrame:
-    """``chunks`` with ``found``: the place and the ``columns`` of ``words`` for each of its words that is there.
+def write_ids(spark: SparkSession, chunks: DataFrame, head: list[bytes], folder: str) -> DataFrame:
+    """The chunks with the id of every token's word, written to ``folder``.
 
-    ``common`` has the most frequent of ``words``; it is broadcast, so that only rarer words are shuffled.
+    The words of ``head`` have their places there as ids; the chunk's other
+    words are listed in ``rare`` and have the ids that follow.
     """
-    uses = chunks.select("chunk", F.posexplode("words").alias("place", "word"))
-    rare = uses.join(F.broadcast(common.select("word")), "word", "left_anti").join(words, "word")
-    both = uses.join(F.broadcast(common), "word").select("chunk", "place", *columns).unionByName(rare.select("chunk", "place", *columns))
-    return chunks.join(both.groupBy("chunk").agg(F.collect_list(F.struct("place", *columns)).alias("found")), "chunk", "left")
+    shared = spark.sparkContext.broadcast(head)
 
-
-def write_ids(spark: SparkSession, chunks: DataFrame, words: DataFrame, common: DataFrame, folder: str) -> DataFrame:
-    """The word ids of each chunk's texts, one text after the other; written to ``folder``."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {word: i for i, word in enumerate(shared.value)}
         for batch in batches:
-            for places, found in zip(batch.column(0), batch.column(1), strict=True):
-                ids = np.empty(len(found.values), np.int32)
-                ids[found.values.field("place").to_numpy()] = found.values.field("id").to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array([ids[np.frombuffer(places.as_py(), np.int32)].tobytes()], pa.binary())], ["ids"])
-
-    with_words(chunks.select("chunk", "words", "places"), words, common, ["id"]).select("places", "found").mapInArrow(of_batches, "ids binary").write.parquet(folder)
+            for i in range(batch.num_rows):
+                words, places = batch.column(4)[i].as_py(), np.frombuffer(batch.column(5)[i].as_py(), np.int32)
+                ids = np.fromiter((known.get(w, -1) for w in words), np.int32, len(words))
+                others = np.flatnonzero(ids < 0)
+                ids[others] = len(known) + np.arange(len(others))
+                rare = pa.array([[words[o] for o in others]], pa.list_(pa.binary()))
+                yield pa.RecordBatch.from_arrays([*(c.slice(i, 1) for c in batch.columns[:4]), rare, pa.array([ids[places].tobytes()], pa.binary())],
+                                                 ["chunk", "learned", "doc_ids", "sizes", "rare", "ids"])
+
+    chunks.select("chunk", "learned", "doc_ids", "sizes", "words", "places").mapInArrow(
+        of_batches, "chunk long, learned boolean, doc_ids array<long>, sizes array<int>, rare array<binary>, ids binary").write.parquet(folder)
     return spark.read.parquet(folder)
 
 
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The word ids of each chunk, after an end."""
-    for batch in batches:
-        for ids in batch.column(0):
-            found = np.frombuffer(ids.as_py(), np.int32)
-            yield np.concatenate([found[-1:], found])  # every text ends with an end
+def after_an_end(ids: pa.BinaryScalar) -> np.ndarray:
+    """The word ids of a chunk, after an end."""
+    found = np.frombuffer(ids.as_py(), np.int32)
+    return np.concatenate([found[-1:], found])  # every text ends with an end
+
 
+def classes_of(ids: np.ndarray, found: pa.ListScalar, member: np.ndarray) -> np.ndarray:
+    """The class of every token: that of ``member`` for frequent words, that of ``found`` for others, else the last of ``member``."""
+    rest = len(member) - 1
+    group = np.concatenate([member[:-1], np.full(max(int(ids.max()) + 1 - rest, 0), member[-1])])
+    if found.is_valid:
+        group[rest + found.values.field("place").to_numpy()] = found.values.field("class").to_numpy()
+    return group[ids]
 
-def count_pairs(spark: SparkSession, texts: DataFrame, group_of: np.ndarray, size: int) -> np.ndarray:
-    """How often a word of each group follows one of each other; ``group_of`` has the group of every word id."""
-    shared = spark.sparkContext.broadcast(group_of)
+
+def count_pairs(texts: DataFrame, first: int) -> np.ndarray:
+    """How often each of the ``first`` most frequent words, and all others as one more, follows each other."""
+    size = first + 1
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * size, np.int64)
-        for ids in _sequences(batches):
-            groups = shared.value[ids].astype(np.int64)
-            total += np.bincount(groups[:-1] * size + groups[1:], minlength=size * size)
+        for batch in batches:
+            for found in batch.column(0):
+                ids = np.minimum(after_an_end(found), first).astype(np.int64)
+                total += np.bincount(ids[:-1] * size + ids[1:], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
     pairs = np.zeros(size * size)
-    for pair, n in texts.mapInArrow(of_batches, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():  # at most size * size
+    counted = texts.select("ids").mapInArrow(of_batches, "pair long, n long").groupBy("pair").agg(F.sum("n"))
+    for pair, n in counted.collect():  # at most size * size
         pairs[pair] = n
-    shared.unpersist()
     return pairs.reshape(size, size)
 
 
@@ -149,11 +175,23 @@ def likelihood(between: np.ndarray) -> float:
     return float(information(between).sum() - information(between.sum(axis=0)).sum() - information(between.sum(axis=1)).sum())
 
 
-def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.ndarray:
-    """The class of each symbol after moving symbols to the class that most raises the corpus's likelihood."""
+def first_classes(pairs: np.ndarray, classes: int, starts: int = 4) -> np.ndarray:
+    """The most likely classes that exchanging symbols finds from several first divisions."""
+    def value(member: np.ndarray) -> float:
+        own = np.eye(classes)[member]
+        return likelihood(own.T @ pairs @ own)
+    orders = [np.argsort(-pairs.sum(axis=0), kind="stable"), *(np.random.default_rng(i).permutation(len(pairs)) for i in range(1, starts))]
+    return max((exchange_classes(pairs, classes, order) for order in orders), key=value)
+
+
+def exchange_classes(pairs: np.ndarray, classes: int, order: np.ndarray, sweeps: int = 8) -> np.ndarray:
+    """The class of each symbol after moving symbols to the class that most raises the corpus's likelihood.
+
+    At first the symbols are dealt to the classes in their ``order``.
+    """
     size = len(pairs)
     member = np.empty(size, np.int64)
-    member[np.argsort(-pairs.sum(axis=0), kind="stable")] = np.arange(size) % classes
+    member[order] = np.arange(size) % classes
     every = np.arange(classes)
     for _ in range(sweeps):
         moved = 0
@@ -231,151 +269,176 @@ def best_classes(counts: np.ndarray, member: np.ndarray, between: np.ndarray) ->
     return np.where(gain[every, best] > gain[every, member] + 1e-9, best, member)
 
 
-def move_words(spark: SparkSession, texts: DataFrame, member: np.ndarray, between: np.ndarray) -> np.ndarray:
-    """The best class of every word, given the present classes of all."""
-    size = len(between)
-    width = 2 * size + 1
-    block = CELLS // width  # words whose cells are counted together
-    shared = spark.sparkContext.broadcast(member)
+def count_neighbours(spark: SparkSession, texts: DataFrame, member: np.ndarray, size: int, folder: str) -> DataFrame:
+    """How often each class comes after and before every frequent word, written to ``folder`` in blocks of words.
+
+    ``counts`` has a row for each word of the block, as ``best_classes`` takes
+    it. Block -1 has the pairs of classes instead.
+    """
+    width, rest = 2 * size + 1, len(member) - 1
+    cells_of_block = max(BLOCK_WORDS * width, size * size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            cells, n = np.unique(np.concatenate(parts), return_counts=True)
-            blocks = cells // (block * width)
-            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-            ends = [*starts[1:], len(cells)]
-            cells, n = (cells % (block * width)).astype(np.uint16), n.astype(np.uint32)
-            return pa.RecordBatch.from_arrays([pa.array(blocks[starts]), pa.array([cells[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()),
-                                               pa.array([n[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())], ["block", "cells", "n"])
-        parts, held = [], 0
-        for ids in _sequences(batches):
-            classes, at = shared.value[ids], ids.astype(np.int64) * width
-            parts += [at[:-1] + classes[1:], at[1:] + size + classes[:-1], at[1:][ids[1:] == ids[:-1]] + 2 * size]
-            held += len(ids)
-            if held > 4 * CHUNK_TOKENS:
-                yield rows()
-                parts, held = [], 0
-        if parts:
-            yield rows()
+        total, pairs = np.zeros(len(member) * width, np.int64), np.zeros(size * size, np.int64)
+        for batch in batches:
+            for ids_found, found in zip(*batch.columns, strict=True):
+                ids = after_an_end(ids_found)
+                classes, at = classes_of(ids, found, member), np.minimum(ids, rest).astype(np.int64) * width
+                cells = np.concatenate([at[:-1] + classes[1:], at[1:] + size + classes[:-1], at[1:][at[1:] == at[:-1]] + 2 * size])
+                total += np.bincount(cells, minlength=len(total))
+                pairs += np.bincount(classes[:-1] * size + classes[1:], minlength=len(pairs))
+        blocks = [(-1, pairs), *((b, total[s:s + BLOCK_WORDS * width]) for b, s in enumerate(range(0, len(total), BLOCK_WORDS * width)))]
+        for block, part in blocks:
+            cells = np.flatnonzero(part)
+            if len(cells):
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([cells.astype(np.uint32).tobytes()], pa.binary()),
+                                                  pa.array([part[cells].tobytes()], pa.binary())], ["block", "cells", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total.tobytes()], pa.binary())], ["block", "counts"])
+        block, total = None, np.zeros(cells_of_block, np.int64)
+        for batch in batches:
+            for b, cells, n in zip(*batch.columns, strict=True):
+                if block not in (None, b.as_py()):
+                    yield row()
+                    total[:] = 0
+                block = b.as_py()
+                total[np.frombuffer(cells.as_py(), np.uint32)] += np.frombuffer(n.as_py(), np.int64)
+        if block is not None:
+            yield row()
+
+    counted = texts.select("ids", "found").mapInArrow(count, "block long, cells binary, n binary").repartition("block").sortWithinPartitions("block")
+    counted.mapInArrow(add, "block long, counts binary").write.option("compression", "zstd").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def move_words(counted: DataFrame, member: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The best class of every frequent word, given the present classes of all; one byte each."""
+    width = 2 * len(between) + 1
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for b, cells, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total = totals.setdefault(b, np.zeros(block * width, np.int64))
-                total[np.frombuffer(cells, np.uint16)] += np.frombuffer(n, np.uint32)
-        for b, total in totals.items():
-            own = shared.value[b * block:(b + 1) * block].astype(np.int64)
-            best = best_classes(total.reshape(block, width)[:len(own)], own, between)
-            yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([best.astype(np.uint8).tobytes()], pa.binary())], ["block", "best"])
+            for block, counts in zip(*batch.columns, strict=True):
+                own = member[block.as_py() * BLOCK_WORDS:(block.as_py() + 1) * BLOCK_WORDS]
+                best = best_classes(np.frombuffer(counts.as_py(), np.int64)[:len(own) * width].reshape(-1, width), own, between)
+                yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([best.astype(np.uint8).tobytes()], pa.binary())], ["block", "best"])
 
     moved = member.copy()
-    counted = texts.mapInArrow(count, "block long, cells binary, n binary").repartition("block")
-    for b, best in counted.mapInArrow(choose, "block long, best binary").toLocalIterator():
-        moved[b * block:(b + 1) * block] = np.frombuffer(best, np.uint8)
-    shared.unpersist()
+    for block, best in counted.where("block >= 0").mapInArrow(choose, "block long, best binary").collect():
+        moved[block * BLOCK_WORDS:(block + 1) * BLOCK_WORDS] = np.frombuffer(best, np.uint8)
     return moved
 
 
-def cluster(spark: SparkSession, texts: DataFrame, frequent: list[int], words: int, classes: int, sweeps: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each of the ``words`` word ids, and the pairs of classes.
+def sweep(spark: SparkSession, texts: DataFrame, member: np.ndarray, classes: int, folder: str, sweeps: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """``member`` after moving frequent words while that raises the likelihood, and the pairs of classes.
 
-    The ``frequent`` ids are clustered first, with all others as one more word.
+    The last of ``member`` stands for all words that have no class of their own yet.
     """
-    group_of = np.zeros(words, np.uint16)
-    group_of[frequent] = np.arange(1, len(frequent) + 1)
-    member = exchange_classes(count_pairs(spark, texts, group_of, len(frequent) + 1), classes).astype(np.uint8)[group_of]
-    between = count_pairs(spark, texts, member, classes)
-    for _ in range(sweeps):
-        moved = move_words(spark, texts, member, between)
-        after = count_pairs(spark, texts, moved, classes)
-        gain = likelihood(after) - likelihood(between)
+    best = None
+    for number in range(sweeps + 1):
+        counted = count_neighbours(spark, texts, member, classes, f"{folder}/{number}")
+        pairs = counted.where("block = -1").first()
+        between = np.frombuffer(pairs["counts"], np.int64)[:classes * classes].reshape(classes, classes).astype(float) if pairs else np.zeros((classes, classes))
+        gain = likelihood(between) - likelihood(best[1]) if best else np.inf
         if gain > 0:
-            member, between = moved, after
-        if gain <= LEAST_GAIN * between.sum():
+            best = member, between
+        if gain <= LEAST_GAIN * between.sum() or number == sweeps:
             break
-    return member, between
-
-
-@dataclass
-class ClassModel:
-    """What tasks need to score texts, besides the table of words."""
-
-    log_step: np.ndarray       # log10 P(class | class before)
-    log_mass: np.ndarray       # log10 of each class's emission denominator
-    end: int                   # the end's class
-    unknown: int               # the class of words that training texts don't have: the one with the most words
-    total: int                 # tokens
-    distinct: int
+        member = move_words(counted, member, between)
+    return best
 
 
-def train(spark: SparkSession, docs: DataFrame, folder: str, classes: int = 24, clustered_words: int = 400,
-          head_words: int = 100_000) -> tuple[ClassModel, DataFrame, DataFrame]:
-    """A model of all texts of ``docs``, the table of all words with count and class, and its ``head_words`` most frequent.
+def place_rare_words(spark: SparkSession, texts: DataFrame, member: np.ndarray, between: np.ndarray, folder: str) -> DataFrame:
+    """``word``, ``n`` (its count) and ``class`` of every word outside the frequent ones, written to ``folder``."""
+    size, rest = len(between), len(member) - 1
+    width = 2 * size + 1
 
-    Clustering starts from the ``clustered_words`` most frequent words and goes on with all.
-    """
-    chunks = write_chunks(spark, docs, f"{folder}/training")
-    words = write_words(spark, chunks, f"{folder}/words")
-    words.orderBy(F.desc("n"), "word").limit(head_words).write.parquet(f"{folder}/common")
-    common = spark.read.parquet(f"{folder}/common")
-    texts = write_ids(spark, chunks, words, common, f"{folder}/ids")
-    distinct = words.count()
-    frequent = [r["id"] for r in common.orderBy(F.desc("n"), "word").limit(clustered_words).collect()]
-    member, between = cluster(spark, texts, frequent, distinct, classes)
-    shared = spark.sparkContext.broadcast(member)
-
-    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = shared.value[batch.column(2).to_numpy()].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["word", "n", "class"])
+            for found, words in zip(*batch.columns, strict=True):
+                ids = after_an_end(found)
+                classes, at = member[np.minimum(ids, rest)], (ids.astype(np.int64) - rest) * width
+                cells = np.concatenate([at[:-1] + classes[1:], at[1:] + size + classes[:-1], at[1:][ids[1:] == ids[:-1]] + 2 * size])
+                cells, n = np.unique(cells[cells >= 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([words.values.take(pa.array(cells // width)), pa.array(cells % width), pa.array(n)], ["word", "cell", "n"])
 
-    words.mapInArrow(classed, "word binary, n long, class int").write.parquet(f"{folder}/classes")
-    table = spark.read.parquet(f"{folder}/classes")
-    share = (between.sum(axis=0) + 1) / (between.sum() + classes)
-    step = (between + 5 * share) / (between.sum(axis=1, keepdims=True) + 5)
-    tokens_of, words_of = np.zeros(classes), np.zeros(classes)
-    for c, n, count in table.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
-        tokens_of[c], words_of[c] = n, count
-    unknown, end = int(words_of.argmax()), table.where(F.col("word") == F.lit(END)).first()
-    words_of[unknown] += 1
-    model = ClassModel(np.log10(step), np.log10(tokens_of + ADD * np.maximum(words_of, 1)), end["class"] if end else unknown, unknown, int(tokens_of.sum()), distinct)
-    return model, table, common.select("word").join(table, "word")
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_WORDS):
+                part = batch.slice(start, BLOCK_WORDS)
+                found = part.column(1)
+                counts, cells = np.zeros((part.num_rows, width), np.int64), found.flatten()
+                row = np.repeat(np.arange(part.num_rows), np.diff(found.offsets.to_numpy()))
+                counts[row, cells.field("cell").to_numpy()] = cells.field("n").to_numpy()
+                best = best_classes(counts, np.full(part.num_rows, member[rest]), between)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts[:, size:2 * size].sum(axis=1)), pa.array(best.astype(np.int32))],
+                                                 ["word", "n", "class"])
+
+    counted = texts.select("ids", "rare").mapInArrow(count, "word binary, cell long, n long").groupBy("word", "cell").agg(F.sum("n").alias("n"))
+    cells = counted.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))  # at most ``width`` each
+    cells.mapInArrow(choose, "word binary, n long, class int").write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def language_scores(spark: SparkSession, training: DataFrame, docs: DataFrame, **sizes: int) -> DataFrame:
+def language_scores(spark: SparkSession, docs: DataFrame, learned: Column, classes: int = 24, clustered_words: int = 400,
+                    head_words: int = 100_000) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row of ``docs``.
 
     ``score`` is the log10 probability of the text under a class model of all
-    ``training`` texts; ``base_score`` that of its words alone, by their counts
-    plus 0.1. A null text is empty and consists of its end. Unknown words share
-    one more place in the vocabulary. Repeated rows are scored each; without
-    training texts all words are unknown. Other columns are ignored.
+    texts for which ``learned`` is true; ``base_score`` that of its words alone,
+    by their counts plus 0.1. A null text is empty and consists of its end.
+    Unknown words share one more place in the vocabulary. Repeated rows are
+    scored each; without texts to learn from all words are unknown. Other columns are ignored.
     """
     folder = new_run_dir(spark, "class-model")
-    model, words, common = train(spark, training, folder, **sizes)
-    chunks = write_chunks(spark, docs, f"{folder}/scored")
+    chunks = write_chunks(spark, docs, learned, f"{folder}/chunks")
+    head, head_n = most_frequent(chunks, head_words)
+    texts = write_ids(spark, chunks, head, f"{folder}/ids")
+    unplaced = texts.where("learned").withColumn("found", F.lit(None).cast("array<struct<place: int, n: bigint, class: int>>"))
+    first = min(clustered_words, len(head))
+    start = first_classes(count_pairs(unplaced, first), classes)[np.minimum(np.arange(len(head) + 1), first)]
+    member, between = sweep(spark, unplaced, start, classes, f"{folder}/sweeps")
+    rare = place_rare_words(spark, unplaced, member, between, f"{folder}/rare")
+    uses = texts.select("chunk", F.posexplode("rare").alias("place", "word")).join(rare, "word")
+    found = uses.groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "class")).alias("found"))
+    texts.drop("rare").join(found, "chunk", "left").write.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
+    member, between = sweep(spark, placed.where("learned"), member, classes, f"{folder}/last-sweeps")
+
+    tokens_of = np.bincount(member[:-1], head_n, classes)
+    words_of = np.bincount(member[:-1], minlength=classes).astype(float)
+    for c, n, count in rare.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        tokens_of[c] += n
+        words_of[c] += count
+    total, distinct = int(tokens_of.sum()), int(words_of.sum())
+    unknown = int(words_of.argmax())  # the class of words that no text learned from has: the one with the most words
+    words_of[unknown] += 1
+    member = np.append(member[:-1], unknown)
+    end = int(member[head.index(END)]) if END in head else unknown
+    share = (between.sum(axis=0) + 1) / (between.sum() + classes)
+    log_step = np.log10((between + 5 * share) / (between.sum(axis=1, keepdims=True) + 5))  # P(class | class before)
+    log_mass = np.log10(tokens_of + ADD * np.maximum(words_of, 1))
+    scale = np.log10(total + ADD * (distinct + 1))
 
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scale = np.log10(model.total + ADD * (model.distinct + 1))
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, sizes_of, places, found in zip(*batch.columns, strict=True):
-                at = np.frombuffer(places.as_py(), np.int32)
-                count, group = np.zeros(at.max() + 1), np.full(at.max() + 1, model.unknown)
+            for doc_ids, sizes, ids_found, found in zip(*batch.columns, strict=True):
+                ids = np.frombuffer(ids_found.as_py(), np.int32)
+                count = np.concatenate([head_n, np.zeros(max(int(ids.max()) + 1 - len(head_n), 0), np.int64)])
                 if found.is_valid:
-                    place = found.values.field("place").to_numpy()
-                    count[place], group[place] = found.values.field("n").to_numpy(), found.values.field("class").to_numpy()
-                n = sizes_of.values.to_numpy()
+                    count[len(head_n) + found.values.field("place").to_numpy()] = found.values.field("n").to_numpy()
+                state = classes_of(ids, found, member)
+                n = sizes.values.to_numpy()
                 starts = np.cumsum(n) - n
-                state = group[at]
                 before = np.roll(state, 1)
-                before[starts] = model.end
-                emitted = np.log10(count + ADD)[at]
-                base, score = emitted - scale, emitted + model.log_step[before, state] - model.log_mass[state]
-                yield pa.RecordBatch.from_arrays([ids.values, pa.array(n.astype(np.int64)), pa.array(np.add.reduceat((count > 0)[at].astype(np.int64), starts)),
-                                                  pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts))], names)
+                before[starts] = end
+                emitted = np.log10(count + ADD)[ids]
+                yield pa.RecordBatch.from_arrays([
+                    doc_ids.values, pa.array(n.astype(np.int64)), pa.array(np.add.reduceat((count > 0)[ids].astype(np.int64), starts)),
+                    pa.array(np.add.reduceat(emitted - scale, starts)),
+                    pa.array(np.add.reduceat(emitted + log_step[before, state] - log_mass[state], starts))], names)
 
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
-    rows = with_words(chunks.select("chunk", "words", "doc_ids", "sizes", "places"), words, common, ["n", "class"])
-    scored = rows.select("doc_ids", "sizes", "places", "found").mapInArrow(of_batches, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = placed.select("doc_ids", "sizes", "ids", "found").mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -96,7 +96,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a class model trained without the held-out tenth."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    scores = class_model.language_scores(spark, docs.where(fold(10) != 0), docs)
+    scores = class_model.language_scores(spark, docs, fold(10) != 0)
     return scores.withColumn("held_out", fold(10) == 0)
 
 

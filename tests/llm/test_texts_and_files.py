@@ -132,7 +132,7 @@ def test_classes_predict_held_out_text_better_than_counts(spark):
     groups = [[f"{i}{g}{g}" for i in range(30)] for g in "abc"]  # words of a group end alike
     rows = [(i, " ".join(r.choice(groups[k % 3]) for k in range(60)), "") for i in range(300)] + [(900, None, None), (901, "new words", None), (901, "new words", None)]
     docs = spark.createDataFrame(rows, DOCS)
-    scores = class_model.language_scores(spark, docs.where("doc_id < 250"), docs, classes=5, clustered_words=60, head_words=70).collect()
+    scores = class_model.language_scores(spark, docs, F.expr("doc_id < 250"), classes=5, clustered_words=60, head_words=70).collect()
     assert len(scores) == len(rows)
     held_out = [s for s in scores if 250 <= s.doc_id < 300]
     assert sum(s.score for s in held_out) > sum(s.base_score for s in held_out) + 50 * 60 * 0.3
@@ -149,11 +149,30 @@ def test_classes_of_rare_words_come_from_their_neighbours(spark):
     names = ["".join(r.choices("abcdefgh", k=7)) for _ in range(600)]  # their spelling says nothing about their group
     groups = [names[k::3] for k in range(3)]
     docs = spark.createDataFrame([(i, " ".join(r.choice(groups[k % 3]) for k in range(60)), "") for i in range(400)], DOCS)
-    scores = class_model.language_scores(spark, docs.where("doc_id < 350"), docs, classes=5, clustered_words=60, head_words=70)
+    scores = class_model.language_scores(spark, docs, F.expr("doc_id < 350"), classes=5, clustered_words=60, head_words=70)
     held_out = scores.where("doc_id >= 350").agg(F.sum("score") - F.sum("base_score")).first()[0]
     assert held_out > 50 * 60 * 0.3
 
 
+def test_language_scores_without_texts_to_learn_from(spark):
+    """Also an empty table, and one unbroken text that is too long to be sent to all tasks."""
+    docs = spark.createDataFrame([(1, "a b", None), (1, "a b", None), (None, None, None), (2, "x" * 5000 + " a", None)], DOCS)
+    assert class_model.language_scores(spark, docs.limit(0), F.lit(True)).count() == 0
+    none = class_model.language_scores(spark, docs, F.lit(None).cast("boolean"), classes=3).collect()
+    assert sorted((s.n_tokens, s.n_known, s.train_tokens) for s in none) == [(1, 0, 0), (3, 0, 0), (3, 0, 0), (3, 0, 0)]
+    own = class_model.language_scores(spark, docs, F.lit(True), classes=3).collect()
+    assert sorted((s.n_tokens, s.n_known, s.train_tokens) for s in own) == [(1, 1, 10), (3, 3, 10), (3, 3, 10), (3, 3, 10)]
+
+
+def test_language_scores_are_probabilities(spark):
+    """The scores of all texts of one word, and of no word, sum to at most one: each is the chance of just that text."""
+    words = ["a", "b", "c", "d", "e"]
+    docs = spark.createDataFrame([(i, " ".join(words[(i * j) % 5] for j in range(6)), None) for i in range(40)] + [(100 + i, w, None) for i, w in enumerate([*words, "new", ""])], DOCS)
+    scores = class_model.language_scores(spark, docs, F.expr("doc_id < 100"), classes=3, clustered_words=4, head_words=4)
+    chances = [10 ** s.score for s in scores.where("doc_id >= 100").collect()]
+    assert len(chances) == 7 and 0 < sum(chances) <= 1
+
+
 def test_best_class_is_that_of_the_highest_likelihood():
     r = np.random.default_rng(2)
     ids, member = r.integers(0, 12, 400) ** 2 // 12, r.integers(0, 4, 12)
