@@ -327,6 +327,7 @@ def move_words(counted: DataFrame, member: np.ndarray, between: np.ndarray) -> n
     moved = member.copy()
     for block, best in counted.where("block >= 0").mapInArrow(choose, "block long, best binary").collect():
         moved[block * BLOCK_WORDS:(block + 1) * BLOCK_WORDS] = np.frombuffer(best, np.uint8)
+    moved[-1] = member[-1]  # rarer words leave their first class one by one, not together
     return moved
 
 
@@ -361,23 +362,33 @@ def place_rare_words(spark: SparkSession, texts: DataFrame, member: np.ndarray,
                 classes, at = member[np.minimum(ids, rest)], (ids.astype(np.int64) - rest) * width
                 cells = np.concatenate([at[:-1] + classes[1:], at[1:] + size + classes[:-1], at[1:][ids[1:] == ids[:-1]] + 2 * size])
                 cells, n = np.unique(cells[cells >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([words.values.take(pa.array(cells // width)), pa.array(cells % width), pa.array(n)], ["word", "cell", "n"])
+                starts = np.flatnonzero(np.diff(cells // width, prepend=-1))  # a row for each word
+                ends = pa.array(np.append(starts, len(cells)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([words.values.take(pa.array(cells[starts] // width)), pa.ListArray.from_arrays(ends, pa.array((cells % width).astype(np.int32))),
+                                                  pa.ListArray.from_arrays(ends, pa.array(n))], ["word", "cells", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_WORDS):
-                part = batch.slice(start, BLOCK_WORDS)
-                found = part.column(1)
-                counts, cells = np.zeros((part.num_rows, width), np.int64), found.flatten()
-                row = np.repeat(np.arange(part.num_rows), np.diff(found.offsets.to_numpy()))
-                counts[row, cells.field("cell").to_numpy()] = cells.field("n").to_numpy()
-                best = best_classes(counts, np.full(part.num_rows, member[rest]), between)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts[:, size:2 * size].sum(axis=1)), pa.array(best.astype(np.int32))],
+        def placed(words: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(words), BLOCK_WORDS):
+                part = counts[start:start + BLOCK_WORDS]
+                best = best_classes(part, np.full(len(part), member[rest]), between)
+                yield pa.RecordBatch.from_arrays([words.slice(start, BLOCK_WORDS), pa.array(part[:, size:2 * size].sum(axis=1)), pa.array(best.astype(np.int32))],
                                                  ["word", "n", "class"])
-
-    counted = texts.select("ids", "rare").mapInArrow(count, "word binary, cell long, n long").groupBy("word", "cell").agg(F.sum("n").alias("n"))
-    cells = counted.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))  # at most ``width`` each
-    cells.mapInArrow(choose, "word binary, n long, class int").write.parquet(folder)
+        last, last_counts = pa.array([], pa.binary()), np.zeros((0, width), np.int64)  # more rows of this word may follow
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            coded = pa.concat_arrays([last, batch.column(0)]).dictionary_encode()  # rows are sorted by word
+            row, cells, n = coded.indices.to_numpy()[len(last):], batch.column(1), batch.column(2)
+            counts = np.zeros((len(coded.dictionary), width), np.int64)
+            counts[:len(last)] = last_counts
+            np.add.at(counts, (np.repeat(row, np.diff(cells.offsets.to_numpy())), cells.flatten().to_numpy()), n.flatten().to_numpy())
+            yield from placed(coded.dictionary[:-1], counts[:-1])
+            last, last_counts = coded.dictionary[-1:], counts[-1:]
+        yield from placed(last, last_counts)
+
+    counted = texts.select("ids", "rare").mapInArrow(count, "word binary, cells array<int>, n array<long>")
+    counted.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word binary, n long, class int").write.parquet(folder)
     return spark.read.parquet(folder)
 
 
