@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,16 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers compressed byte by byte: first the lowest of all, last the highest, most of which are zero."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def unpacked(blob: pa.BinaryScalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(blob.as_py()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class Places(dict):
     """Words to their places, in the order of their first use."""
 
@@ -69,7 +80,7 @@ class Chunk:
         places = np.concatenate(self.parts)
         return pa.RecordBatch.from_pylist([{
             "chunk": uuid.uuid4().int >> 65, "learned": self.learned, "words": list(self.places), "n": np.bincount(places),
-            "doc_ids": self.doc_ids, "sizes": list(map(len, self.parts)), "places": places.tobytes()}], schema)
+            "doc_ids": self.doc_ids, "sizes": list(map(len, self.parts)), "places": packed(places)}], schema)
 
 
 def write_chunks(spark: SparkSession, docs: DataFrame, learned: Column, folder: str) -> DataFrame:
@@ -94,7 +105,7 @@ def write_chunks(spark: SparkSession, docs: DataFrame, learned: Column, folder:
     schema = pa.schema([("chunk", pa.int64()), ("learned", pa.bool_()), ("words", pa.list_(pa.binary())), ("n", pa.list_(pa.int64())),
                         ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("places", pa.binary())])
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.coalesce(learned, F.lit(False))).mapInArrow(
-        of_batches, "chunk long, learned boolean, words array<binary>, n array<long>, doc_ids array<long>, sizes array<int>, places binary").write.parquet(folder)
+        of_batches, "chunk long, learned boolean, words array<binary>, n array<long>, doc_ids array<long>, sizes array<int>, places binary").write.option("compression", "zstd").parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -118,22 +129,22 @@ def write_ids(spark: SparkSession, chunks: DataFrame, head: list[bytes], folder:
         known = {word: i for i, word in enumerate(shared.value)}
         for batch in batches:
             for i in range(batch.num_rows):
-                words, places = batch.column(4)[i].as_py(), np.frombuffer(batch.column(5)[i].as_py(), np.int32)
+                words, places = batch.column(4)[i].as_py(), unpacked(batch.column(5)[i], np.int32)
                 ids = np.fromiter((known.get(w, -1) for w in words), np.int32, len(words))
                 others = np.flatnonzero(ids < 0)
                 ids[others] = len(known) + np.arange(len(others))
                 rare = pa.array([[words[o] for o in others]], pa.list_(pa.binary()))
-                yield pa.RecordBatch.from_arrays([*(c.slice(i, 1) for c in batch.columns[:4]), rare, pa.array([ids[places].tobytes()], pa.binary())],
+                yield pa.RecordBatch.from_arrays([*(c.slice(i, 1) for c in batch.columns[:4]), rare, pa.array([packed(ids[places])], pa.binary())],
                                                  ["chunk", "learned", "doc_ids", "sizes", "rare", "ids"])
 
     chunks.select("chunk", "learned", "doc_ids", "sizes", "words", "places").mapInArrow(
-        of_batches, "chunk long, learned boolean, doc_ids array<long>, sizes array<int>, rare array<binary>, ids binary").write.parquet(folder)
+        of_batches, "chunk long, learned boolean, doc_ids array<long>, sizes array<int>, rare array<binary>, ids binary").write.option("compression", "zstd").parquet(folder)
     return spark.read.parquet(folder)
 
 
 def after_an_end(ids: pa.BinaryScalar) -> np.ndarray:
     """The word ids of a chunk, after an end."""
-    found = np.frombuffer(ids.as_py(), np.int32)
+    found = unpacked(ids, np.int32)
     return np.concatenate([found[-1:], found])  # every text ends with an end
 
 
@@ -291,8 +302,8 @@ def count_neighbours(spark: SparkSession, texts: DataFrame, member: np.ndarray,
         for block, part in blocks:
             cells = np.flatnonzero(part)
             if len(cells):
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([cells.astype(np.uint32).tobytes()], pa.binary()),
-                                                  pa.array([part[cells].tobytes()], pa.binary())], ["block", "cells", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([packed(np.diff(cells, prepend=0))], pa.binary()),
+                                                  pa.array([packed(part[cells])], pa.binary())], ["block", "cells", "n"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row() -> pa.RecordBatch:
@@ -304,7 +315,7 @@ def count_neighbours(spark: SparkSession, texts: DataFrame, member: np.ndarray,
                     yield row()
                     total[:] = 0
                 block = b.as_py()
-                total[np.frombuffer(cells.as_py(), np.uint32)] += np.frombuffer(n.as_py(), np.int64)
+                total[np.cumsum(unpacked(cells, np.int64))] += unpacked(n, np.int64)
         if block is not None:
             yield row()
 
@@ -413,7 +424,7 @@ def language_scores(spark: SparkSession, docs: DataFrame, learned: Column, class
     rare = place_rare_words(spark, unplaced, member, between, f"{folder}/rare")
     uses = texts.select("chunk", F.posexplode("rare").alias("place", "word")).join(rare, "word")
     found = uses.groupBy("chunk").agg(F.collect_list(F.struct("place", "n", "class")).alias("found"))
-    texts.drop("rare").join(found, "chunk", "left").write.parquet(f"{folder}/placed")
+    texts.drop("rare").join(found, "chunk", "left").write.option("compression", "zstd").parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     member, between = sweep(spark, placed.where("learned"), member, classes, f"{folder}/last-sweeps")
 
@@ -435,7 +446,7 @@ def language_scores(spark: SparkSession, docs: DataFrame, learned: Column, class
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_ids, sizes, ids_found, found in zip(*batch.columns, strict=True):
-                ids = np.frombuffer(ids_found.as_py(), np.int32)
+                ids = unpacked(ids_found, np.int32)
                 count = np.concatenate([head_n, np.zeros(max(int(ids.max()) + 1 - len(head_n), 0), np.int64)])
                 if found.is_valid:
                     count[len(head_n) + found.values.field("place").to_numpy()] = found.values.field("n").to_numpy()
