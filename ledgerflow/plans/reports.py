@@ -341,30 +341,31 @@ def ledger_balance_reconciliation(report: DataFrame, balances: DataFrame, accoun
     return sums.withColumn("difference", (F.col("report_closing") - F.col("mart_closing")).cast(WIDE_MONEY))
 
 
-def account_statements(postings: DataFrame, accounts: DataFrame, balances: DataFrame) -> DataFrame:
+def account_statements(postings: DataFrame, accounts: DataFrame, balances: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Every posting leg with its counterparty and the account's balance before and after that day.
 
-    What belongs to an account and day is looked up once for each pair that
-    occurs; the postings then meet it by account and day, a key that spreads
-    even a busy account. ``balances`` holds the seed day too; they are daily
-    ones, or spans of which every day with turnover begins one.
+    Legs first meet their counterparty's versions, then their own balance by
+    account and day, a key that spreads even a busy account. ``balances`` are
+    daily ones, or spans of which every day with turnover begins one; they hold
+    the seed day too unless ``seed`` does.
     """
     w = Window.partitionBy("account_rk").orderBy("valid_from")
     carried = F.when(F.lag("valid_to").over(w) == F.date_sub("valid_from", 1), F.lag("balance_out").over(w))
-    booked = as_spans(balances).select("account_rk", F.col("valid_from").alias("on_date"), money(F.coalesce(carried, F.lit(0))).alias("day_opening"),
-                                       F.col("balance_out").alias("day_closing")).where(F.col("on_date") >= lit_date(SPAN_START))
-    pairs = posting_legs(postings).select("account_rk", F.col("oper_date").alias("on_date")).distinct()
-    known = attach_version(pairs, accounts, "on_date", ["account_number"]).join(booked, ["account_rk", "on_date"], "left")
-
-    def of(side: str) -> DataFrame:
-        return known.select(F.col("account_rk").alias(f"{side}_account_rk"), F.col("on_date").alias("oper_date"), F.struct(
-            F.col("v_account_number").alias("number"), "day_opening", "day_closing").alias(side))
+    booked = as_spans(balances).select("account_rk", F.col("valid_from").alias("on_date"), carried.alias("carried"), F.col("balance_out").alias("day_closing"))
+    if seed is not None:
+        first = seed.where(F.col("on_date") == lit_date(SEED_DATE)).select("account_rk", F.col("balance_out").alias("seeded"))
+        booked = booked.join(first, "account_rk", "left").withColumn(
+            "carried", F.coalesce("carried", F.when(F.col("on_date") == lit_date(SPAN_START), F.col("seeded"))))
+    booked = booked.where(F.col("on_date") >= lit_date(SPAN_START)).select(
+        "account_rk", "on_date", money(F.coalesce("carried", F.lit(0))).alias("day_opening"), "day_closing")
 
     def leg(side: str, other: str) -> Column:
-        return F.struct(F.col(f"{side}_account_rk").alias("account_rk"), F.col("oper_date").alias("on_date"), F.lit(side).alias("side"),
-                        F.col(f"{side}_amount").alias("amount"), F.col(f"{other}_account_rk").alias("counterparty_rk"),
-                        F.col(f"{other}.number").alias("counterparty_number"), F.col(f"{side}.day_opening").alias("day_opening"),
-                        F.col(f"{side}.day_closing").alias("day_closing"))
-
-    both = postings.join(of("credit"), ["credit_account_rk", "oper_date"], "left").join(of("debet"), ["debet_account_rk", "oper_date"], "left")
-    return both.select(F.inline(F.array(leg("credit", "debet"), leg("debet", "credit"))))
+        return F.struct(F.col(f"{side}_account_rk").alias("account_rk"), F.lit(side).alias("side"), F.col(f"{side}_amount").alias("amount"),
+                        F.col(f"{other}_account_rk").alias("counterparty_rk"))
+
+    legs = postings.select(F.col("oper_date").alias("on_date"), F.month("oper_date").alias("month"),
+                           F.inline(F.array(leg("credit", "debet"), leg("debet", "credit"))))
+    named = attach_version(legs, accounts.withColumnRenamed("account_rk", "counterparty_rk"), "on_date", ["account_number"],
+                           key="counterparty_rk", month_col="month")
+    return named.join(booked, ["account_rk", "on_date"], "left").select(
+        "account_rk", "on_date", "side", "amount", "counterparty_rk", F.col("v_account_number").alias("counterparty_number"), "day_opening", "day_closing")

@@ -83,6 +83,15 @@ def test_statements_show_counterparty_and_both_balances(spark):
         *[(1, day(6), "debet", D(5), 2, "2", D(0), D(10)), (2, day(6), "credit", D(5), 1, "1", D(7), D(17))] * 2], key=str)
 
 
+def test_statements_from_spans_and_separate_opening_balances(spark):
+    accounts = versions(spark, (day(1, 1, 2015), OPEN_END, 1, A, "643"), (day(1, 1, 2015), OPEN_END, 2, P, "643"))
+    seed = spark.createDataFrame([(marts.SEED_DATE, 1, D(50), D(50))], schemas.BALANCE_MART.schema)
+    p = postings(spark, (day(1), 2, 1, "10", "10"), (day(6), 2, 1, "5", "5"))
+    spans = marts.account_balance_spans(seed, marts.account_turnover(p, accounts, no_rates(spark)), accounts)
+    got = {(r.account_rk, r.on_date, r.day_opening, r.day_closing) for r in reports.account_statements(p, accounts, spans, seed).collect()}
+    assert got == {(1, day(1), D(50), D(60)), (2, day(1), D(0), D(10)), (1, day(6), D(60), D(65)), (2, day(6), D(10), D(15))}
+
+
 def test_new_versions_end_those_in_force(spark, wh):
     start = day(1, 1, 2019)
     wh.replace_all(schemas.ACCOUNT, versions(
