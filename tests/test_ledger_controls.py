@@ -122,6 +122,16 @@ def test_one_day_of_postings_reads_one_partition(spark, wh):
     assert "PartitionFilters: [isnotnull(oper_date" in plan
 
 
+def test_some_days_of_a_mart_open_only_their_months(spark, wh):
+    days = [day(31), day(1, 2), day(2, 2), day(1, 3)]
+    wh.replace_slices(schemas.BALANCE_MART, spark.createDataFrame([(d, 1, D(5), D(5)) for d in days], schemas.BALANCE_MART.schema))
+    rows = wh.table(schemas.BALANCE_MART, days=(day(2, 2), day(1, 3)))
+    assert {r.on_date for r in rows.collect()} == {day(2, 2), day(1, 3)}
+    assert "PartitionFilters: [isnotnull(_month" in rows._jdf.queryExecution().toString()
+    files = rows.select(F.input_file_name().alias("f")).collect()
+    assert all(".zstd." in r.f and "_month=2018-01" not in r.f for r in files)
+
+
 def test_steps_that_need_a_failed_one_do_not_run(spark, wh):
     ok = {"md_account_d": True}
     runs._step(wh, ok, "rates", [], lambda: 1 / 0)
