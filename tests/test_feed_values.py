@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow import schemas
+from ledgerflow import jobs, schemas
 from ledgerflow.plans import loaders, sketches
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.sources.feeds import parse_form_101, parse_postings
@@ -45,3 +45,10 @@ def test_the_audit_sample_depends_on_seed_and_input_only(spark, tmp_path):
     one, many = (sorted(r.credit_account_rk for r in sketches.sample_postings_for_audit(parse_postings(df), 0.01).collect()) for df in (feed, feed.repartition(7)))
     assert one == many and 300 < len(one) < 500
     assert one != sorted(r.credit_account_rk for r in sketches.sample_postings_for_audit(parse_postings(feed), 0.01, seed=1).collect())
+
+
+def test_unknown_accounts_of_a_feed_without_files_yet(spark, tmp_path):
+    (tmp_path / "ft_posting_f.parquet").mkdir()
+    spark.createDataFrame([(1,)], "account_rk long").write.parquet(f"{tmp_path}/md_account_d.parquet")
+    rows = jobs.stream_unknown_account_postings(spark, str(tmp_path))
+    assert rows.count() == 0 and rows.columns[-1] == "unknown_side"
