@@ -9,6 +9,7 @@ import tempfile
 from decimal import Decimal as D
 
 from ledgerflow import jobs, schemas
+from ledgerflow.operators import sizing
 from ledgerflow.plans import marts
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.streaming import postings as streams
@@ -66,3 +67,20 @@ def test_a_feed_may_be_a_file_or_a_folder(spark):
     stream = streams.posting_stream(spark, folder + "/other", part.rsplit("/", 1)[1])
     streams.ingest_postings(stream, f"{folder}/good", f"{folder}/bad", f"{folder}/progress")
     assert spark.read.parquet(f"{folder}/good").count() == 2
+
+
+def test_postings_are_dealt_out_once_to_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_A_TASK", 20)
+    start, end = dt.date(2018, 1, 1), dt.date(2018, 3, 31)
+    postings = spark.range(400).selectExpr("date_add(date'2018-01-01', cast(id % 80 as int)) as oper_date", "id % 7 as credit_account_rk",
+                                           "id % 5 as debet_account_rk", "cast(id as decimal(23,8)) as credit_amount", "cast(id as decimal(23,8)) as debet_amount")
+    accounts = spark.createDataFrame([(dt.date(2018, 1, 1), dt.date(2050, 12, 31), a, f"{a:020}", "А", 34, "810") for a in range(6)], schemas.ACCOUNT.schema)
+    rates = spark.createDataFrame([], schemas.RATE_TABLE.schema)
+    seed = spark.createDataFrame([(dt.date(2017, 12, 31), 1, D(5), D(5))], schemas.BALANCE_MART.schema)
+    turnover = marts.account_turnover(postings, accounts, rates)
+    assert turnover.rdd.getNumPartitions() == 20
+    spans = marts.account_balance_spans(seed, turnover, accounts, start, end, tasks=20, dealt=True)
+    assert sorted(spans.collect()) == sorted(marts.account_balance_spans(seed, turnover, accounts, start, end).collect())
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    above_union = plan[:plan.index("Union")]
+    assert "Exchange" not in above_union and "Window" in above_union
