@@ -10,9 +10,10 @@ by many tasks.
 from __future__ import annotations
 
 import os
+import string
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,21 @@ from tokenizers import Tokenizer
 ORC_OPTIONS = {"compression": "zstd", "orc.stripe.size": str(32 << 20), "orc.row.index.stride": "1000", "orc.create.index": "true",
                "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
 STORED = "doc_id long, part int, place long, tokens array<int>"
-#: Pieces in each of the two generations that a task remembers, to bound its memory.
+#: Pieces in each of the two generations that a Python worker remembers, to bound its memory.
 PIECES_HELD = 200_000
+#: Pieces encoded as one text.
+PIECES_JOINED = 100
+#: Signs that are tokens apart from a word before them.
+SIGNS = string.punctuation.encode()
 
 
 class Encoder:
     """Encodes texts with a lower-casing tokenizer that drops white space, each distinct piece between blanks once.
 
-    A comma or full stop after an ASCII letter is a token of its own, so such
-    pieces are put together from the word's ids and the sign's.
+    Such a tokenizer ends a token where letters and signs meet, so the signs
+    after a word are encoded apart from it: fewer pieces are distinct. Each
+    digit is a token of its own, so a zero between pieces tells them apart when
+    many are encoded at once, which costs less than one by one.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int) -> None:
@@ -40,36 +47,57 @@ class Encoder:
         self.end = np.uint32(end_id).tobytes()
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}  # what is used again moves back to ``known``
-        self.signs = {sign: self.ids([sign])[0] for sign in (b",", b".")}
+        self.zero = self.tokenizer.encode("0", add_special_tokens=False).ids[0]
 
     def ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece as little-endian unsigned 32-bit integers."""
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        """The ids of each piece, none of which holds a zero, as little-endian unsigned 32-bit integers."""
+        joined = [b"0".join(pieces[i:i + PIECES_JOINED]).decode() for i in range(0, len(pieces), PIECES_JOINED)]
+        found = []
+        for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(e.ids, "<u4")
+            ends, plain = [*(4 * np.flatnonzero(ids == self.zero)).tolist(), 4 * len(ids)], ids.tobytes()
+            found += [plain[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)]
+        return found
 
     def learn(self, pieces: set[bytes]) -> None:
         """Fill ``known`` for ``pieces``."""
         if len(self.known) > PIECES_HELD:
             self.known, self.older = {}, self.known
         missing = pieces.difference(self.known)
-        signed = [p for p in missing if p[-1:] in self.signs and p[-2:-1].isalpha() and p not in self.older]
-        missing.difference_update(signed)
-        missing.update(w for w in (p[:-1] for p in signed) if w not in self.known)
-        new = [p for p in missing if p not in self.older]
-        self.known.update((p, self.older[p]) for p in missing.difference(new))
-        self.known.update(zip(new, self.ids(new), strict=True))
-        self.known.update((p, self.known[p[:-1]] + self.signs[p[-1:]]) for p in signed)
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` and the end id, as little-endian unsigned 32-bit integers."""
-        plain = (text or "").encode()
+        signed, new = [], set()
+        for piece in missing:
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+                continue
+            word = piece.rstrip(SIGNS)
+            if len(word) < len(piece) and word[-1:].isalpha() and b"<|" not in piece:
+                signed.append((piece, word, piece[len(word):]))
+                new.update(signed[-1][1:])
+            else:
+                new.add(piece)
+        new = new.difference(self.known)
+        plain = [p for p in new if b"0" not in p and b"<|" not in p]
+        self.known.update(zip(plain, self.ids(plain), strict=True))
+        for piece in new.difference(plain):
+            self.known[piece] = np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self.known.update((piece, self.known[word] + self.known[signs]) for piece, word, signs in signed)
+
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of a text in UTF-8 and the end id, as little-endian unsigned 32-bit integers."""
+        plain = text or b""
         if b"<|" not in plain:  # special tokens are told apart by case
             plain = plain.lower()
-        pieces = plain.replace(b"\n", b" ").split(b" ")
+        pieces = plain.split()
         self.learn(set(pieces))
         return b"".join(map(self.known.__getitem__, pieces)) + self.end
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str, end_id: int) -> Encoder:
+    """The encoder of this Python worker, which remembers pieces from one task to the next."""
+    return Encoder(tokenizer_json, end_id)
+
+
 def encoded(spark: SparkSession, rows: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``rows`` (``doc_id``, ``text``) as stored: their part, their place in it, and their ids.
 
@@ -79,18 +107,18 @@ def encoded(spark: SparkSession, rows: DataFrame, tokenizer_path: str, end_id: i
         settings = spark.sparkContext.broadcast(f.read())
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, placed = Encoder(settings.value, end_id), 0
+        encode, placed = encoder(settings.value, end_id).encode, 0
         for batch in batches:
             for start in range(0, batch.num_rows, 100):
                 part = batch.slice(start, 100)
-                ids = [np.frombuffer(encoder.encode(t), "<u4").view("<i4") for t in part.column(1).to_pylist()]
+                ids = [np.frombuffer(encode(t), "<u4").view("<i4") for t in part.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 places = pa.array(np.arange(placed, placed + len(ids)))
                 placed += len(ids)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), places, tokens], ["doc_id", "part", "place", "tokens"])
 
-    return rows.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part")).mapInArrow(of_batches, STORED)
+    return rows.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.spark_partition_id().alias("part")).mapInArrow(of_batches, STORED)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:

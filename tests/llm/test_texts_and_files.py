@@ -75,6 +75,17 @@ def test_token_files_round_trip(spark, tmp_path):
     assert tokens.read_tokens(spark, f"{tmp_path}/t", first_id=9).count() == 1
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, settings, seen = Tokenizer.from_file(path), open(path, encoding="utf-8").read(), []
+    encoder, ids = tokens.encoder(settings, 2), tokens.Encoder.ids
+    assert tokens.encoder(settings, 2) is encoder
+    monkeypatch.setattr(tokens.Encoder, "ids", lambda self, pieces: seen.extend(pieces) or ids(self, pieces))
+    for text in ["zorbling zorbling, zorbling.&&& it's.", "Zorbling... 100 a0b 0, don't' été.\x0b<|endoftext|>! x|> é\u0301.", "(zorbling)", ""]:  # made-up words
+        assert encoder.encode(text.encode()) == np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()
+    assert seen.count(b"zorbling") == 1 and b"zorbling," not in seen
+
+
 def plain_spans(text):
     def luhn(d):
         return sum(sum(divmod(int(c) * (2 if i % 2 else 1), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
