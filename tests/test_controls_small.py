@@ -48,3 +48,14 @@ def test_validity_gaps_and_overlaps(spark):
     assert gaps == [(1, dt.date(2018, 1, 11), dt.date(2018, 1, 20), 10)]
     ov = [tuple(r) for r in controls.overlapping_account_versions(acc).collect()]
     assert ov == [(3, dt.date(2018, 1, 1), dt.date(2018, 3, 1), dt.date(2018, 3, 1), dt.date(2018, 3, 31), 31)]
+
+
+def test_legs_of_unknown_accounts_and_outside_validity(spark):
+    # made-up postings: account 9 is unknown, account 1 is in force in January only
+    jan, feb = dt.date(2018, 1, 5), dt.date(2018, 2, 5)
+    postings = spark.createDataFrame([(jan, 1, 9, 10, 11), (feb, 9, 1, 20, 21), (feb, 1, 9, None, 5)],
+                                     "oper_date date, credit_account_rk long, debet_account_rk long, credit_amount int, debet_amount int")
+    accounts = spark.createDataFrame([(1, dt.date(2018, 1, 1), dt.date(2018, 1, 31))], "account_rk long, data_actual_date date, data_actual_end_date date")
+    assert [tuple(r) for r in controls.orphan_postings(postings, accounts).collect()] == [(9, 1, 2, 20, 16, jan, feb)]
+    outside = controls.postings_outside_validity(postings, accounts).select("account_rk", "side", "legs", "amount_total", "first_date", "last_date")
+    assert sorted(map(tuple, outside.collect())) == [(1, "credit", 1, 0, feb, feb), (1, "debet", 1, 21, feb, feb)]
